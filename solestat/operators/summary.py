@@ -73,21 +73,28 @@ def customer_core(purchases: DataFrame) -> DataFrame:
     )
 
 
-def circle_sets(purchases: DataFrame, owners: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-    """Sorted distinct circle descriptions per ``keys``, only for the key values listed in ``owners``.
+def design_sets(
+    pairs: DataFrame, owners: DataFrame, keys: tuple[str, ...] = ("customer_id",), out: str = "circle_lover_designs"
+) -> DataFrame:
+    """Sorted distinct ``shoe_description`` values per ``keys``, only for the key values listed in ``owners``.
 
     (key, design) pairs are de-duplicated before they are shuffled by key,
     and the semi join drops every key not in ``owners`` before anything is
-    collected.
+    collected, so only the sets that are part of the answer are built.
     """
-    pairs = purchases.where(is_circle()).select(*keys, "shoe_description").distinct()
+    distinct_pairs = pairs.select(*keys, "shoe_description").distinct()
     return (
-        pairs.join(owners.select(*keys), list(keys), "left_semi")
+        distinct_pairs.join(owners.select(*keys), list(keys), "left_semi")
         .groupBy(*keys)
-        .agg(F.array_sort(F.collect_list("shoe_description")).alias("circle_lover_designs"))
+        .agg(F.array_sort(F.collect_list("shoe_description")).alias(out))
     )
 
 
+def circle_sets(purchases: DataFrame, owners: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Sorted distinct circle descriptions per ``keys``, only for the key values listed in ``owners``."""
+    return design_sets(purchases.where(is_circle()), owners, keys)
+
+
 def _niche(core: DataFrame) -> DataFrame:
     return core.where((F.col("_star_rows") == 0) & (F.col("_circle_rows") > 0))
 

@@ -58,9 +58,10 @@ core AS (
 )"""
 
 
-def _summary(best: str, worst: str, star: str, circles: str) -> str:
+def _summary(best: str, worst: str, star: str, circles: str, source: str | None = None) -> str:
+    purchases = f"purchases AS ({source})," if source else ""
     return f"""
-WITH {_FLAGGED}, {_NAMES}, {_CORE}
+WITH {purchases} {_FLAGGED}, {_NAMES}, {_CORE}
 SELECT c.customer_id, u.usual_name AS customer_name, v.name_variants, c.first_purchase_date,
        c.total_purchases, c.average_price,
        {_row(best)} AS best_shoe, {_row(worst)} AS worst_shoe, {_row(star)} AS best_star_shoe,
@@ -77,6 +78,15 @@ CUSTOMER_SUMMARY_V1 = _summary(
     "c.lo", "c.hi", "c.star_lo", "CASE WHEN c.star_rows = 0 THEN coalesce(c.designs, []::VARCHAR[]) END"
 )
 
+
+
+def summary_of(source: str) -> str:
+    """The documented-rules summary over the rows of ``source`` (a SELECT of the six purchase columns)."""
+    return _summary(
+        "c.hi", "c.lo", "c.star_hi", "CASE WHEN c.star_rows = 0 AND c.circle_rows > 0 THEN c.designs END", source
+    )
+
+
 SUMMARY_PREVIEW = f"SELECT * FROM ({CUSTOMER_SUMMARY}) ORDER BY customer_id LIMIT 20"
 
 CUSTOMER_NAMES = f"""

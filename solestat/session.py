@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,16 +27,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must survive lost executors or restarts write their state and
-    intermediate tables below it. It has to be a shared file system on a
-    cluster, so the library never falls back to a machine-local folder.
+    intermediate tables below it, and ``DataFrame.checkpoint`` writes there
+    too. On a cluster it has to be a shared file system and must be set;
+    only a local-mode session without the setting gets a new folder of its
+    own, which is then registered as the session's checkpoint folder.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example with SparkContext.setCheckpointDir)"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example with SparkContext.setCheckpointDir)"
+            )
+        found = tempfile.mkdtemp(prefix="solestat-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 

@@ -47,7 +47,7 @@ WHERE f.customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM customer_accounts a WHERE a.customer_id = f.customer_id)
 """
 
-_ACCEPTED_PURCHASES = f"SELECT {_PURCHASE} FROM purchase_feed WHERE {_OK}"
+ACCEPTED_PURCHASES = f"SELECT {_PURCHASE} FROM purchase_feed WHERE {_OK}"
 
 
 def _row(key: str) -> str:
@@ -84,6 +84,6 @@ PARTIAL_SUMMARY = _partials("batch_id, customer_id, customer_name")
 
 MERGED_PARTIALS = _partials("customer_id, customer_name")
 
-FEED_SUMMARY = summary_of(_ACCEPTED_PURCHASES)
+FEED_SUMMARY = summary_of(ACCEPTED_PURCHASES)
 
-INCREMENTAL_SUMMARY = summary_of(f"SELECT {_PURCHASE} FROM purchases UNION ALL {_ACCEPTED_PURCHASES}")
+INCREMENTAL_SUMMARY = summary_of(f"SELECT {_PURCHASE} FROM purchases UNION ALL {ACCEPTED_PURCHASES}")

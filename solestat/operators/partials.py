@@ -17,7 +17,7 @@ published layout (DOUBLE sum, purchase structs).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solestat.functions.columns import EXACT_SUM_TYPE, exact_sum, is_circle, is_star, key_to_purchase, rating_key, ratio
@@ -25,7 +25,8 @@ from solestat.operators.summary import design_sets
 
 PARTIAL_KEYS = ("customer_id", "customer_name")
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _with_designs(fixed: DataFrame, pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -34,7 +35,7 @@ def _with_designs(fixed: DataFrame, pairs: DataFrame, keys: tuple[str, ...]) ->
     designs = design_sets(pairs, owners, keys, "_designs")
     return fixed.join(designs, list(keys), "left").select(
         *fixed.columns,
-        F.when(~F.col("has_star"), F.coalesce("_designs", _EMPTY)).alias("circle_designs"),
+        F.when(~F.col("has_star"), F.coalesce("_designs", _empty())).alias("circle_designs"),
     )
 
 

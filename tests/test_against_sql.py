@@ -12,8 +12,8 @@ import os
 
 import pytest
 
-from solestat.operators import accounts_sql, exports_sql, feed_sql, profile_sql, summary_sql
-from solestat.plans import accounts, feeds, jobs, profiles, stores, summaries
+from solestat.operators import accounts_sql, designs_sql, exports_sql, feed_sql, profile_sql, summary_sql
+from solestat.plans import accounts, designs, feeds, jobs, profiles, stores, summaries
 from tests.oracle import diff, duck_rows
 
 CASES = {
@@ -60,6 +60,10 @@ CASES = {
     "usual_name_accuracy": (accounts.usual_name_accuracy, accounts_sql.USUAL_NAME_ACCURACY),
     "niche_label_agreement": (accounts.niche_label_agreement, accounts_sql.NICHE_LABEL_AGREEMENT),
     "summary_job": (jobs.summary_job, summary_sql.CUSTOMER_SUMMARY),
+    "design_token_counts": (designs.design_token_counts, designs_sql.DESIGN_TOKEN_COUNTS),
+    "shape_effects": (designs.shape_effects, designs_sql.SHAPE_EFFECTS),
+    "shape_pairs": (designs.shape_pairs, designs_sql.SHAPE_PAIRS),
+    "design_grammar_violations": (designs.design_grammar_violations, designs_sql.DESIGN_GRAMMAR_VIOLATIONS),
 }
 
 

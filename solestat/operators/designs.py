@@ -2,11 +2,13 @@
 
 The vocabulary is a dimension table of a few dozen words that does not
 grow with the purchases. It is read once, its size checked against
-``VOCABULARY_LIMIT``, and turned into literal arrays, so every per-row test
+``VOCABULARY_LIMIT``, and turned into literals, so every per-row test
 ("which catalog words does this design contain", "is this design well
-formed") is a narrow expression inside whole-stage code generation: no
-join with the purchases, and the only shuffle is the final aggregation
-per token or pair, which combines map-side into a few dozen groups.
+formed") is a narrow, code-generated expression: no join with the
+purchases. Per-shape and per-pair figures first aggregate the rows by
+their distinct set of matched shapes (at most 2^shapes groups, combined
+map-side) and expand only those sets, so the pair expansion never runs
+per purchase row.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solestat.functions.columns import exact_sum
+from solestat.session import shared_dir
 from solestat.sources.schema import PURCHASE_COLUMNS
 
 # Largest vocabulary turned into literals; a larger catalog is not a design vocabulary.
@@ -50,26 +53,31 @@ def _literal_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<string>")
 
 
-def words(description: str = "shoe_description") -> Column:
-    """The description split at white space, empty pieces dropped, lower-cased."""
-    parts = F.split(F.lower(F.col(description)), r"\s+")
-    return F.filter(parts, lambda w: w != F.lit(""))
-
-
 def matched(tokens, description: str = "shoe_description") -> Column:
-    """Distinct tokens (lower case) that some word of the description equals, ignoring case."""
+    """Distinct tokens (lower case) that some word of the description equals, ignoring case, sorted."""
     wanted = _literal_array(sorted({t.lower() for t in tokens}))
-    return F.array_distinct(F.filter(words(description), lambda w: F.array_contains(wanted, w)))
+    pieces = F.split(F.lower(F.col(description)), r"\s+")
+    return F.array_sort(F.array_intersect(pieces, wanted))
+
+
+def _shape_sets(purchases: DataFrame, vocab: "Vocabulary", *aggs: Column) -> DataFrame:
+    """Rows (and ``aggs``) per distinct set of matched shapes: at most 2^shapes groups, combined map-side."""
+    return (
+        purchases.withColumn("_s", matched(vocab.shapes))
+        .groupBy("_s")
+        .agg(F.count(F.lit(1)).alias("_rows"), *aggs)
+    )
 
 
 def token_counts(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog token: matching words over all rows and rows with at least one; unseen tokens get 0."""
     vocab = vocabulary(catalog)
-    lowered = _literal_array(sorted({t.lower() for t in vocab.tokens}))
-    hits = purchases.select(F.filter(words(), lambda w: F.array_contains(lowered, w)).alias("_hits"))
-    # a row counts once per token: at the token's first position among the row's hits
-    per_word = hits.select(F.posexplode("_hits").alias("_pos", "_w"), "_hits").select(
-        "_w", (F.array_position("_hits", F.col("_w")) == F.col("_pos") + 1).alias("_first")
+    pieces = purchases.select(F.split(F.lower(F.col("shoe_description")), r"\s+").alias("_pieces"))
+    # a row counts once per token: at the token's first position among the row's words
+    per_word = (
+        pieces.select(F.posexplode("_pieces").alias("_pos", "_w"), "_pieces")
+        .where(F.col("_w").isin(*sorted({t.lower() for t in vocab.tokens})))
+        .select("_w", (F.array_position("_pieces", F.col("_w")) == F.col("_pos") + 1).alias("_first"))
     )
     counts = per_word.groupBy("_w").agg(
         F.count(F.lit(1)).alias("occurrences"), F.count(F.when(F.col("_first"), 1)).alias("rows_with")
@@ -104,16 +112,13 @@ def shape_effects(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     vocab = vocabulary(catalog)
     items = F.concat(
         F.array(F.struct(F.lit("all").alias("_kind"), F.lit(None).cast("string").alias("_a"))),
-        F.transform(matched(vocab.shapes), lambda a: F.struct(F.lit("shape").alias("_kind"), a.alias("_a"))),
+        F.transform("_s", lambda a: F.struct(F.lit("shape").alias("_kind"), a.alias("_a"))),
     )
+    sets = _shape_sets(purchases, vocab, exact_sum("shoe_price").alias("_sp"), exact_sum("shoe_rating").alias("_sr"))
     per_item = (
-        purchases.select(F.explode(items).alias("_item"), "shoe_price", "shoe_rating")
+        sets.select(F.explode(items).alias("_item"), "_rows", "_sp", "_sr")
         .groupBy(F.col("_item._kind").alias("_kind"), F.col("_item._a").alias("_a"))
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            exact_sum("shoe_price").alias("_p"),
-            exact_sum("shoe_rating").alias("_r"),
-        )
+        .agg(F.sum("_rows").alias("_n"), F.sum("_sp").alias("_p"), F.sum("_sr").alias("_r"))
     )
     zeros = _catalog_shapes(catalog).select(
         F.lit("shape").alias("_kind"), "_a", "shape",
@@ -156,8 +161,9 @@ def shape_pairs(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs never seen together appear with 0.
     """
     vocab = vocabulary(catalog)
-    s = matched(vocab.shapes)
-    sorted_s = F.array_sort(s)
+    # pairs are expanded per distinct shape set, weighted by its rows, not per purchase row
+    with_shapes = _shape_sets(purchases, vocab)
+    sorted_s = F.col("_s")
 
     def item(kind: str, a: Column, b: Column) -> Column:
         return F.struct(F.lit(kind).alias("_kind"), a.cast("string").alias("_a"), b.cast("string").alias("_b"))
@@ -176,10 +182,14 @@ def shape_pairs(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
         pairs_in_row,
     )
     counts = (
-        purchases.select(F.explode(items).alias("_item"))
+        with_shapes.select(F.explode(items).alias("_item"), "_rows")
         .groupBy(F.col("_item._kind").alias("_kind"), F.col("_item._a").alias("_a"), F.col("_item._b").alias("_b"))
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_rows").alias("_n"))
     )
+    # at most 1 + 10 + 45 rows: checkpointed once so the branches below read it instead of each
+    # re-scanning the purchases (their filters would otherwise be pushed below the aggregation)
+    shared_dir(purchases.sparkSession)
+    counts = counts.checkpoint()
     total = counts.where(F.col("_kind") == "all").select(F.col("_n").alias("_total"))
     singles = counts.where(F.col("_kind") == "shape").select("_a", "_n")
     both = counts.where(F.col("_kind") == "pair").select("_a", "_b", F.col("_n").alias("rows_with_both"))

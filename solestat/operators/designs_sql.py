@@ -1,4 +1,7 @@
-"""DuckDB SQL stating what the design vocabulary queries return, over ``purchases`` and ``design_catalog`` views."""
+"""DuckDB SQL stating what the design vocabulary queries return, over ``purchases`` and ``design_catalog`` views.
+
+Means are exact sums (prices in cents, ratings in tenths) over counts, so they do not depend on summation order.
+"""
 
 # Each purchases row with a row number and its words: split at white space, empty pieces dropped, lower case.
 _WORDS = r"""
@@ -23,10 +26,14 @@ f AS (SELECT s.shape, r.shoe_price, r.shoe_rating, list_contains(r.ws, lower(s.s
 SELECT s.shape,
        count(f.has) FILTER (WHERE f.has) AS with_rows,
        count(f.has) FILTER (WHERE NOT f.has) AS without_rows,
-       avg(f.shoe_price) FILTER (WHERE f.has) AS avg_price_with,
-       avg(f.shoe_rating) FILTER (WHERE f.has) AS avg_rating_with,
-       avg(f.shoe_price) FILTER (WHERE NOT f.has) AS avg_price_without,
-       avg(f.shoe_rating) FILTER (WHERE NOT f.has) AS avg_rating_without
+       sum(f.shoe_price::DECIMAL(38, 9)) FILTER (WHERE f.has)::DOUBLE
+         / count(f.has) FILTER (WHERE f.has) AS avg_price_with,
+       sum(f.shoe_rating::DECIMAL(38, 9)) FILTER (WHERE f.has)::DOUBLE
+         / count(f.has) FILTER (WHERE f.has) AS avg_rating_with,
+       sum(f.shoe_price::DECIMAL(38, 9)) FILTER (WHERE NOT f.has)::DOUBLE
+         / count(f.has) FILTER (WHERE NOT f.has) AS avg_price_without,
+       sum(f.shoe_rating::DECIMAL(38, 9)) FILTER (WHERE NOT f.has)::DOUBLE
+         / count(f.has) FILTER (WHERE NOT f.has) AS avg_rating_without
 FROM s LEFT JOIN f ON f.shape = s.shape
 GROUP BY s.shape
 """

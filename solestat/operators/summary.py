@@ -19,7 +19,7 @@ customer who bought a star are never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solestat.functions.columns import (
@@ -305,3 +305,31 @@ def star_purchases(purchases: DataFrame) -> DataFrame:
 def circle_purchases(purchases: DataFrame) -> DataFrame:
     """Rows whose design is a circle design (a circle and no star), unchanged, repeats kept."""
     return purchases.where(is_circle())
+
+
+def summary_metrics(summaries: DataFrame) -> DataFrame:
+    """Headline figures of a saved summary table, in one row, from one aggregation.
+
+    customers, purchases, purchases per customer, the shares of customers
+    who bought a star design, who are in the no-star circle niche and who
+    used more than one spelling, the mean price over all purchases (each
+    customer's mean weighted by their purchases) and the mean best and
+    worst rating.
+    """
+    n = F.count(F.lit(1))
+    purchases = F.sum("total_purchases")
+
+    def share(cond: Column) -> Column:
+        return F.count(F.when(cond, 1)) / n
+
+    return summaries.agg(
+        n.alias("customers"),
+        purchases.cast("bigint").alias("purchases"),
+        (purchases / n).alias("purchases_per_customer"),
+        share(F.col("best_star_shoe").isNotNull()).alias("star_customer_share"),
+        share(F.col("circle_lover_designs").isNotNull()).alias("circle_lover_share"),
+        share(F.size("name_variants") > 0).alias("name_variant_share"),
+        (F.sum(F.col("average_price") * F.col("total_purchases")) / purchases).alias("mean_price"),
+        F.avg("best_shoe.shoe_rating").alias("mean_best_rating"),
+        F.avg("worst_shoe.shoe_rating").alias("mean_worst_rating"),
+    )

@@ -171,3 +171,16 @@ STAR_PURCHASES = "SELECT * FROM purchases WHERE contains(shoe_description, 'star
 CIRCLE_PURCHASES = (
     "SELECT * FROM purchases WHERE contains(shoe_description, 'circle') AND NOT contains(shoe_description, 'star')"
 )
+
+# Headline figures over the summary table.
+SUMMARY_METRICS = f"""
+SELECT count(*) AS customers, sum(total_purchases) AS purchases,
+       sum(total_purchases) / count(*) AS purchases_per_customer,
+       count(*) FILTER (WHERE best_star_shoe IS NOT NULL) / count(*) AS star_customer_share,
+       count(*) FILTER (WHERE circle_lover_designs IS NOT NULL) / count(*) AS circle_lover_share,
+       count(*) FILTER (WHERE len(name_variants) > 0) / count(*) AS name_variant_share,
+       sum(average_price * total_purchases) / sum(total_purchases) AS mean_price,
+       avg(best_shoe.shoe_rating) AS mean_best_rating,
+       avg(worst_shoe.shoe_rating) AS mean_worst_rating
+FROM ({CUSTOMER_SUMMARY})
+"""

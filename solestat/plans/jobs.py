@@ -39,6 +39,11 @@ def summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def summary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary job's output, saved as Parquet, read back and reduced to its headline figures."""
+    return summary.summary_metrics(summary_job(spark, folder))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = list(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("solestat-summary").getOrCreate()

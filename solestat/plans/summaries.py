@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solestat.operators import profile, summary
+from solestat.operators import grouped, profile, summary
 from solestat.sources.tables import read_purchases
 
 
@@ -73,3 +73,13 @@ def circle_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def circle_design_popularity(spark: SparkSession, folder: str) -> DataFrame:
     return profile.circle_design_popularity(read_purchases(spark, folder))
+
+
+def summary_grouped_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented summary with a per-customer pandas function over the customer's partial rows."""
+    return grouped.grouped_summary(read_purchases(spark, folder))
+
+
+def summary_single_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented summary as one struct-valued aggregate column per customer."""
+    return grouped.summary_by_column(read_purchases(spark, folder))

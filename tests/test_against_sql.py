@@ -60,6 +60,9 @@ CASES = {
     "usual_name_accuracy": (accounts.usual_name_accuracy, accounts_sql.USUAL_NAME_ACCURACY),
     "niche_label_agreement": (accounts.niche_label_agreement, accounts_sql.NICHE_LABEL_AGREEMENT),
     "summary_job": (jobs.summary_job, summary_sql.CUSTOMER_SUMMARY),
+    "summary_grouped_map": (summaries.summary_grouped_map, summary_sql.CUSTOMER_SUMMARY),
+    "summary_single_aggregate": (summaries.summary_single_aggregate, summary_sql.CUSTOMER_SUMMARY),
+    "summary_metrics": (jobs.summary_metrics, summary_sql.SUMMARY_METRICS),
     "design_token_counts": (designs.design_token_counts, designs_sql.DESIGN_TOKEN_COUNTS),
     "shape_effects": (designs.shape_effects, designs_sql.SHAPE_EFFECTS),
     "shape_pairs": (designs.shape_pairs, designs_sql.SHAPE_PAIRS),

@@ -1,11 +1,9 @@
 """The customer summary in two other shapes: one aggregate column, and a grouped map for custom logic.
 
-:func:`summary_column` is the whole summary as a single struct-valued
-aggregate expression, usable in any ``agg`` next to other aggregates
-(for example per customer and month). Every part of it is a built-in
-aggregate with a partial phase, so it combines map-side like
-:func:`solestat.operators.summary.customer_summary`; the circle designs are
-kept as a set of distinct designs per customer.
+:func:`summary_by_column` shows the summary as a single struct-valued
+aggregate expression (:func:`solestat.operators.summary.summary_column`),
+usable in any ``agg`` next to other aggregates, for example per customer
+and month.
 
 :func:`grouped_summary` runs a pandas function once per customer, for
 logic that built-in expressions cannot state. The function never sees a
@@ -27,46 +25,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from solestat.functions.columns import exact_sum, is_circle, is_star, key_to_purchase, rating_key, ratio
+from solestat.functions.columns import key_to_purchase, ratio
 from solestat.operators import partials
-from solestat.operators.summary import RULE_SETS, SUMMARY_COLUMNS
+from solestat.operators.summary import SUMMARY_COLUMNS, summary_column
 from solestat.sources.schema import PURCHASE_COLUMNS
 
 _KEY_FIELDS = ("shoe_rating", "purchase_date", "shoe_description", "shoe_price", "customer_name", "customer_id")
 
 
-def summary_column(rules: str = "v2") -> Column:
-    """The nine summary fields after customer_id as one struct aggregate, under rule set ``v2`` or ``v1``."""
-    if rules not in RULE_SETS:
-        raise ValueError(f"unknown rule set {rules!r}; expected one of {RULE_SETS}")
-    key, star = rating_key(), is_star()
-    name = F.mode("customer_name", True)
-    count = F.count(F.lit(1))
-    star_rows = F.count(F.when(star, 1))
-    circles = F.array_sort(F.collect_set(F.when(is_circle(), F.col("shoe_description"))))
-    hi, lo = F.max(key), F.min(key)
-    star_hi, star_lo = F.max(F.when(star, key)), F.min(F.when(star, key))
-    if rules == "v2":
-        best, worst, best_star = hi, lo, star_hi
-        designs = F.when((star_rows == 0) & (F.size(circles) > 0), circles)
-    else:
-        best, worst, best_star = lo, hi, star_lo
-        designs = F.when(star_rows == 0, circles)
-    return F.struct(
-        name.alias("customer_name"),
-        F.array_sort(F.array_remove(F.collect_set("customer_name"), name)).alias("name_variants"),
-        F.min("purchase_date").alias("first_purchase_date"),
-        count.alias("total_purchases"),
-        ratio(exact_sum("shoe_price"), count).alias("average_price"),
-        key_to_purchase(best).alias("best_shoe"),
-        key_to_purchase(worst).alias("worst_shoe"),
-        key_to_purchase(best_star).alias("best_star_shoe"),
-        designs.alias("circle_lover_designs"),
-    )
-
-
 def summary_by_column(purchases: DataFrame, rules: str = "v2") -> DataFrame:
-    """The ten-column summary from :func:`summary_column`."""
+    """The ten-column summary from the struct-valued aggregate :func:`summary_column`."""
     return purchases.groupBy("customer_id").agg(summary_column(rules).alias("s")).select("customer_id", "s.*")
 
 

@@ -193,5 +193,5 @@ def taste_clusters(purchases: DataFrame, k: int = 4, min_share: float = 0.01, se
         F.col("purchases").cast("bigint").alias("purchases"),
         (F.col("_star") > 0).alias("bought_star"),
         ((F.col("_star") == 0) & (F.col("_circle") > 0)).alias("circle_niche"),
-        labels.getItem(F.col("segment")).alias("segment_word"),
+        labels[F.col("segment")].alias("segment_word"),
     )

@@ -7,14 +7,15 @@ star row or with no circle row. ``v1`` is what the older rule set really
 computes: best and worst swapped, the *lowest*-rated star row as best star,
 and an empty (not NULL) circle set for star-free customers with no circle.
 
-Plan shape. Everything of fixed size per customer (counts, first date, exact
-price sum, best/worst/star rows, the usual name and the set of spellings) is
-one ``groupBy("customer_id").agg`` with map-side partial aggregation, so a
-customer with a third of all rows still reaches the shuffle as one buffer
-per task. Circle designs are the one part whose size grows with a
-customer's rows; they are collected only for customers in the no-star
-niche, after de-duplicating (customer, design) pairs, so the designs of a
-customer who bought a star are never gathered into one task.
+Plan shape. The whole summary is one ``groupBy("customer_id").agg`` of
+built-in aggregates with a partial (map-side) phase: one scan and one
+shuffle. Fixed-size parts (counts, first date, exact price sum, the
+best/worst/star rows as ``max``/``min`` over a total-order key, the usual
+name by ``mode``) are one buffer per customer and task, so a customer with
+a third of all rows still reaches the shuffle as one buffer per task. The
+circle designs are a set of *distinct* designs per customer, deduplicated
+in the map-side buffer, so their size is bounded by the number of distinct
+designs, not by a customer's rows; the rule set then keeps or drops them.
 """
 
 from __future__ import annotations
@@ -95,40 +96,42 @@ def circle_sets(purchases: DataFrame, owners: DataFrame, keys: tuple[str, ...] =
     return design_sets(purchases.where(is_circle()), owners, keys)
 
 
-def _niche(core: DataFrame) -> DataFrame:
-    return core.where((F.col("_star_rows") == 0) & (F.col("_circle_rows") > 0))
+def summary_column(rules: str = "v2") -> Column:
+    """The nine summary fields after customer_id as one struct-valued aggregate, under rule set ``v2`` or ``v1``.
 
-
-def customer_summary(purchases: DataFrame, rules: str = "v2") -> DataFrame:
-    """One ten-column summary row per customer, under rule set ``v2`` or ``v1``."""
+    Usable in any ``agg``, next to other aggregates and under any grouping.
+    """
     if rules not in RULE_SETS:
         raise ValueError(f"unknown rule set {rules!r}; expected one of {RULE_SETS}")
-    core = customer_core(purchases)
-    designs = circle_sets(purchases, _niche(core))
-    out = core.join(designs, "customer_id", "left")
+    key, star = rating_key(), is_star()
+    name = F.mode("customer_name", True)
+    count = F.count(F.lit(1))
+    star_rows = F.count(F.when(star, 1))
+    circles = F.array_sort(F.collect_set(F.when(is_circle(), F.col("shoe_description"))))
     if rules == "v2":
-        best, worst, best_star = F.col("_hi"), F.col("_lo"), F.col("_star_hi")
-        circles = F.col("circle_lover_designs")
+        best, worst, best_star = F.max(key), F.min(key), F.max(F.when(star, key))
+        designs = F.when((star_rows == 0) & (F.size(circles) > 0), circles)
     else:
-        best, worst, best_star = F.col("_lo"), F.col("_hi"), F.col("_star_lo")
-        circles = F.when(
-            F.col("_star_rows") == 0,
-            F.coalesce(F.col("circle_lover_designs"), F.array().cast("array<string>")),
-        )
-    return out.select(
-        "customer_id",
-        "customer_name",
-        F.array_sort(F.array_remove("_names", F.col("customer_name"))).alias("name_variants"),
-        "first_purchase_date",
-        "total_purchases",
-        ratio(F.col("_price_sum"), F.col("total_purchases")).alias("average_price"),
+        best, worst, best_star = F.min(key), F.max(key), F.min(F.when(star, key))
+        designs = F.when(star_rows == 0, circles)
+    return F.struct(
+        name.alias("customer_name"),
+        F.array_sort(F.array_remove(F.collect_set("customer_name"), name)).alias("name_variants"),
+        F.min("purchase_date").alias("first_purchase_date"),
+        count.alias("total_purchases"),
+        ratio(exact_sum("shoe_price"), count).alias("average_price"),
         key_to_purchase(best).alias("best_shoe"),
         key_to_purchase(worst).alias("worst_shoe"),
         key_to_purchase(best_star).alias("best_star_shoe"),
-        circles.alias("circle_lover_designs"),
+        designs.alias("circle_lover_designs"),
     )
 
 
+def customer_summary(purchases: DataFrame, rules: str = "v2") -> DataFrame:
+    """One ten-column summary row per customer, under rule set ``v2`` or ``v1``, in one aggregation."""
+    return purchases.groupBy("customer_id").agg(summary_column(rules).alias("_s")).select("customer_id", "_s.*")
+
+
 def summary_preview(purchases: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` summaries with the smallest customer_id, ascending: the same rows every run."""
     return customer_summary(purchases).orderBy("customer_id").limit(n)

@@ -40,10 +40,11 @@ def _with_designs(fixed: DataFrame, pairs: DataFrame, keys: tuple[str, ...]) ->
 
 
 def partial(purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Partial rows per ``by`` + (customer_id, customer_name), in internal form.
+    """Partial rows per ``by`` + (customer_id, customer_name), in internal form, from one aggregation.
 
     ``by`` names extra grouping columns, such as ``("batch_id",)`` to keep
-    one partial per arrival batch.
+    one partial per arrival batch. The circle designs are a set of distinct
+    designs in the map-side buffer, kept only when the key has no star row.
     """
     keys = tuple(by) + PARTIAL_KEYS
     key = rating_key()
@@ -56,8 +57,12 @@ def partial(purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         F.min(key).alias("worst"),
         F.max(F.when(star, key)).alias("best_star"),
         F.bool_or(star).alias("has_star"),
+        F.array_sort(F.collect_set(F.when(is_circle(), F.col("shoe_description")))).alias("_circles"),
+    )
+    return fixed.select(
+        *[c for c in fixed.columns if c != "_circles"],
+        F.when(~F.col("has_star"), F.col("_circles")).alias("circle_designs"),
     )
-    return _with_designs(fixed, purchases.where(is_circle()), keys)
 
 
 def merge(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -98,8 +98,10 @@ def top_spenders(purchases: DataFrame, k: int = 100) -> DataFrame:
     spend = purchases.groupBy("customer_id").agg(
         F.round(exact_sum("shoe_price"), 2).alias("_spend"), F.count(F.lit(1)).alias("purchases")
     )
-    cut = spend.orderBy(F.desc("_spend")).limit(k).agg(F.min("_spend").alias("_cut"))
-    top = spend.join(F.broadcast(cut), F.col("_spend") >= F.col("_cut")).drop("_cut")
+    # the cut is one number (the k-th largest spend); it filters the customers as a constant
+    cut = spend.orderBy(F.desc("_spend")).limit(k).agg(F.min("_spend")).first()[0]
+    top = spend.where(F.col("_spend") >= F.lit(cut)) if cut is not None else spend.limit(0)
+    # only the top k customers and those tied with the k-th remain, so ranking them in one window is small
     return top.select(
         "customer_id",
         F.col("_spend").cast("double").alias("total_spend"),

@@ -59,10 +59,11 @@ def rating_distribution(purchases: DataFrame) -> DataFrame:
     per_value = purchases.groupBy("shoe_rating").agg(
         F.count(F.lit(1)).alias("purchases"), F.count_distinct("customer_id").alias("customers")
     )
-    total = purchases.agg(F.count(F.lit(1)).alias("_all"))
+    # the row count is one number; it divides the prefix sums as a constant
+    total = purchases.count()
     with_cum = prefix_sum(per_value, F.col("shoe_rating"), "purchases", "_cum")
-    return with_cum.crossJoin(F.broadcast(total)).select(
-        "shoe_rating", "purchases", "customers", (F.col("_cum") / F.col("_all")).alias("cumulative_share")
+    return with_cum.select(
+        "shoe_rating", "purchases", "customers", (F.col("_cum") / F.lit(total)).alias("cumulative_share")
     )
 
 

@@ -210,11 +210,9 @@ class HourlyFeedCounts(_FeedJob):
         """Every hour of the input: the emitted ones, plus the still-open newest hours from the feed."""
         emitted = self.emitted()
         feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.source)
-        if emitted is None:
-            tail = feed
-        else:
-            done = emitted.agg(F.max("window_end").alias("_done"))
-            tail = feed.join(F.broadcast(done), F.col("_done").isNull() | (F.col("arrived_at") >= F.col("_done")))
+        # the end of the newest written hour is one number; rows from it on belong to the open hours
+        done = emitted.agg(F.max("window_end")).first()[0] if emitted is not None else None
+        tail = feed if done is None else feed.where(F.col("arrived_at") >= F.lit(done))
         open_hours = self._per_hour(self._per_customer(tail), "hour").select(
             F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
             "rows", "accepted", "customers", "late",

@@ -1,24 +1,29 @@
 """Customer summary kept up to date as feed batches arrive, without rereading history.
 
-State lives in a folder on shared storage and consists of versions
-("steps"). Step 0 holds the partial rows of the history. Each later step
-applies a contiguous range of feed batches, in batch order:
+State lives in a folder on shared storage as a *base* plus *deltas*, each a
+pair of tables (partial rows, summary rows) tagged with the step that wrote
+them. Step 0 is the base built from the history. Each later step applies a
+contiguous range of feed batches, in batch order:
 
 1. rejected feed rows go to that step's quarantine table;
 2. the accepted rows become partial rows per customer and spelling;
-3. the stored partial rows of the customers touched by the step are merged
-   with them, and the untouched customers' rows are carried over;
+3. the current partial rows of the customers touched by the step are merged
+   with them and written as the step's delta, only for those customers;
 4. the touched customers' summary rows are recomputed from their merged
-   partial rows and upserted into the summary table;
-5. a commit record naming the new tables and the last applied batch is
+   partial rows and written as the step's summary delta;
+5. a commit record naming the live folders and the last applied batch is
    written last.
 
-Every step writes into folders with a fresh name and is only visible once
-its commit record exists, so a step cut short by a lost executor or driver
-is simply redone on restart, from the first batch not yet committed.
-Nothing written by an earlier attempt is read or removed. Because partial
-rows merge associatively, applying a range of batches in one step gives
-the same result as applying them one at a time.
+A customer's current rows are those of the newest step that holds the
+customer, so a step writes in proportion to the customers it touches, not
+to the whole state. Every ``compact_every`` steps the current rows are
+rewritten as a new base and older folders drop out of the commit record.
+Every folder has a fresh name and is only visible once a commit record
+names it, so a step cut short by a lost executor or driver is redone on
+restart, from the first batch not yet committed; nothing written by an
+earlier attempt is read or removed. Because partial rows merge
+associatively, applying a range of batches in one step gives the same
+result as applying them one at a time.
 """
 
 from __future__ import annotations
@@ -34,12 +39,22 @@ from solestat.operators import partials
 from solestat.sources.schema import PURCHASE_SCHEMA
 
 
+STEP = "_step"
+
+
+def _newest_per_customer(rows: DataFrame) -> DataFrame:
+    """Rows of each customer's newest step (the step column is dropped)."""
+    newest = rows.groupBy("customer_id").agg(F.max(STEP).alias("_newest"))
+    return rows.join(newest, "customer_id").where(F.col(STEP) == F.col("_newest")).drop(STEP, "_newest")
+
+
 class IncrementalSummary:
     """A summary table and its partial state under ``state_dir``."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
+    def __init__(self, spark: SparkSession, state_dir: str, compact_every: int = 24):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
+        self.compact_every = compact_every
 
     # -- commit records -------------------------------------------------
     def _commits_path(self) -> str:
@@ -54,30 +69,35 @@ class IncrementalSummary:
         newest = commits.orderBy(F.desc("step")).limit(1).collect()
         return newest[0].asDict() if newest else None
 
-    def _commit(self, step: int, last_batch: int, parts: str, summary: str, quarantine: str | None) -> None:
+    def _commit(self, step: int, last_batch: int, parts: list[str], summary: list[str], quarantine: str | None) -> None:
         record = self.spark.createDataFrame(
-            [(step, last_batch, parts, summary, quarantine)],
-            "step bigint, last_batch bigint, partials_path string, summary_path string, quarantine_path string",
+            [(step, last_batch, "\n".join(parts), "\n".join(summary), quarantine)],
+            "step bigint, last_batch bigint, partials_paths string, summary_paths string, quarantine_path string",
         )
         record.coalesce(1).write.parquet(f"{self._commits_path()}/step-{step:09d}-{uuid.uuid4().hex[:8]}")
 
     def _new_path(self, kind: str, step: int) -> str:
         return f"{self.state_dir}/{kind}/step-{step:09d}-{uuid.uuid4().hex[:8]}"
 
+    def _read(self, paths: str) -> DataFrame:
+        return self.spark.read.parquet(*paths.split("\n"))
+
     # -- reading --------------------------------------------------------
     def summary(self) -> DataFrame:
         """The summary table as of the last committed step."""
-        c = self.last_commit()
-        if c is None:
-            raise RuntimeError(f"no committed step under {self.state_dir}")
-        return self.spark.read.parquet(c["summary_path"])
+        c = self._require()
+        return _newest_per_customer(self._read(c["summary_paths"]))
 
     def partial_rows(self) -> DataFrame:
-        """The stored partial rows (internal form) as of the last committed step."""
+        """The current partial rows (internal form) as of the last committed step."""
+        c = self._require()
+        return _newest_per_customer(self._read(c["partials_paths"]))
+
+    def _require(self) -> dict:
         c = self.last_commit()
         if c is None:
             raise RuntimeError(f"no committed step under {self.state_dir}")
-        return self.spark.read.parquet(c["partials_path"])
+        return c
 
     # -- writing --------------------------------------------------------
     def start(self, history: DataFrame | None = None) -> dict:
@@ -88,9 +108,10 @@ class IncrementalSummary:
         if history is None:
             history = self.spark.createDataFrame([], PURCHASE_SCHEMA)
         parts_path, summary_path = self._new_path("partials", 0), self._new_path("summary", 0)
-        partials.partial(history).write.parquet(parts_path)
-        self.spark.read.parquet(parts_path).transform(partials.finish).write.parquet(summary_path)
-        self._commit(0, 0, parts_path, summary_path, None)
+        partials.partial(history).withColumn(STEP, F.lit(0).cast("bigint")).write.parquet(parts_path)
+        base = self.spark.read.parquet(parts_path).drop(STEP)
+        base.transform(partials.finish).withColumn(STEP, F.lit(0).cast("bigint")).write.parquet(summary_path)
+        self._commit(0, 0, [parts_path], [summary_path], None)
         return self.last_commit()
 
     def apply_rows(self, rows: DataFrame, step: int, last_batch: int) -> bool:
@@ -100,8 +121,8 @@ class IncrementalSummary:
             raise RuntimeError("call start() before applying batches")
         if step <= c["step"]:
             return False
-        old_parts = self.spark.read.parquet(c["partials_path"])
-        old_summary = self.spark.read.parquet(c["summary_path"])
+        parts_paths = c["partials_paths"].split("\n")
+        summary_paths = c["summary_paths"].split("\n")
 
         quarantine_path = self._new_path("quarantine", step)
         feed_ops.quarantine(rows).write.parquet(quarantine_path)
@@ -112,20 +133,31 @@ class IncrementalSummary:
         batch_parts = self.spark.read.parquet(batch_path)
         touched = batch_parts.select("customer_id").distinct()
 
-        merged = partials.merge(
-            old_parts.join(touched, "customer_id", "left_semi").unionByName(batch_parts)
-        )
-        parts_path = self._new_path("partials", step)
-        old_parts.join(touched, "customer_id", "left_anti").unionByName(merged).write.parquet(parts_path)
+        current = _newest_per_customer(self._read(c["partials_paths"]).join(touched, "customer_id", "left_semi"))
+        merged = partials.merge(current.unionByName(batch_parts))
+        delta_path = self._new_path("partials", step)
+        merged.withColumn(STEP, F.lit(step).cast("bigint")).write.parquet(delta_path)
 
-        new_parts = self.spark.read.parquet(parts_path)
-        changed = partials.finish(new_parts.join(touched, "customer_id", "left_semi"))
-        summary_path = self._new_path("summary", step)
-        old_summary.join(touched, "customer_id", "left_anti").unionByName(changed).write.parquet(summary_path)
+        changed = partials.finish(self.spark.read.parquet(delta_path).drop(STEP))
+        summary_delta = self._new_path("summary", step)
+        changed.withColumn(STEP, F.lit(step).cast("bigint")).write.parquet(summary_delta)
 
-        self._commit(step, last_batch, parts_path, summary_path, quarantine_path)
+        parts_paths, summary_paths = parts_paths + [delta_path], summary_paths + [summary_delta]
+        if len(parts_paths) > self.compact_every:
+            parts_paths, summary_paths = self._compact(parts_paths, summary_paths, step)
+        self._commit(step, last_batch, parts_paths, summary_paths, quarantine_path)
         return True
 
+    def _compact(self, parts_paths: list[str], summary_paths: list[str], step: int) -> tuple[list[str], list[str]]:
+        """Rewrite the current rows as one base folder each; the commit record then names only those."""
+        out = []
+        for kind, paths in (("partials", parts_paths), ("summary", summary_paths)):
+            path = self._new_path(f"{kind}_base", step)
+            current = _newest_per_customer(self.spark.read.parquet(*paths))
+            current.withColumn(STEP, F.lit(step).cast("bigint")).write.parquet(path)
+            out.append([path])
+        return out[0], out[1]
+
     def apply_feed(self, feed: DataFrame, batches_per_step: int = 24) -> dict:
         """Apply every feed batch after the last committed one, ``batches_per_step`` batches per step.
 

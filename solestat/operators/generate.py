@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solestat.functions.random import ALPHANUMERIC, pick, random_string, uniform
@@ -60,6 +60,16 @@ def purchase_count(u: Column, average: int) -> Column:
     return F.greatest(F.lit(1), F.floor(F.lit(average - 5) + F.lit(10.0) * u + F.lit(0.5))).cast("bigint")
 
 
+def customer_ids(spark: SparkSession, n: int, partitions: int, first_id: int = 0) -> DataFrame:
+    """Ids ``first_id`` .. ``first_id + n - 1`` in ``partitions`` partitions, unlabeled, as the generator's input.
+
+    A range needs no shuffle: each partition produces its own id range.
+    """
+    return spark.range(first_id, first_id + n, 1, partitions).select(
+        F.col("id").alias("customer_id"), F.lit(None).cast("boolean").alias("circle_lover")
+    )
+
+
 def spread(accounts: DataFrame, partitions: int) -> DataFrame:
     """Accounts hash-partitioned by id over ``partitions`` partitions (the generator's only shuffle)."""
     return accounts.repartition(partitions, "customer_id")

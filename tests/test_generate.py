@@ -75,3 +75,11 @@ def test_catalog_driven_generation_uses_catalog_words_and_account_names(spark, t
     same = named.agg(F.avg((F.col("customer_name") == F.col("account_name")).cast("double"))).first()[0]
     assert 0.88 < same < 0.93
     assert rows.select("customer_id").distinct().count() == accounts.count()
+
+
+def test_generate_from_a_range_of_ids(spark):
+    ids = generate.customer_ids(spark, 1000, 4)
+    assert ids.rdd.getNumPartitions() == 4
+    rows = generate.purchases(ids, 5, 0.25, 4, 21)
+    got = rows.agg(F.countDistinct("customer_id"), F.min("customer_id"), F.max("customer_id")).first()
+    assert tuple(got) == (1000, 0, 999)

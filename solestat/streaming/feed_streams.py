@@ -28,6 +28,8 @@ micro-batch replayed after a failure replaces its own earlier attempt.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -295,11 +297,56 @@ class StreamingFeedSummary(_FeedJob):
         )
         return [_trigger(w, available_now, interval).start() for w in (changed, rejected)]
 
-    def partial_rows(self) -> DataFrame:
-        """The newest version of every partial row, in the internal form :mod:`partials` merges."""
+    @property
+    def compactions_path(self) -> str:
+        return f"{self.job_dir}/compactions"
+
+    def _last_compaction(self) -> tuple[int, str] | None:
+        """(last micro-batch folded in, folder) of the newest compacted copy, if any."""
+        records = _read_or_none(self.spark, self.compactions_path)
+        if records is None:
+            return None
+        newest = records.orderBy(F.desc("upto")).limit(1).collect()
+        return (newest[0].upto, newest[0].path) if newest else None
+
+    def _versions(self) -> DataFrame:
+        """Compacted rows plus every micro-batch written after them, each with its micro-batch id."""
         versions = self.spark.read.parquet(self.partials_path)
+        last = self._last_compaction()
+        if last is None:
+            return versions
+        upto, path = last
+        return self.spark.read.parquet(path).unionByName(versions.where(F.col(BATCH_PARTITION) > F.lit(upto)))
+
+    @staticmethod
+    def _newest(versions: DataFrame) -> DataFrame:
         newest = Window.partitionBy(*partials.PARTIAL_KEYS).orderBy(F.col(BATCH_PARTITION).desc())
-        latest = versions.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1)
+        return versions.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v")
+
+    def compact(self) -> int | None:
+        """Fold the written micro-batches into one copy of the newest row per key; returns the last batch folded.
+
+        Readers then read that copy plus later micro-batches only, so reading
+        costs the number of partial rows, not the number of updates. The
+        copy gets a fresh folder and becomes visible through a record
+        written after it; nothing earlier is removed.
+        """
+        versions = self._versions()
+        upto = versions.agg(F.max(BATCH_PARTITION)).first()[0]
+        if upto is None:
+            return None
+        last = self._last_compaction()
+        if last is not None and last[0] >= upto:
+            return upto
+        path = f"{self.job_dir}/partials_compacted/upto-{upto:012d}-{uuid.uuid4().hex[:8]}"
+        self._newest(versions.where(F.col(BATCH_PARTITION) <= F.lit(upto))).write.parquet(path)
+        record = self.spark.createDataFrame([(int(upto), path)], "upto bigint, path string")
+        record.coalesce(1).write.parquet(f"{self.compactions_path}/upto-{upto:012d}-{uuid.uuid4().hex[:8]}")
+        return upto
+
+    def partial_rows(self) -> DataFrame:
+        """The newest version of every partial row, in the internal form :mod:`partials` merges."""
+        latest = self._newest(self._versions())
         return latest.select(
             *partials.PARTIAL_KEYS, "rows", "price_sum", "first_date", "best", "worst", "best_star", "has_star",
             F.when(~F.col("has_star"), F.array_sort("_circles")).alias("circle_designs"),

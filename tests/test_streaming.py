@@ -63,6 +63,10 @@ def test_restart_gives_batch_result(spark, tables, name, table_set):
     _land(tables, table_set, landing, 0, 1)
     make(spark, landing, job_dir, files_per_trigger=1).run_available()
 
+    first = make(spark, landing, job_dir, files_per_trigger=1)
+    if hasattr(first, "compact"):
+        first.compact()
+
     _land(tables, table_set, landing, 2, PIECES - 1)
     make(spark, landing, job_dir, files_per_trigger=1).run_available()
     if replay:

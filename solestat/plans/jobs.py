@@ -1,7 +1,9 @@
 """The Parquet-to-Parquet summary job.
 
-Usage: ``python -m solestat.plans.jobs RULES INPUT OUTPUT`` with RULES
-``v2`` (documented rules) or ``v1`` (older rules). The input columns bind
+Usage: ``python -m solestat.plans.jobs RULES INPUT OUTPUT [ON_INVALID]`` with
+RULES ``v2`` (documented rules) or ``v1`` (older rules) and ON_INVALID
+``error`` (default: a row with a NULL column or a NaN price or rating fails
+the job), ``drop`` (such rows are left out) or ``keep``. The input columns bind
 by name; a missing or narrowing column fails, naming it, before anything
 is written. The output folder must not exist: the job never replaces or
 removes an existing folder.
@@ -16,18 +18,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solestat.operators import summary
 from solestat.session import fresh_dir
-from solestat.sources.schema import PURCHASE_SCHEMA, conform
+from solestat.sources.schema import PURCHASE_SCHEMA, conform, require_valid
 from solestat.sources.tables import table_path
 
 
 def run_summary_job(spark: SparkSession, args: Sequence[str]) -> str:
-    """Summarize the purchases at ``args[1]`` under rule set ``args[0]`` into the new folder ``args[2]``."""
-    if len(args) != 3:
-        raise ValueError(f"expected exactly three arguments (rules, input, output), got {len(args)}")
-    rules, source, target = args
+    """Summarize the purchases at ``args[1]`` under rule set ``args[0]`` into the new folder ``args[2]``.
+
+    An optional fourth argument chooses what happens to invalid rows (``error``, ``drop`` or ``keep``).
+    """
+    if len(args) not in (3, 4):
+        raise ValueError(f"expected three or four arguments (rules, input, output[, on_invalid]), got {len(args)}")
+    rules, source, target = args[:3]
+    on_invalid = args[3] if len(args) == 4 else "error"
     if rules not in summary.RULE_SETS:
         raise ValueError(f"unknown rule set {rules!r}; expected one of {summary.RULE_SETS}")
-    purchases = conform(spark.read.parquet(source), PURCHASE_SCHEMA)
+    purchases = require_valid(conform(spark.read.parquet(source), PURCHASE_SCHEMA), on_invalid)
     summary.customer_summary(purchases, rules).write.mode("errorifexists").parquet(target)
     return target
 

@@ -13,6 +13,7 @@ per purchase row.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -218,29 +219,27 @@ def shape_pairs(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def _alternation(words) -> str:
+    return "(?:" + "|".join(re.escape(w) for w in sorted(words, key=lambda w: (-len(w), w))) + ")"
+
+
 def grammar_reason(vocab: Vocabulary, description: str = "shoe_description") -> Column:
     """The first grammar rule a description breaks, NULL when it is well formed.
 
     Well formed: one color alone, or color-then-shape pairs, words joined by
-    single spaces, each word a catalog token of that kind in exact case.
+    single spaces, each word a catalog token of that kind in exact case. The
+    rules are regular expressions over the vocabulary, evaluated per row
+    without splitting the description.
     """
     d = F.col(description)
-    parts = F.split(d, " ")
-    tokens = _literal_array(vocab.tokens)
-    colors = _literal_array(vocab.colors)
-    shapes = _literal_array(vocab.shapes)
-    kinds = F.concat_ws(
-        "",
-        F.transform(
-            parts,
-            lambda w: F.when(F.array_contains(colors, w), F.lit("c")).when(F.array_contains(shapes, w), F.lit("s")),
-        ),
-    )
+    token, color, shape = _alternation(vocab.tokens), _alternation(vocab.colors), _alternation(vocab.shapes)
+    known_words = f"^{token}(?: {token})*$"
+    grammar = f"^(?:{color}|{color} {shape}(?: {color} {shape})*)$"
     return (
         F.when(d == "", F.lit("empty"))
         .when(d.rlike(r"^\s|\s$|  |[^\S ]"), F.lit("white_space"))
-        .when(F.exists(parts, lambda w: ~F.array_contains(tokens, w)), F.lit("unknown_word"))
-        .when(~kinds.rlike(r"^(c|(cs)+)$"), F.lit("bad_order"))
+        .when(~d.rlike(known_words), F.lit("unknown_word"))
+        .when(~d.rlike(grammar), F.lit("bad_order"))
     )
 
 

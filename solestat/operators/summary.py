@@ -132,6 +132,14 @@ def customer_summary(purchases: DataFrame, rules: str = "v2") -> DataFrame:
     return purchases.groupBy("customer_id").agg(summary_column(rules).alias("_s")).select("customer_id", "_s.*")
 
 
+def summary_by(purchases: DataFrame, keys: dict[str, Column], rules: str = "v2") -> DataFrame:
+    """The summary per customer and the named ``keys`` (for example a calendar month), still one aggregation."""
+    grouping = [column.alias(name) for name, column in keys.items()]
+    return purchases.groupBy("customer_id", *grouping).agg(summary_column(rules).alias("_s")).select(
+        "customer_id", *keys, "_s.*"
+    )
+
+
 def summary_preview(purchases: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` summaries with the smallest customer_id, ascending: the same rows every run."""
     return customer_summary(purchases).orderBy("customer_id").limit(n)

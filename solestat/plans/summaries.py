@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solestat.operators import grouped, profile, summary
 from solestat.sources.tables import read_purchases
@@ -83,3 +84,9 @@ def summary_grouped_map(spark: SparkSession, folder: str) -> DataFrame:
 def summary_single_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """The documented summary as one struct-valued aggregate column per customer."""
     return grouped.summary_by_column(read_purchases(spark, folder))
+
+
+def summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The documented summary per customer and calendar month of purchase (month as its first day)."""
+    purchases = read_purchases(spark, folder)
+    return summary.summary_by(purchases, {"month": F.trunc("purchase_date", "month")})

@@ -105,3 +105,22 @@ def test_invalid_rows_fail_the_job_unless_dropped(spark):
     run_summary_job(spark, ["v2", source, os.path.join(folder, "out-drop"), "drop"])
     kept = spark.read.parquet(os.path.join(folder, "out-drop"))
     assert sorted(r.customer_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_summary_by_month_equals_the_summary_of_each_month(spark, tables):
+    from pyspark.sql import functions as F
+
+    from solestat.plans.summaries import summary_by_month
+    from solestat.sources.tables import read_purchases
+    from tests.oracle import canon_rows
+
+    folder = os.path.join(tables, "odd")
+    by_month = summary_by_month(spark, folder)
+    purchases = read_purchases(spark, folder)
+    months = sorted(r[0] for r in by_month.select("month").distinct().collect())
+    assert by_month.count() == purchases.select("customer_id", F.trunc("purchase_date", "month")).distinct().count()
+    for month in (months[0], months[len(months) // 2], months[-1]):
+        one = purchases.where(F.trunc("purchase_date", "month") == F.lit(month))
+        want = canon_rows(summary.customer_summary(one).collect())
+        got = canon_rows(by_month.where(F.col("month") == F.lit(month)).drop("month").collect())
+        assert got == want

@@ -247,3 +247,43 @@ def grammar_violations(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Purchases rows whose description is not well formed, unchanged, repeats kept, with ``reason``."""
     reason = grammar_reason(vocabulary(catalog))
     return purchases.select(*PURCHASE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def store_mix(receipts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per shop and catalog word it sold: receipts and revenue with the word, and their shares of the shop's sales.
+
+    ``receipts`` holds each receipt once (``store_code``, ``shoe_description``,
+    ``shoe_price``). Each receipt yields one item for its shop's total and one
+    per distinct catalog word in its design, and one aggregation per (shop,
+    word) counts them, combining map-side, so a shop selling most receipts
+    reaches the shuffle as one partial row per task and word. Words a shop
+    never sold are left out (no shop-by-word cross product); revenue sums
+    are exact.
+    """
+    vocab = vocabulary(catalog)
+    words = F.coalesce(matched(vocab.tokens), F.array().cast("array<string>"))
+    items = F.concat(F.array(F.lit(None).cast("string")), words)
+    counts = (
+        receipts.select("store_code", F.explode(items).alias("_w"), F.col("shoe_price").cast("double").alias("_p"))
+        .groupBy("store_code", "_w")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("_p").cast("decimal(38,24)")).alias("_rev"))
+    )
+    shop = Window.partitionBy("store_code")
+    with_totals = counts.select(
+        "store_code", "_w", "_n", "_rev",
+        F.max(F.when(F.col("_w").isNull(), F.col("_n"))).over(shop).alias("_tn"),
+        F.max(F.when(F.col("_w").isNull(), F.col("_rev"))).over(shop).alias("_trev"),
+    ).where(F.col("_w").isNotNull())
+    tokens = catalog.select("token", "kind", F.lower("token").alias("_w"))
+    return with_totals.join(tokens, "_w").select(
+        "store_code",
+        "token",
+        "kind",
+        F.col("_n").alias("receipts_with"),
+        F.col("_tn").alias("receipts"),
+        (F.col("_n") / F.col("_tn")).alias("receipt_share"),
+        F.col("_rev").cast("double").alias("revenue_with"),
+        F.when(F.col("_trev") != 0, F.col("_rev").cast("double") / F.col("_trev").cast("double")).alias(
+            "revenue_share"
+        ),
+    )

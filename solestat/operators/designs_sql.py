@@ -82,3 +82,23 @@ SELECT customer_id, customer_name, purchase_date, shoe_description, shoe_price,
   FROM p
 ) WHERE reason IS NOT NULL
 """
+
+STORE_DESIGN_MIX = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY receipt_no ORDER BY exported_at) AS k FROM store_exports
+), r AS (
+  SELECT store_code, CAST(CAST(shoe_price AS DOUBLE) AS DECIMAL(38, 24)) AS p,
+         list_filter(string_split_regex(lower(shoe_description), '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS ws
+  FROM ranked WHERE k = 1
+), t AS (SELECT store_code, count(*) AS receipts, sum(p) AS revenue FROM r GROUP BY store_code),
+c AS (
+  SELECT r.store_code, d.token, d.kind, count(*) AS receipts_with, sum(r.p) AS revenue_with
+  FROM r JOIN design_catalog d ON list_contains(r.ws, lower(d.token))
+  GROUP BY r.store_code, d.token, d.kind
+)
+SELECT c.store_code, c.token, c.kind, c.receipts_with, t.receipts,
+       c.receipts_with / t.receipts AS receipt_share,
+       CAST(c.revenue_with AS DOUBLE) AS revenue_with,
+       CASE WHEN t.revenue <> 0 THEN CAST(c.revenue_with AS DOUBLE) / CAST(t.revenue AS DOUBLE) END AS revenue_share
+FROM c JOIN t USING (store_code)
+"""

@@ -52,6 +52,18 @@ def first_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def first_export_of(exports: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """One row per receipt_no with only ``columns`` of its earliest export, so the scan reads just those.
+
+    Copies of a receipt share ``exported_at``, so the earliest export's
+    values are the same whichever copy is read.
+    """
+    first = F.min(F.struct("exported_at", *columns))
+    return exports.groupBy("receipt_no").agg(first.alias("_f")).select(
+        "receipt_no", *[F.col(f"_f.{c}").alias(c) for c in columns]
+    )
+
+
 def float_sum(column: str) -> Column:
     """Exact sum of a single-precision column taken as DOUBLE."""
     return F.sum(F.col(column).cast("double").cast(FLOAT_SUM_TYPE))

@@ -13,7 +13,7 @@ map-side combining.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solestat.sources.schema import PURCHASE_COLUMNS, invalid_purchase
@@ -75,6 +75,33 @@ def batch_report(feed: DataFrame) -> DataFrame:
     )
 
 
+def age_days(date: str = "purchase_date", arrived: str = "arrived_at") -> Column:
+    """Whole days from the purchase day to the UTC day the row arrived (0 = same day, negative = dated ahead)."""
+    return F.date_diff(utc_day(arrived), F.col(date))
+
+
+def age_profile(feed: DataFrame) -> DataFrame:
+    """Per arrival batch and age in days of its accepted rows: rows, and the share of the batch at most that old.
+
+    The lateness histogram used to size watermarks and restatement windows:
+    the smallest age whose ``share_at_most`` reaches a target (say 0.99)
+    is the delay that covers that share of the batch. One aggregation per
+    (batch, age) combines map-side; the cumulative share is a window over
+    the aggregated rows of one batch (one row per distinct age), never over
+    feed rows.
+    """
+    counts = accepted(feed).groupBy("batch_id", age_days().alias("age_days")).agg(F.count(F.lit(1)).alias("rows"))
+    batch = Window.partitionBy("batch_id")
+    upto = batch.orderBy("age_days").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.select(
+        "batch_id",
+        "age_days",
+        "rows",
+        F.sum("rows").over(batch).alias("batch_rows"),
+        (F.sum("rows").over(upto) / F.sum("rows").over(batch)).alias("share_at_most"),
+    )
+
+
 def dedup(feed: DataFrame) -> DataFrame:
     """One row per distinct purchase (six columns, NULL equal to NULL, NaN to NaN), first arrival kept.
 

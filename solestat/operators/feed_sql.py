@@ -35,6 +35,17 @@ SELECT batch_id, count(*) AS rows,
 FROM purchase_feed GROUP BY batch_id
 """
 
+LATE_FEED_AGE_PROFILE = f"""
+WITH a AS (
+  SELECT batch_id,
+         CAST(floor(epoch_us(arrived_at) / 86400000000) AS BIGINT) - (purchase_date - DATE '1970-01-01') AS age_days
+  FROM purchase_feed WHERE {_OK}
+), c AS (SELECT batch_id, age_days, count(*) AS rows FROM a GROUP BY batch_id, age_days)
+SELECT batch_id, age_days, rows, sum(rows) OVER (PARTITION BY batch_id) AS batch_rows,
+       sum(rows) OVER (PARTITION BY batch_id ORDER BY age_days) / sum(rows) OVER (PARTITION BY batch_id) AS share_at_most
+FROM c
+"""
+
 FEED_DEDUP = f"""
 SELECT {_PURCHASE}, min(arrived_at) AS first_arrived_at,
        first(batch_id ORDER BY arrived_at, batch_id) AS first_batch_id, count(*) AS deliveries

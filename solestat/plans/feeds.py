@@ -26,6 +26,11 @@ def feed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed.batch_report(read_feed(spark, folder))
 
 
+def late_feed_age_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after purchase the accepted feed rows arrive, per arrival batch, as a cumulative histogram."""
+    return feed.age_profile(read_feed(spark, folder))
+
+
 def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated feed, written as a table and read back."""
     path = fresh_dir(spark, "feed_dedup")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solestat.operators import exports, feed, summary
+from solestat.operators import designs, exports, feed, summary
 from solestat.plans.receipts import ReceiptsTable
 from solestat.session import fresh_dir
 from solestat.sources.schema import PURCHASE_COLUMNS
-from solestat.sources.tables import read_exports, read_feed, read_purchases, table_path
+from solestat.sources.tables import read_catalog, read_exports, read_feed, read_purchases, table_path
 
 
 def purchase_conformance(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +24,12 @@ def store_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return exports.daily_sales(read_exports(spark, folder))
 
 
+def store_design_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop, the share of its receipts and revenue whose design has each catalog shape or color."""
+    receipts = exports.first_export_of(read_exports(spark, folder), ("store_code", "shoe_description", "shoe_price"))
+    return designs.store_mix(receipts, read_catalog(spark, folder))
+
+
 def till_export_merge(spark: SparkSession, folder: str) -> DataFrame:
     """All nights merged into a new receipts table, half a year of nights per step."""
     table = ReceiptsTable(spark, fresh_dir(spark, "till_export_merge"))

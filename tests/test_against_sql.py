@@ -46,6 +46,7 @@ CASES = {
     "feed_accepted": (feeds.feed_accepted, feed_sql.FEED_ACCEPTED),
     "feed_batch_report": (feeds.feed_batch_report, feed_sql.FEED_BATCH_REPORT),
     "feed_dedup": (feeds.feed_dedup, feed_sql.FEED_DEDUP),
+    "late_feed_age_profile": (feeds.late_feed_age_profile, feed_sql.LATE_FEED_AGE_PROFILE),
     "unknown_customer_feed_rows": (feeds.unknown_customer_feed_rows, feed_sql.UNKNOWN_CUSTOMER_FEED_ROWS),
     "partial_summary": (feeds.partial_summary, feed_sql.PARTIAL_SUMMARY),
     "merged_partials": (feeds.merged_partials, feed_sql.MERGED_PARTIALS),
@@ -54,6 +55,7 @@ CASES = {
     "purchase_conformance": (stores.purchase_conformance, exports_sql.PURCHASE_CONFORMANCE),
     "store_export_dedup": (stores.store_export_dedup, exports_sql.STORE_EXPORT_DEDUP),
     "store_daily_sales": (stores.store_daily_sales, exports_sql.STORE_DAILY_SALES),
+    "store_design_mix": (stores.store_design_mix, designs_sql.STORE_DESIGN_MIX),
     "till_export_merge": (stores.till_export_merge, exports_sql.TILL_EXPORT_MERGE),
     "summary_all_sources": (stores.summary_all_sources, exports_sql.SUMMARY_ALL_SOURCES),
     "accounts_without_purchases": (accounts.accounts_without_purchases, accounts_sql.ACCOUNTS_WITHOUT_PURCHASES),

@@ -102,6 +102,30 @@ def age_profile(feed: DataFrame) -> DataFrame:
     )
 
 
+def customer_lateness(feed: DataFrame) -> DataFrame:
+    """Per customer: accepted feed rows, how many arrived after their purchase day, and the largest delay.
+
+    Finds the clients (or the shops posting for them) that send purchases
+    late, so a restatement window can be sized per source instead of for
+    the whole feed. One aggregation on ``customer_id`` combines map-side,
+    so a customer holding a large share of the feed reaches the shuffle
+    once per task; ``late_share`` is late rows over rows and
+    ``max_age_days`` the oldest purchase day relative to its UTC arrival
+    day (0 when every row arrived on its purchase day).
+    """
+    age = age_days()
+    return (
+        accepted(feed)
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(age > 0, 1)).alias("late_rows"),
+            F.max(age).alias("max_age_days"),
+        )
+        .withColumn("late_share", F.col("late_rows") / F.col("rows"))
+    )
+
+
 def dedup(feed: DataFrame) -> DataFrame:
     """One row per distinct purchase (six columns, NULL equal to NULL, NaN to NaN), first arrival kept.
 

@@ -46,6 +46,17 @@ SELECT batch_id, age_days, rows, sum(rows) OVER (PARTITION BY batch_id) AS batch
 FROM c
 """
 
+CUSTOMER_FEED_LATENESS = f"""
+WITH a AS (
+  SELECT customer_id,
+         CAST(floor(epoch_us(arrived_at) / 86400000000) AS BIGINT) - (purchase_date - DATE '1970-01-01') AS age_days
+  FROM purchase_feed WHERE {_OK}
+)
+SELECT customer_id, count(*) AS rows, count(*) FILTER (WHERE age_days > 0) AS late_rows,
+       max(age_days) AS max_age_days, count(*) FILTER (WHERE age_days > 0) / count(*) AS late_share
+FROM a GROUP BY customer_id
+"""
+
 FEED_DEDUP = f"""
 SELECT {_PURCHASE}, min(arrived_at) AS first_arrived_at,
        first(batch_id ORDER BY arrived_at, batch_id) AS first_batch_id, count(*) AS deliveries

@@ -31,6 +31,11 @@ def late_feed_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     return feed.age_profile(read_feed(spark, folder))
 
 
+def customer_feed_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer, how many accepted feed rows arrive after the purchase day and the largest delay."""
+    return feed.customer_lateness(read_feed(spark, folder))
+
+
 def feed_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """The de-duplicated feed, written as a table and read back."""
     path = fresh_dir(spark, "feed_dedup")

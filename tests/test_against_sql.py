@@ -47,6 +47,7 @@ CASES = {
     "feed_batch_report": (feeds.feed_batch_report, feed_sql.FEED_BATCH_REPORT),
     "feed_dedup": (feeds.feed_dedup, feed_sql.FEED_DEDUP),
     "late_feed_age_profile": (feeds.late_feed_age_profile, feed_sql.LATE_FEED_AGE_PROFILE),
+    "customer_feed_lateness": (feeds.customer_feed_lateness, feed_sql.CUSTOMER_FEED_LATENESS),
     "unknown_customer_feed_rows": (feeds.unknown_customer_feed_rows, feed_sql.UNKNOWN_CUSTOMER_FEED_ROWS),
     "partial_summary": (feeds.partial_summary, feed_sql.PARTIAL_SUMMARY),
     "merged_partials": (feeds.merged_partials, feed_sql.MERGED_PARTIALS),

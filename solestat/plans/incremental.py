@@ -33,6 +33,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from solestat.operators import feed as feed_ops
 from solestat.operators import partials
@@ -43,9 +44,13 @@ STEP = "_step"
 
 
 def _newest_per_customer(rows: DataFrame) -> DataFrame:
-    """Rows of each customer's newest step (the step column is dropped)."""
-    newest = rows.groupBy("customer_id").agg(F.max(STEP).alias("_newest"))
-    return rows.join(newest, "customer_id").where(F.col(STEP) == F.col("_newest")).drop(STEP, "_newest")
+    """Rows of each customer's newest step (the step column is dropped).
+
+    A window over the customer needs one shuffle of the rows; a customer
+    holds at most one row per spelling and live step, so no window is large.
+    """
+    newest = F.max(STEP).over(Window.partitionBy("customer_id"))
+    return rows.withColumn("_newest", newest).where(F.col(STEP) == F.col("_newest")).drop(STEP, "_newest")
 
 
 class IncrementalSummary:

@@ -7,14 +7,9 @@ Unicode normalization, so the key comes from a vectorized pandas UDF; it
 is applied to the distinct (customer, spelling) pairs, after one
 map-side-combined aggregation, never to every purchase row.
 
-Linked customers (two customers share a non-empty name key) form groups
-by connected components, found by min-label propagation over the
-customer–key graph: each round gives every shared key the smallest label
-of its customers and every customer the smallest label of its keys, both
-plain ``min`` aggregations that combine map-side however many customers
-share a key. Each round's labels are checkpointed to the shared folder,
-which cuts the lineage and keeps a lost executor from replaying earlier
-rounds; the loop ends when no label changes.
+Linked customers (two customers share a non-empty name key) form groups:
+the connected components of the links from each customer to the first
+customer of each of its shared keys.
 """
 
 from __future__ import annotations
@@ -25,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from solestat.session import shared_dir
+from solestat.functions.graph import connected_components
+from solestat.session import stored
 
 
 @pandas_udf(T.StringType())
@@ -78,36 +74,15 @@ def spelling_distance(purchases: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def connected_groups(edges: DataFrame, node: str, link: str) -> DataFrame:
-    """Connected components of the bipartite graph ``edges(node, link)``: each node with the smallest node in its component.
-
-    Returns (node, label). Every node of ``edges`` appears once.
-    """
-    spark = edges.sparkSession
-    shared_dir(spark)
-    edges = edges.select(node, link).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    while True:
-        link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("label"))
-        new_labels = edges.join(link_labels, link).groupBy(node).agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), node)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            return labels
-
-
 def shared_spelling_groups(purchases: DataFrame) -> DataFrame:
     """Customers linked through shared non-empty name keys, with group id, group size and shared keys."""
     pairs = keyed_spellings(purchases).where(F.col("name_key") != "").select("customer_id", "name_key").distinct()
     shared = pairs.groupBy("name_key").agg(F.count(F.lit(1)).alias("_customers")).where(F.col("_customers") >= 2)
-    edges = pairs.join(shared.select("name_key"), "name_key", "left_semi")
-    labels = connected_groups(edges, "customer_id", "name_key")
+    edges = stored(pairs.join(shared.select("name_key"), "name_key", "left_semi"), "shared-spellings")
+    first = edges.groupBy("name_key").agg(F.min("customer_id").alias("first"))
+    labels = connected_components(edges.join(first, "name_key"), "customer_id", "first").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("label")
+    )
     shared_keys = edges.groupBy("customer_id").agg(F.count(F.lit(1)).alias("shared_keys"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (

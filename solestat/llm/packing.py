@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solestat.llm.tokens import Encoder, default_tokenizer
+from solestat.llm.tokens import default_tokenizer, worker_encoder
 from solestat.session import stored
 
 
@@ -28,7 +28,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     """(doc_id, piece, start, length, ids_crc32): each document's ids and ``end_id``, cut so that all but the first piece are full."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = worker_encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for some in range(0, len(batch), 1000):

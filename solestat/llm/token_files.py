@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solestat.llm.tokens import Encoder, default_tokenizer
+from solestat.llm.tokens import default_tokenizer, worker_encoder
 from solestat.session import fresh_dir
 
 #: documents, of them without a doc_id, ids, bytes per id, smallest doc_id, bytes of the boundaries, bytes of the doc_ids
@@ -109,7 +109,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
     spark = documents.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = worker_encoder(tokenizer), np.uint32(end_id).tobytes()
         kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         store, folder = fs.FileSystem.from_uri(path)
         shard = TaskContext.get().partitionId()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -19,6 +20,12 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(file: str) -> Encoder:
+    """The encoder of this Python process, so that a task goes on with the words of the tasks before it."""
+    return Encoder(file)
+
+
 class Encoder:
     """Encodes texts to ids, as little-endian unsigned 32-bit integers in one ``bytes`` a text.
 

@@ -62,12 +62,8 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         at = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, bounds of the texts in them)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    size = max(PIECE_BYTES * 2, 1 << int(len(data)).bit_length())
-    up, down = powers(size)
+def word_places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins, and its last byte."""
     inside = ~SPACE[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
@@ -75,7 +71,15 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) ->
     starts = bounds[:-1][bounds[:-1] < bounds[1:]]  # a word also ends where its text does
     first[starts] = inside[starts]
     last[starts[1:] - 1] = inside[starts[1:] - 1]
-    first, last = np.flatnonzero(first), np.flatnonzero(last)
+    return np.flatnonzero(first), np.flatnonzero(last)
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word in order, bounds of the texts in them)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+    up, down = powers(max(PIECE_BYTES * 2, 1 << int(len(data)).bit_length()))
+    first, last = word_places(data, bounds)
     sums = np.cumsum(byte_values(fold_case)[data] * up[: len(data)])
     before = np.where(first > 0, sums[first - 1], np.uint64(0))
     return mixed((sums[last] - before) * down[first]), np.searchsorted(first, bounds)

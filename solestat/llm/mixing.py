@@ -88,9 +88,11 @@ class Mixture:
         shards: int = 64,
         seed: int = 1,
     ):
-        self.given = documents.select("doc_id", "text", "source")
+        others = [name for name in documents.columns if name not in ("doc_id", "text", "source")]
+        rest = F.struct(*others) if others else F.struct(F.lit(None))
+        self.given, self.others = documents.select("doc_id", "text", "source", rest.alias("rest")), others
         words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-        sized = stored(numbered(self.given, words).drop("text"), "document-sizes")
+        sized = stored(numbered(self.given.drop("rest"), words).drop("text"), "document-sizes")
         targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
         block = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("source_size") / 200)))
         blocks = F.ceil(F.col("source_size") / F.col("block"))
@@ -146,9 +148,10 @@ class Mixture:
         )
 
     def texts(self) -> DataFrame:
-        """(doc_id, source, text, shard): the mixture itself, a row for each time that a document is taken, in whole or in part.
+        """The mixture itself: a row for each time that a document is taken, in whole or in part.
 
-        A document goes to the shard of the first of its blocks.
+        Has the columns of the documents, with what was taken as ``text``, and ``shard``: that
+        of the first block of the document, in place of any column of that name.
         """
         parts = self.pieces().join(self.slots(), ["source_no", "at"]).groupBy("doc_id", "twin", "pass")
         ranges = F.array_sort(F.collect_list(F.struct("first", "words", "shard")))
@@ -160,7 +163,13 @@ class Mixture:
         )
         text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(some)
         same = given["doc_id"].eqNullSafe(parts["d"]) & (given["twin"] == parts["t"])
-        return given.join(parts, same).select("doc_id", "source", text.alias("text"), F.col("ranges")[0]["shard"].alias("shard"))
+        return given.join(parts, same).select(
+            "doc_id",
+            "source",
+            text.alias("text"),
+            *[F.col("rest")[name].alias(name) for name in self.others if name != "shard"],
+            F.col("ranges")[0]["shard"].alias("shard"),
+        )
 
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,35 +38,41 @@ from solestat.session import stored
 PART_SHINGLES = 2_000_000
 
 
-def size_classes(percent: int, largest: int) -> list[tuple[int, int, int]]:
-    """(smallest size, largest size, ranges) of the classes of set sizes.
+def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
+    """(smallest size, differences) of the classes of set sizes.
 
-    A linked pair is in one class or in two adjacent ones. Two sets of a class
-    and the one below differ in fewer shingles than there are ranges, by three.
+    A linked pair is in one class or in two adjacent ones, and differs in at
+    most so many shingles as the class of its larger set says.
     """
     found, low = [], 1
     while low <= largest:
         high = low * 100 // percent
-        found.append((low, high, 2 * high * (100 - percent) // (100 + percent) + 3))
+        found.append((low, 2 * high * (100 - percent) // (100 + percent)))
         low = high + 1
     return found
 
 
-def signatures(grams: np.ndarray, percent: int, classes: list[tuple[int, int, int]]) -> np.ndarray:
-    """Hashes of the contents of the ranges of one sorted set, for its own size class and the next one."""
+def signatures(grams: np.ndarray, percent: int, classes: list[tuple[int, int]]) -> np.ndarray:
+    """Hashes of the contents of ranges of one sorted set, for its own size class and the next one.
+
+    There are a quarter more ranges than differences. Of a linked pair's ranges,
+    at most ``differences`` differ, so if each set leaves out its smallest ranges but for
+    ``differences + 1``, one that they have in common is still among both.
+    Larger ranges are rarely equal by chance, or because of a phrase that many documents use.
+    """
     n, out = len(grams), []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams ^ np.uint64(0x5BD1E995)))])
-    own = bisect_right(classes, (n, 1 << 60, 0)) - 1
+    own = bisect_right(classes, (n, 1 << 60)) - 1
     for k in (own, own + 1):
-        low, _, ranges = classes[k]
-        if not n or low > n * 100 // percent or ranges <= 3:  # three ranges: only equal sets link
+        low, differences = classes[k]
+        if not n or low > n * 100 // percent or not differences:  # without differences, only equal sets link
             continue
+        ranges = differences * 5 // 4 + 3
         edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
         at = np.concatenate([[0], np.searchsorted(grams, edges), [n]])
         marks = mixed(sums[at[1:]] - sums[at[:-1]] + np.arange(ranges, dtype=np.uint64) + np.uint64(k << 32))
-        full = at[1:] > at[:-1]
-        # with at most two empty ranges, a linked partner also shares one that isn't empty
-        out.append(marks[full] if ranges - full.sum() <= 2 else marks)
+        order = np.minimum(np.diff(at), 65535).astype(np.uint64) << np.uint64(48) | marks >> np.uint64(16)
+        out.append(marks[np.argpartition(order, ranges - differences - 1)[ranges - differences - 1 :]])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 

@@ -35,11 +35,6 @@ def is_circle(description: str = "shoe_description", circle: str = CIRCLE, star:
     return F.col(description).contains(circle) & ~F.col(description).contains(star)
 
 
-def purchase_struct(prefix: str = "") -> Column:
-    """The six purchase columns as one struct, in the purchases layout."""
-    return F.struct(*[F.col(prefix + c).alias(c) for c in PURCHASE_COLUMNS])
-
-
 def rating_key() -> Column:
     """Total order on purchase rows: rating first, then date, description, price, name, id."""
     return F.struct(*[F.col(c).alias(c) for c in _KEY_ORDER])
@@ -52,16 +47,27 @@ def key_to_purchase(key: Column) -> Column:
 
 
 def exact_sum(column: str | Column) -> Column:
-    """Sum of a DOUBLE column in fixed point, exact for values with up to nine decimals."""
+    """Sum in fixed point of the values that fit it: exact for up to nine decimals, whatever the order of rows."""
+    c = F.col(column) if isinstance(column, str) else column
+    return F.sum(c.try_cast(EXACT_SUM_TYPE))
+
+
+def rest_sum(column: str | Column) -> Column:
+    """DOUBLE sum of the values that ``exact_sum`` can't hold, such as an infinite price; NULL without any."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.cast(EXACT_SUM_TYPE))
+    return F.sum(F.when(c.try_cast(EXACT_SUM_TYPE).isNull(), c.cast("double")))
+
+
+def total(exact: Column, rest: Column) -> Column:
+    """``exact_sum`` and ``rest_sum`` of the same values as one DOUBLE."""
+    return F.when(rest.isNull(), exact.cast("double")).otherwise(rest + F.coalesce(exact.cast("double"), F.lit(0.0)))
+
+
+def exact_total(column: str | Column) -> Column:
+    """Sum of all values of a column as DOUBLE, added up in fixed point as far as they fit it."""
+    return total(exact_sum(column), rest_sum(column))
 
 
 def ratio(total: Column, count: Column) -> Column:
     """``total / count`` as DOUBLE, NULL when count is 0."""
     return F.when(count > 0, total.cast("double") / count.cast("double"))
-
-
-def name_order() -> Column:
-    """Order on (rows, spelling) whose minimum is the most frequent spelling, smallest on ties."""
-    return F.struct((-F.col("rows")).alias("neg_rows"), F.col("customer_name").alias("customer_name"))

@@ -4,7 +4,8 @@ A window with ``orderBy`` and no ``partitionBy`` sends every row to one
 task. These helpers get the same prefix sums and ranks by range-partitioning
 the data, summing each partition, and adding the (tiny) table of partition
 offsets back with a broadcast join: one row per partition is a size that
-does not grow with the data.
+does not grow with the data. The partitioned rows are written once, since
+Spark samples the bounds of the ranges anew each time that it computes them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solestat.session import stored
+
 
 def prefix_sum(df: DataFrame, order: Column, value: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows whose ``order`` is at most this row's.
@@ -20,7 +23,7 @@ def prefix_sum(df: DataFrame, order: Column, value: str, out: str, partitions: i
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "_local",
         F.sum(value).over(

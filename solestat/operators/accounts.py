@@ -10,7 +10,7 @@ from solestat.functions.columns import is_circle, is_star
 
 def without_purchases(accounts: DataFrame, purchases: DataFrame) -> DataFrame:
     """Accounts whose customer_id occurs in no purchase row."""
-    return accounts.join(purchases.select("customer_id"), "customer_id", "left_anti").select(
+    return accounts.join(purchases.select("customer_id").distinct(), "customer_id", "left_anti").select(
         "customer_id", "account_name", "signup_date"
     )
 

@@ -1,14 +1,11 @@
 """Design descriptions read against the design vocabulary (the catalog's shapes and colors).
 
-The vocabulary is a dimension table of a few dozen words that does not
-grow with the purchases. It is read once, its size checked against
-``VOCABULARY_LIMIT``, and turned into literals, so every per-row test
-("which catalog words does this design contain", "is this design well
-formed") is a narrow, code-generated expression: no join with the
-purchases. Per-shape and per-pair figures first aggregate the rows by
-their distinct set of matched shapes (at most 2^shapes groups, combined
-map-side) and expand only those sets, so the pair expansion never runs
-per purchase row.
+Counts per word count all words of the designs first and join the catalog to
+the result. Two uses read the whole vocabulary, a dimension table of a few dozen
+words that does not grow with the purchases, into expressions: the grammar of a
+design, and the sets of shapes from which pairs are counted. The latter first
+aggregate the rows by their distinct set of shapes, so that pairs are not
+expanded per purchase.
 """
 
 from __future__ import annotations
@@ -23,9 +20,6 @@ from solestat.functions.columns import exact_sum
 from solestat.session import shared_dir
 from solestat.sources.schema import PURCHASE_COLUMNS
 
-# Largest vocabulary turned into literals; a larger catalog is not a design vocabulary.
-VOCABULARY_LIMIT = 10_000
-
 # Grammar violation reasons, in the order they are checked.
 REASONS = ("empty", "white_space", "unknown_word", "bad_order")
 
@@ -40,11 +34,9 @@ class Vocabulary:
         return self.shapes + self.colors
 
 
-def vocabulary(catalog: DataFrame, limit: int = VOCABULARY_LIMIT) -> Vocabulary:
-    """The catalog's shape and color tokens, exact case, sorted; fails when there are more than ``limit``."""
-    rows = catalog.select("token", "kind").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"design catalog has more than {limit} tokens; it is not a design vocabulary")
+def vocabulary(catalog: DataFrame) -> Vocabulary:
+    """The catalog's shape and color tokens, exact case, sorted."""
+    rows = catalog.select("token", "kind").collect()
     shapes = tuple(sorted({r.token for r in rows if r.kind == "shape"}))
     colors = tuple(sorted({r.token for r in rows if r.kind == "color"}))
     return Vocabulary(shapes, colors)
@@ -72,12 +64,10 @@ def _shape_sets(purchases: DataFrame, vocab: "Vocabulary", *aggs: Column) -> Dat
 
 def token_counts(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog token: matching words over all rows and rows with at least one; unseen tokens get 0."""
-    vocab = vocabulary(catalog)
     pieces = purchases.select(F.split(F.lower(F.col("shoe_description")), r"\s+").alias("_pieces"))
     # a row counts once per token: at the token's first position among the row's words
     per_word = (
         pieces.select(F.posexplode("_pieces").alias("_pos", "_w"), "_pieces")
-        .where(F.col("_w").isin(*sorted({t.lower() for t in vocab.tokens})))
         .select("_w", (F.array_position("_pieces", F.col("_w")) == F.col("_pos") + 1).alias("_first"))
     )
     counts = per_word.groupBy("_w").agg(
@@ -194,10 +184,11 @@ def shape_pairs(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     total = counts.where(F.col("_kind") == "all").select(F.col("_n").alias("_total"))
     singles = counts.where(F.col("_kind") == "shape").select("_a", "_n")
     both = counts.where(F.col("_kind") == "pair").select("_a", "_b", F.col("_n").alias("rows_with_both"))
-    shape_list = sorted({t.lower(): t for t in vocab.shapes}.items())
-    catalog_pairs = purchases.sparkSession.createDataFrame(
-        [(la, lb, ta, tb) for i, (la, ta) in enumerate(shape_list) for (lb, tb) in shape_list[i + 1 :]],
-        "_a string, _b string, shape_a string, shape_b string",
+    shapes = _catalog_shapes(catalog).agg(F.array_sort(F.collect_set(F.struct("_a", "shape"))).alias("_all"))
+    catalog_pairs = (
+        shapes.select(F.posexplode("_all").alias("_i", "_one"), "_all")
+        .select("_one", F.explode(F.slice("_all", F.col("_i") + 2, F.size("_all"))).alias("_two"))
+        .selectExpr("_one._a", "_two._a as _b", "_one.shape as shape_a", "_two.shape as shape_b")
     )
     a = singles.select(F.col("_a"), F.col("_n").alias("rows_with_a"))
     b = singles.select(F.col("_a").alias("_b"), F.col("_n").alias("rows_with_b"))
@@ -233,11 +224,11 @@ def grammar_reason(vocab: Vocabulary, description: str = "shoe_description") ->
     """
     d = F.col(description)
     token, color, shape = _alternation(vocab.tokens), _alternation(vocab.colors), _alternation(vocab.shapes)
-    known_words = f"^{token}(?: {token})*$"
-    grammar = f"^(?:{color}|{color} {shape}(?: {color} {shape})*)$"
+    known_words = rf"\A{token}(?: {token})*\z"
+    grammar = rf"\A(?:{color}|{color} {shape}(?: {color} {shape})*)\z"
     return (
         F.when(d == "", F.lit("empty"))
-        .when(d.rlike(r"^\s|\s$|  |[^\S ]"), F.lit("white_space"))
+        .when(d.rlike(r"(?U)\A\s|\s\z|  |[^\S ]"), F.lit("white_space"))
         .when(~d.rlike(known_words), F.lit("unknown_word"))
         .when(~d.rlike(grammar), F.lit("bad_order"))
     )
@@ -254,15 +245,14 @@ def store_mix(receipts: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``receipts`` holds each receipt once (``store_code``, ``shoe_description``,
     ``shoe_price``). Each receipt yields one item for its shop's total and one
-    per distinct catalog word in its design, and one aggregation per (shop,
+    per distinct word in its design, and one aggregation per (shop,
     word) counts them, combining map-side, so a shop selling most receipts
     reaches the shuffle as one partial row per task and word. Words a shop
     never sold are left out (no shop-by-word cross product); revenue sums
     are exact.
     """
-    vocab = vocabulary(catalog)
-    words = F.coalesce(matched(vocab.tokens), F.array().cast("array<string>"))
-    items = F.concat(F.array(F.lit(None).cast("string")), words)
+    words = F.array_distinct(F.split(F.lower("shoe_description"), r"\s+"))
+    items = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(words, F.array().cast("array<string>")))
     counts = (
         receipts.select("store_code", F.explode(items).alias("_w"), F.col("shoe_price").cast("double").alias("_p"))
         .groupBy("store_code", "_w")

@@ -52,7 +52,9 @@ COLORS = ("red", "blue", "green", "yellow", "orange", "purple")
 TYPO_RATE = 0.1
 FIRST_DAY = datetime.date(2020, 1, 1)
 LAST_DAY = datetime.date(2022, 12, 31)
-MAX_CATALOG_ROWS = 10_000
+# purchases of customers without an account fall on the days of instants from here on
+FIRST_INSTANT = datetime.datetime(2020, 1, 1, 18, 46, 32)
+SPAN_DAYS = 1096
 
 
 def purchase_count(u: Column, average: int) -> Column:
@@ -141,10 +143,21 @@ def design(
     return F.when(joined == F.lit(""), _color(seed, "bare_color", colors, color_weights)).otherwise(joined)
 
 
-def _rows(people: DataFrame, seed: int, description: Column, first: datetime.date, last: datetime.date) -> DataFrame:
+def _day(seed: int) -> Column:
+    """A UTC day, uniform from ``FIRST_DAY`` to ``LAST_DAY``."""
+    days = (LAST_DAY - FIRST_DAY).days + 1
+    return F.date_add(F.lit(FIRST_DAY), pick(uniform(seed, "day", "customer_id", "n"), days))
+
+
+def _day_of_instant(seed: int) -> Column:
+    """The UTC day of an instant, uniform from ``FIRST_INSTANT`` on for ``SPAN_DAYS`` days: both end days are rarer."""
+    start = (FIRST_INSTANT - datetime.datetime(1970, 1, 1)).total_seconds() / 86400
+    days = F.lit(start) + F.lit(float(SPAN_DAYS)) * uniform(seed, "day", "customer_id", "n")
+    return F.date_from_unix_date(F.floor(days).cast("int"))
+
+
+def _rows(people: DataFrame, seed: int, description: Column, day: Column) -> DataFrame:
     rows = people.select("*", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("purchase_count"))).alias("n"))
-    days = (last - first).days + 1
-    day = F.date_add(F.lit(first), pick(uniform(seed, "day", "customer_id", "n"), days))
     return rows.select(
         "customer_id",
         with_typo(F.col("customer_name"), seed).alias("customer_name"),
@@ -161,19 +174,26 @@ def purchases(
     """Purchases for every account id with the fixed shape and color vocabulary and random true names."""
     people = customers(accounts, average, lover_share, partitions, seed, use_labels=False)
     shapes = tuple((s, r, LOVER_OVERRIDES.get(s, r)) for s, r in SHAPE_RATES)
-    return _rows(people, seed, design(seed, shapes, COLORS), FIRST_DAY, LAST_DAY)
+    return _rows(people, seed, design(seed, shapes, COLORS), _day(seed))
+
+
+def purchases_of_new_customers(
+    spark: SparkSession, n: int, average: int = 30, lover_share: float = 0.25, partitions: int = 8, seed: int = 0
+) -> DataFrame:
+    """Purchases of ``n`` customers with the ids 0 to ``n - 1``, who need no account table."""
+    people = customers(customer_ids(spark, n, partitions), average, lover_share, partitions, seed, use_labels=False)
+    shapes = tuple((s, r, LOVER_OVERRIDES.get(s, r)) for s, r in SHAPE_RATES)
+    return _rows(people, seed, design(seed, shapes, COLORS), _day_of_instant(seed))
 
 
 def catalog_vocabulary(catalog: DataFrame) -> tuple[tuple[tuple[str, float, float], ...], tuple[str, ...], tuple]:
     """Shapes (with rates) and colors (with shares) of the catalog, in its row order.
 
-    The catalog is a fixed vocabulary; its size is checked before it is
-    brought to the driver to become constants of the plan.
+    The catalog is a fixed vocabulary that doesn't grow with the purchases;
+    it becomes constants of the plan.
     """
     ordered = catalog.withColumn("_i", F.monotonically_increasing_id())
-    rows = ordered.orderBy("_i").limit(MAX_CATALOG_ROWS + 1).collect()
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"design catalog has more than {MAX_CATALOG_ROWS} rows")
+    rows = ordered.orderBy("_i").collect()
     shapes = tuple(
         (r["token"], r["base_rate"], r["lover_rate"] if r["lover_rate"] is not None else r["base_rate"])
         for r in rows
@@ -201,4 +221,4 @@ def purchases_for_accounts(
         F.coalesce(F.col("circle_lover"), drawn).alias("circle_lover"),
         purchase_count(uniform(seed, "count", "customer_id"), average).alias("purchase_count"),
     )
-    return _rows(people, seed, design(seed, shapes, colors, shares), FIRST_DAY, LAST_DAY)
+    return _rows(people, seed, design(seed, shapes, colors, shares), _day(seed))

@@ -1,133 +1,95 @@
-"""The customer summary in two other shapes: one aggregate column, and a grouped map for custom logic.
-
-:func:`summary_by_column` shows the summary as a single struct-valued
-aggregate expression (:func:`solestat.operators.summary.summary_column`),
-usable in any ``agg`` next to other aggregates, for example per customer
-and month.
-
-:func:`grouped_summary` runs a pandas function once per customer, for
-logic that built-in expressions cannot state. The function never sees a
-customer's raw purchases: it gets the customer's mergeable partial rows
-(one per exact spelling, see :mod:`solestat.operators.partials`), which are
-built by a combining aggregation first. A customer with a third of all
-purchases therefore arrives as a few hundred rows, not as a third of the
-table in one task. :func:`finish_customer` is the function that yields the
-documented summary; it is the template for custom variants.
+"""The customer summary with a Python function per customer, for logic that built-in expressions cannot state.
+
+The function never sees a customer's raw purchases: it gets the customer's
+mergeable partial rows (one per exact spelling, see
+:mod:`solestat.operators.partials`), which a combining aggregation builds first.
+A customer with a third of all purchases therefore arrives as a few hundred
+rows, not as a third of the table in one task. Customers come in Arrow batches
+of thousands of rows, so there is no call to Python or data frame per customer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from decimal import Decimal
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from solestat.functions.columns import key_to_purchase, ratio
+from solestat.functions.columns import total
 from solestat.operators import partials
-from solestat.operators.summary import SUMMARY_COLUMNS, summary_column
+from solestat.operators.summary import SUMMARY_COLUMNS, design_rows, niche_sets
 from solestat.sources.schema import PURCHASE_COLUMNS
 
-_KEY_FIELDS = ("shoe_rating", "purchase_date", "shoe_description", "shoe_price", "customer_name", "customer_id")
-
-
-def summary_by_column(purchases: DataFrame, rules: str = "v2") -> DataFrame:
-    """The ten-column summary from the struct-valued aggregate :func:`summary_column`."""
-    return purchases.groupBy("customer_id").agg(summary_column(rules).alias("s")).select("customer_id", "s.*")
-
-
-def _flat_key(prefix: str, key: str) -> list[Column]:
-    return [F.col(f"{key}.{f}").alias(f"{prefix}_{f}") for f in _KEY_FIELDS]
-
-
-_PURCHASE_FIELDS = {
-    "customer_id": T.LongType(),
-    "customer_name": T.StringType(),
-    "purchase_date": T.DateType(),
-    "shoe_description": T.StringType(),
-    "shoe_price": T.DoubleType(),
-    "shoe_rating": T.DoubleType(),
-}
-
-FINISHED_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("customer_name", T.StringType()),
-        T.StructField("name_variants", T.ArrayType(T.StringType())),
-        T.StructField("first_purchase_date", T.DateType()),
-        T.StructField("total_purchases", T.LongType()),
-        T.StructField("price_sum", T.DecimalType(38, 9)),
-    ]
-    + [T.StructField(f"{role}_{f}", _PURCHASE_FIELDS[f]) for role in ("best", "worst", "star") for f in _KEY_FIELDS]
-    + [T.StructField("circle_lover_designs", T.ArrayType(T.StringType()))]
+PURCHASE = "struct<customer_id: bigint, customer_name: string, purchase_date: date, shoe_description: string, shoe_price: double, shoe_rating: double>"
+FINISHED = (
+    "customer_id bigint, customer_name string, name_variants array<string>, first_purchase_date date, "
+    f"total_purchases bigint, average_price double, best_shoe {PURCHASE}, worst_shoe {PURCHASE}, best_star_shoe {PURCHASE}"
+)
+ARROW_PURCHASE = pa.struct(
+    {
+        "customer_id": pa.int64(),
+        "customer_name": pa.string(),
+        "purchase_date": pa.date32(),
+        "shoe_description": pa.string(),
+        "shoe_price": pa.float64(),
+        "shoe_rating": pa.float64(),
+    }
+)
+ARROW_FINISHED = pa.schema(
+    {
+        "customer_id": pa.int64(),
+        "customer_name": pa.string(),
+        "name_variants": pa.list_(pa.string()),
+        "first_purchase_date": pa.date32(),
+        "total_purchases": pa.int64(),
+        "average_price": pa.float64(),
+        "best_shoe": ARROW_PURCHASE,
+        "worst_shoe": ARROW_PURCHASE,
+        "best_star_shoe": ARROW_PURCHASE,
+    }
 )
 
 
-def _pick(records: list[dict], prefix: str, highest: bool) -> dict:
-    """The extreme rating key among one role's keys, as a dict of its fields (empty when none).
-
-    Keys compare field by field in rating-key order, as tuples do.
-    """
-    keys = [tuple(r[f"{prefix}_{f}"] for f in _KEY_FIELDS) for r in records if r[f"{prefix}_shoe_rating"] is not None]
-    if not keys:
-        return {}
-    chosen = max(keys) if highest else min(keys)
-    return {f"{prefix}_{f}": v for f, v in zip(_KEY_FIELDS, chosen)}
+def finish_customer(rows: list[dict]) -> dict:
+    """One customer's partial rows (one per spelling) to the fields of the documented summary but for the designs."""
 
+    def order(purchase: dict) -> tuple:  # the fields come in the order that ranks purchases
+        return tuple(purchase.values())
 
-def finish_customer(rows: pd.DataFrame) -> pd.DataFrame:
-    """One customer's partial rows (one per spelling) to the documented summary row (flat purchase fields)."""
-    records = [
-        {k: (None if v is pd.NaT or (isinstance(v, float) and v != v) else v) for k, v in r.items()}
-        for r in rows.to_dict("records")
-    ]
-    usual = min((-r["rows"], r["customer_name"]) for r in records)[1]
-    has_star = any(bool(r["has_star"]) for r in records)
-    designs = None
-    if not has_star:
-        found = sorted({d for r in records if r["circle_designs"] is not None for d in r["circle_designs"]})
-        designs = found or None
-    out = {
-        "customer_id": int(records[0]["customer_id"]),
+    usual = min((-row["rows"], row["customer_name"]) for row in rows)[1]
+    count = sum(row["rows"] for row in rows)
+    return {
+        "customer_id": rows[0]["customer_id"],
         "customer_name": usual,
-        "name_variants": sorted(r["customer_name"] for r in records if r["customer_name"] != usual),
-        "first_purchase_date": min(r["first_date"] for r in records),
-        "total_purchases": int(sum(r["rows"] for r in records)),
-        "price_sum": sum((Decimal(r["price_sum"]) for r in records), Decimal(0)),
-        **_pick(records, "best", True),
-        **_pick(records, "worst", False),
-        **_pick(records, "star", True),
-        "circle_lover_designs": designs,
+        "name_variants": sorted(row["customer_name"] for row in rows if row["customer_name"] != usual),
+        "first_purchase_date": min(row["first_date"] for row in rows),
+        "total_purchases": count,
+        "average_price": sum(row["price"] for row in rows) / count,
+        "best_shoe": max((row["best"] for row in rows), key=order),
+        "worst_shoe": min((row["worst"] for row in rows), key=order),
+        "best_star_shoe": max((row["best_star"] for row in rows if row["best_star"]), key=order, default=None),
     }
-    return pd.DataFrame([[out.get(name) for name in FINISHED_SCHEMA.fieldNames()]], columns=FINISHED_SCHEMA.fieldNames())
-
 
-def _role_struct(prefix: str) -> Column:
-    key = F.struct(*[F.col(f"{prefix}_{f}").alias(f) for f in _KEY_FIELDS])
-    return key_to_purchase(F.when(F.col(f"{prefix}_shoe_rating").isNotNull(), key))
 
-
-def grouped_summary(
-    purchases: DataFrame, finish: Callable[[pd.DataFrame], pd.DataFrame] = finish_customer
-) -> DataFrame:
+def grouped_summary(purchases: DataFrame, finish: Callable[[list[dict]], dict] = finish_customer) -> DataFrame:
     """The ten-column summary with ``finish`` run once per customer over their partial rows."""
-    parts = partials.partial(purchases.select(*PURCHASE_COLUMNS))
-    flat = parts.select(
-        *partials.PARTIAL_KEYS, "rows", "price_sum", "first_date", "has_star", "circle_designs",
-        *_flat_key("best", "best"), *_flat_key("worst", "worst"), *_flat_key("star", "best_star"),
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[dict] = []  # a customer's rows can go on in the next batch
+        for batch in batches:
+            customers = [list(rows) for _, rows in groupby(held + batch.to_pylist(), itemgetter("customer_id"))]
+            held = customers.pop() if customers else []
+            yield pa.RecordBatch.from_pylist([finish(rows) for rows in customers], ARROW_FINISHED)
+        if held:
+            yield pa.RecordBatch.from_pylist([finish(held)], ARROW_FINISHED)
+
+    parts = partials.partial(purchases.select(*PURCHASE_COLUMNS)).select(
+        *partials.PARTIAL_KEYS, "rows", total(F.col("price_sum"), F.col("price_rest")).alias("price"),
+        "first_date", "best", "worst", "best_star",
     )
-    finished = flat.groupBy("customer_id").applyInPandas(finish, FINISHED_SCHEMA)
-    return finished.select(
-        "customer_id",
-        "customer_name",
-        "name_variants",
-        "first_purchase_date",
-        "total_purchases",
-        ratio(F.col("price_sum"), F.col("total_purchases")).alias("average_price"),
-        _role_struct("best").alias("best_shoe"),
-        _role_struct("worst").alias("worst_shoe"),
-        _role_struct("star").alias("best_star_shoe"),
-        "circle_lover_designs",
-    ).select(*SUMMARY_COLUMNS)
+    finished = parts.repartition("customer_id").sortWithinPartitions("customer_id").mapInArrow(run, FINISHED)
+    designs = niche_sets(design_rows(purchases, ("customer_id",)), ("customer_id",))
+    return finished.join(designs, "customer_id", "left").select(*SUMMARY_COLUMNS)

@@ -11,19 +11,18 @@ run and every cluster size, and exact repeats of a row fall on one side.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from solestat.functions.columns import is_circle, is_star
 from solestat.operators.designs import vocabulary
+from solestat.session import stored
 from solestat.sources.schema import PURCHASE_COLUMNS
 
 # Share of rows (or customers) held out for testing, in percent.
@@ -139,59 +138,49 @@ def held_out_auc(scores: DataFrame, accounts: DataFrame) -> float:
     return evaluator.evaluate(test.withColumn("label", F.col("circle_lover").cast("double")))
 
 
-def taste_vocabulary(purchases: DataFrame, min_share: float = 0.01) -> tuple[str, ...]:
-    """Design words (lower case) found in at least ``min_share`` of purchase rows.
-
-    At most ``1 / min_share`` words can pass, so the list brought to the
-    driver is bounded by the parameter, not by the data.
-    """
-    pieces = F.array_distinct(F.split(F.lower(F.col("shoe_description")), r"\s+"))
-    total = purchases.count()
-    if total == 0:
-        return ()
-    frequent = (
-        purchases.select(F.explode(pieces).alias("w"))
-        .where(F.col("w") != "")
-        .groupBy("w")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= F.lit(math.ceil(min_share * total)))
-        .select("w")
-        .collect()
-    )
-    return tuple(sorted(r.w for r in frequent))
-
-
-def taste_clusters(purchases: DataFrame, k: int = 4, min_share: float = 0.01, seed: int = 7) -> DataFrame:
+def taste_clusters(purchases: DataFrame, k: int = 4, features: int = 256, seed: int = 7) -> DataFrame:
     """Segment customers by the design words they buy, with k-means on per-customer word shares.
 
-    Each customer is described by the share of their purchases whose
-    design contains each frequent word (colors and shapes alike); the
-    shares are standardized and clustered. Output per customer: the
-    segment, purchases, star and circle-niche flags, and the segment's
-    size and most distinctive word.
+    A customer is described by the share of their purchases whose design
+    contains a word, for every word of every design; words are hashed to
+    ``features`` positions, so the vectors keep their size however many words
+    there are. Output per customer: the segment, purchases, star and
+    circle-niche flags, and the word that sets the segment apart most.
     """
-    words = taste_vocabulary(purchases, min_share)
-    pieces = F.split(F.lower(F.col("shoe_description")), r"\s+")
-    shares = purchases.groupBy("customer_id").agg(
+    spoken = F.array_distinct(F.split(F.trim(F.lower("shoe_description")), r"\s+"))
+    words = stored(
+        purchases.select("customer_id", F.explode(spoken).alias("word")).groupBy("customer_id", "word").agg(F.count("*").alias("n")),
+        "customer-words",
+    )
+    position = F.pmod(F.xxhash64("word"), F.lit(features)).cast("int")
+    counts = words.groupBy("customer_id", position.alias("at")).agg(F.sum("n").alias("n"))
+    counts = counts.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("_counts"))
+    customers = purchases.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count(F.when(is_star(), 1)).alias("_star"),
         F.count(F.when(is_circle(), 1)).alias("_circle"),
-        *[F.avg(F.array_contains(pieces, F.lit(w)).cast("double")).alias(f"_w{i}") for i, w in enumerate(words)],
     )
-    columns = [f"_w{i}" for i in range(len(words))]
-    assembled = VectorAssembler(inputCols=columns, outputCol="_raw").transform(shares)
-    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(assembled)
-    data = scaled.transform(assembled)
+    shares = F.transform(
+        F.sequence(F.lit(0), F.lit(features - 1)),
+        lambda at: F.coalesce(F.try_element_at("_counts", at), F.lit(0)) / F.col("purchases"),
+    )
+    data = customers.join(counts, "customer_id", "left").withColumn("features", array_to_vector(shares))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(data)
-    segmented = model.transform(data)
-    centers = model.clusterCenters()
-    top_word = {i: words[int(max(range(len(c)), key=lambda j: c[j]))] if len(c) else None for i, c in enumerate(centers)}
-    labels = F.create_map(*[x for i, w in top_word.items() for x in (F.lit(i), F.lit(w))])
-    return segmented.select(
+    segmented = stored(model.transform(data).drop("features", "_counts"), "taste-segments")
+
+    # a word sets a segment apart by how far its share there exceeds its share overall, in standard deviations
+    sizes = segmented.groupBy("segment").agg(F.sum("purchases").alias("size"))
+    said = words.join(segmented.select("customer_id", "segment"), "customer_id").groupBy("segment", "word").agg(F.sum("n").alias("n"))
+    overall = Window.partitionBy("word")
+    share = F.sum("n").over(overall) / F.lit(segmented.agg(F.sum("purchases")).first()[0])
+    lead = (F.col("n") / F.col("size") - share) / F.sqrt(share * (1 - share) + 1e-9)
+    labels = said.join(sizes, "segment").select("segment", "word", lead.alias("lead")).groupBy("segment")
+    labels = labels.agg(F.max_by("word", F.struct("lead", "word")).alias("segment_word"))
+    return segmented.join(labels, "segment", "left").select(
         "customer_id",
         F.col("segment").cast("int").alias("segment"),
         F.col("purchases").cast("bigint").alias("purchases"),
         (F.col("_star") > 0).alias("bought_star"),
         ((F.col("_star") == 0) & (F.col("_circle") > 0)).alias("circle_niche"),
-        labels[F.col("segment")].alias("segment_word"),
+        "segment_word",
     )

@@ -1,88 +1,71 @@
 """Mergeable partial summaries: summarize batches apart, merge them, finish them.
 
-A partial row describes the purchases of one customer under one exact
-spelling of the name (optionally within one batch): row count, exact
-price sum, first date, the highest- and lowest-rated rows, the
-highest-rated star row, whether any star row exists and, when none does,
-the set of circle designs. At that grain every field merges with a plain
-aggregate (sum, min, max, or) and a set union, so batches can be
-summarized independently and combined in any order or grouping:
-``finish(merge(partial(a) ∪ partial(b))) == customer_summary(a ∪ b)``.
-
-Internal form. ``price_sum`` is kept as an exact fixed-point DECIMAL and
-best/worst/best_star as rating-ordered key structs, so repeated merging
-neither drifts nor needs a sort. :func:`public` turns that form into the
-published layout (DOUBLE sum, purchase structs).
+A batch of purchases has two mergeable forms, which are kept side by side:
+
+* ``partial`` rows, one per customer and exact spelling of the name (optionally
+  within one arrival batch): row count, price sum, first date, the highest- and
+  lowest-rated rows, the highest-rated star row and whether there is a star row.
+  Each field merges with a plain sum, min, max or or, so a row never grows.
+* ``design_rows``: the circle designs bought, and a mark for star purchases.
+  They merge by a union, and become sets only in ``finish``, only for customers
+  without a star purchase.
+
+Batches can be summarized independently and combined in any order or grouping:
+``finish(merge(partial(a) + partial(b)), design_rows(a) + design_rows(b))`` is
+the customer summary of ``a`` and ``b`` together.
+
+Prices are summed in fixed point, with a second sum for values that it can't
+hold, and the chosen purchases are rating-ordered keys, so repeated merging
+neither drifts nor needs a sort. ``public`` turns partial rows into the
+published layout (DOUBLE sum, purchase structs, sets of designs).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from solestat.functions.columns import EXACT_SUM_TYPE, exact_sum, is_circle, is_star, key_to_purchase, rating_key, ratio
-from solestat.operators.summary import design_sets
+from solestat.functions.columns import EXACT_SUM_TYPE, exact_sum, is_star, key_to_purchase, rating_key, ratio, rest_sum, total
+from solestat.operators.summary import SUMMARY_COLUMNS, designs_or_empty, niche_sets
 
 PARTIAL_KEYS = ("customer_id", "customer_name")
 
-def _empty() -> Column:
-    return F.array().cast("array<string>")
-
-
-def _with_designs(fixed: DataFrame, pairs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Attach ``circle_designs``: NULL for keys with a star row, else their (possibly empty) sorted set."""
-    owners = fixed.where(~F.col("has_star"))
-    designs = design_sets(pairs, owners, keys, "_designs")
-    return fixed.join(designs, list(keys), "left").select(
-        *fixed.columns,
-        F.when(~F.col("has_star"), F.coalesce("_designs", _empty())).alias("circle_designs"),
-    )
-
 
 def partial(purchases: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Partial rows per ``by`` + (customer_id, customer_name), in internal form, from one aggregation.
+    """Partial rows per ``by`` + (customer_id, customer_name), from one aggregation.
 
     ``by`` names extra grouping columns, such as ``("batch_id",)`` to keep
-    one partial per arrival batch. The circle designs are a set of distinct
-    designs in the map-side buffer, kept only when the key has no star row.
+    one partial row per arrival batch.
     """
-    keys = tuple(by) + PARTIAL_KEYS
-    key = rating_key()
-    star = is_star()
-    fixed = purchases.groupBy(*keys).agg(
+    key, star = rating_key(), is_star()
+    return purchases.groupBy(*by, *PARTIAL_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         exact_sum("shoe_price").alias("price_sum"),
+        rest_sum("shoe_price").alias("price_rest"),
         F.min("purchase_date").alias("first_date"),
         F.max(key).alias("best"),
         F.min(key).alias("worst"),
         F.max(F.when(star, key)).alias("best_star"),
         F.bool_or(star).alias("has_star"),
-        F.array_sort(F.collect_set(F.when(is_circle(), F.col("shoe_description")))).alias("_circles"),
-    )
-    return fixed.select(
-        *[c for c in fixed.columns if c != "_circles"],
-        F.when(~F.col("has_star"), F.col("_circles")).alias("circle_designs"),
     )
 
 
 def merge(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Merge partial rows (internal form) into one per ``by`` + (customer_id, customer_name)."""
-    keys = tuple(by) + PARTIAL_KEYS
-    fixed = parts.groupBy(*keys).agg(
+    """Merge partial rows into one per ``by`` + (customer_id, customer_name)."""
+    return parts.groupBy(*by, *PARTIAL_KEYS).agg(
         F.sum("rows").alias("rows"),
-        F.sum(F.col("price_sum").cast(EXACT_SUM_TYPE)).cast(EXACT_SUM_TYPE).alias("price_sum"),
+        F.sum("price_sum").cast(EXACT_SUM_TYPE).alias("price_sum"),
+        F.sum("price_rest").alias("price_rest"),
         F.min("first_date").alias("first_date"),
         F.max("best").alias("best"),
         F.min("worst").alias("worst"),
         F.max("best_star").alias("best_star"),
         F.bool_or("has_star").alias("has_star"),
     )
-    pairs = parts.where(~F.col("has_star")).select(*keys, F.explode("circle_designs").alias("shoe_description"))
-    return _with_designs(fixed, pairs, keys)
 
 
-def finish(merged: DataFrame) -> DataFrame:
-    """Ten-column customer summary (documented rules) from merged partial rows.
+def finish(merged: DataFrame, designs: DataFrame) -> DataFrame:
+    """Ten-column customer summary (documented rules) from merged partial rows and design rows.
 
     Expects one row per (customer_id, customer_name), as :func:`merge`
     returns, so each spelling's row count is complete.
@@ -92,43 +75,38 @@ def finish(merged: DataFrame) -> DataFrame:
         usual.alias("_usual"),
         F.collect_list("customer_name").alias("_names"),
         F.min("first_date").alias("first_purchase_date"),
-        F.sum("rows").alias("total_purchases"),
-        F.sum(F.col("price_sum").cast(EXACT_SUM_TYPE)).alias("_price_sum"),
+        F.sum("rows").cast("bigint").alias("total_purchases"),
+        total(F.sum("price_sum"), F.sum("price_rest")).alias("_price"),
         F.max("best").alias("_best"),
         F.min("worst").alias("_worst"),
         F.max("best_star").alias("_best_star"),
-        F.bool_or("has_star").alias("has_star"),
-    )
-    pairs = merged.where(~F.col("has_star")).select(
-        "customer_id", F.explode("circle_designs").alias("shoe_description")
     )
-    designs = design_sets(pairs, fixed.where(~F.col("has_star")), ("customer_id",), "_designs")
     name = F.col("_usual.name")
-    return fixed.join(designs, "customer_id", "left").select(
+    summary = fixed.select(
         "customer_id",
         name.alias("customer_name"),
         F.array_sort(F.array_remove("_names", name)).alias("name_variants"),
         "first_purchase_date",
-        F.col("total_purchases").cast("bigint").alias("total_purchases"),
-        ratio(F.col("_price_sum"), F.col("total_purchases")).alias("average_price"),
+        "total_purchases",
+        ratio(F.col("_price"), F.col("total_purchases")).alias("average_price"),
         key_to_purchase(F.col("_best")).alias("best_shoe"),
         key_to_purchase(F.col("_worst")).alias("worst_shoe"),
         key_to_purchase(F.col("_best_star")).alias("best_star_shoe"),
-        F.when(~F.col("has_star") & (F.size("_designs") > 0), F.col("_designs")).alias("circle_lover_designs"),
     )
+    return summary.join(niche_sets(designs, ("customer_id",)), "customer_id", "left").select(*SUMMARY_COLUMNS)
 
 
-def public(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Partial rows in the published layout: DOUBLE price sum and whole purchase rows."""
-    return parts.select(
-        *by,
-        *PARTIAL_KEYS,
+def public(parts: DataFrame, designs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Partial rows in the published layout, each with its set of circle designs, or NULL if it has a star row."""
+    keys = (*by, *PARTIAL_KEYS)
+    return parts.join(niche_sets(designs, keys, "_designs"), list(keys), "left").select(
+        *keys,
         F.col("rows").cast("bigint").alias("rows"),
-        F.col("price_sum").cast("double").alias("price_sum"),
+        total(F.col("price_sum"), F.col("price_rest")).alias("price_sum"),
         "first_date",
         key_to_purchase(F.col("best")).alias("best"),
         key_to_purchase(F.col("worst")).alias("worst"),
         key_to_purchase(F.col("best_star")).alias("best_star"),
         "has_star",
-        "circle_designs",
+        designs_or_empty(F.col("has_star"), "_designs").alias("circle_designs"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solestat.functions.columns import exact_sum, is_circle, is_star, ratio
+from solestat.functions.columns import exact_total, is_circle, is_star, ratio
 from solestat.functions.windows import prefix_sum, rank_desc
 from solestat.sources.schema import PURCHASE_COLUMNS
 
@@ -75,15 +75,15 @@ def monthly_purchase_stats(purchases: DataFrame) -> DataFrame:
     per_month = purchases.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.count_distinct("customer_id").alias("customers"),
-        exact_sum("shoe_price").alias("_revenue"),
-        exact_sum("shoe_rating").alias("_ratings"),
+        exact_total("shoe_price").alias("_revenue"),
+        exact_total("shoe_rating").alias("_ratings"),
     )
     return per_month.join(new, "month", "left").select(
         "month",
         "purchases",
         "customers",
         F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-        F.col("_revenue").cast("double").alias("revenue"),
+        F.col("_revenue").alias("revenue"),
         ratio(F.col("_revenue"), F.col("purchases")).alias("average_price"),
         ratio(F.col("_ratings"), F.col("purchases")).alias("average_rating"),
     )
@@ -97,7 +97,7 @@ def top_spenders(purchases: DataFrame, k: int = 100) -> DataFrame:
     customer at or above it is kept and ranked.
     """
     spend = purchases.groupBy("customer_id").agg(
-        F.round(exact_sum("shoe_price"), 2).alias("_spend"), F.count(F.lit(1)).alias("purchases")
+        F.round(exact_total("shoe_price"), 2).alias("_spend"), F.count(F.lit(1)).alias("purchases")
     )
     # the cut is one number (the k-th largest spend); it filters the customers as a constant
     cut = spend.orderBy(F.desc("_spend")).limit(k).agg(F.min("_spend")).first()[0]
@@ -105,7 +105,7 @@ def top_spenders(purchases: DataFrame, k: int = 100) -> DataFrame:
     # only the top k customers and those tied with the k-th remain, so ranking them in one window is small
     return top.select(
         "customer_id",
-        F.col("_spend").cast("double").alias("total_spend"),
+        F.col("_spend").alias("total_spend"),
         "purchases",
         F.rank().over(Window.orderBy(F.desc("_spend"))).alias("spend_rank"),
     )

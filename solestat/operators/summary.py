@@ -7,15 +7,12 @@ star row or with no circle row. ``v1`` is what the older rule set really
 computes: best and worst swapped, the *lowest*-rated star row as best star,
 and an empty (not NULL) circle set for star-free customers with no circle.
 
-Plan shape. The whole summary is one ``groupBy("customer_id").agg`` of
-built-in aggregates with a partial (map-side) phase: one scan and one
-shuffle. Fixed-size parts (counts, first date, exact price sum, the
-best/worst/star rows as ``max``/``min`` over a total-order key, the usual
-name by ``mode``) are one buffer per customer and task, so a customer with
-a third of all rows still reaches the shuffle as one buffer per task. The
-circle designs are a set of *distinct* designs per customer, deduplicated
-in the map-side buffer, so their size is bounded by the number of distinct
-designs, not by a customer's rows; the rule set then keeps or drops them.
+Plan shape. Counts, first date, price sum, the best, worst and star rows and
+the usual name are one ``groupBy`` of built-in aggregates that combine before
+the shuffle, so a customer with a third of all rows reaches it as one buffer
+per task. Designs are not aggregated there: a second, filtered pass takes the
+distinct (customer, circle design) pairs, drops those of customers with a star
+row, and only then builds the sets that are part of the answer.
 """
 
 from __future__ import annotations
@@ -23,14 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from solestat.functions.columns import (
-    exact_sum,
-    is_circle,
-    is_star,
-    key_to_purchase,
-    rating_key,
-    ratio,
-)
+from solestat.functions.columns import exact_total, is_circle, is_star, key_to_purchase, rating_key, ratio
 
 RULE_SETS = ("v1", "v2")
 
@@ -48,101 +38,104 @@ SUMMARY_COLUMNS = (
 )
 
 
-def customer_core(purchases: DataFrame) -> DataFrame:
-    """Fixed-size aggregates per customer, in one aggregation.
+def design_rows(
+    purchases: DataFrame, keys: tuple[str, ...], star: Column | None = None, circle: Column | None = None
+) -> DataFrame:
+    """(``keys``, shoe_description) of the circle rows; a NULL description stands for a star row.
 
-    Columns: customer_id, customer_name (most frequent spelling, smallest on
-    ties), _names (distinct spellings), first_purchase_date,
-    total_purchases, _price_sum (exact), _hi/_lo (highest/lowest rating_key),
-    _star_hi/_star_lo (same among star rows, NULL without), _star_rows,
-    _circle_rows.
+    ``star`` and ``circle`` replace the usual tests of a row's design. The
+    rows of several batches are merged by a plain union.
     """
-    key = rating_key()
-    star = is_star()
-    return purchases.groupBy("customer_id").agg(
-        F.mode("customer_name", True).alias("customer_name"),
-        F.collect_set("customer_name").alias("_names"),
-        F.min("purchase_date").alias("first_purchase_date"),
-        F.count(F.lit(1)).alias("total_purchases"),
-        exact_sum("shoe_price").alias("_price_sum"),
-        F.max(key).alias("_hi"),
-        F.min(key).alias("_lo"),
-        F.max(F.when(star, key)).alias("_star_hi"),
-        F.min(F.when(star, key)).alias("_star_lo"),
-        F.count(F.when(star, 1)).alias("_star_rows"),
-        F.count(F.when(is_circle(), 1)).alias("_circle_rows"),
-    )
+    star = is_star() if star is None else star
+    circle = is_circle() if circle is None else circle
+    design = F.when(circle & ~star, F.col("shoe_description")).alias("shoe_description")
+    return purchases.where(star | circle).select(*keys, design)
 
 
-def design_sets(
-    pairs: DataFrame, owners: DataFrame, keys: tuple[str, ...] = ("customer_id",), out: str = "circle_lover_designs"
-) -> DataFrame:
-    """Sorted distinct ``shoe_description`` values per ``keys``, only for the key values listed in ``owners``.
+def niche_sets(rows: DataFrame, keys: tuple[str, ...], out: str = "circle_lover_designs") -> DataFrame:
+    """Sorted distinct designs of ``design_rows`` per ``keys``, for the key values without a star row.
 
-    (key, design) pairs are de-duplicated before they are shuffled by key,
-    and the semi join drops every key not in ``owners`` before anything is
-    collected, so only the sets that are part of the answer are built.
+    Both sides are made distinct before they are joined, and a key with a star
+    row is dropped before anything is collected.
     """
-    distinct_pairs = pairs.select(*keys, "shoe_description").distinct()
+    starred = rows.where(F.col("shoe_description").isNull()).select(*keys).distinct()
+    pairs = rows.where(F.col("shoe_description").isNotNull()).select(*keys, "shoe_description").distinct()
     return (
-        distinct_pairs.join(owners.select(*keys), list(keys), "left_semi")
+        pairs.join(starred, list(keys), "left_anti")
         .groupBy(*keys)
         .agg(F.array_sort(F.collect_list("shoe_description")).alias(out))
     )
 
 
-def circle_sets(purchases: DataFrame, owners: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-    """Sorted distinct circle descriptions per ``keys``, only for the key values listed in ``owners``."""
-    return design_sets(purchases.where(is_circle()), owners, keys)
+def designs_or_empty(has_star: Column, designs: str) -> Column:
+    """NULL for a key with a star row, else its designs, possibly none."""
+    return F.when(~has_star, F.coalesce(designs, F.array().cast("array<string>")))
 
 
-def summary_column(rules: str = "v2") -> Column:
-    """The nine summary fields after customer_id as one struct-valued aggregate, under rule set ``v2`` or ``v1``.
+def summary_column(rules: str = "v2", star: Column | None = None) -> Column:
+    """The summary fields from customer_name to best_star_shoe as one struct-valued aggregate, and ``has_star``.
 
     Usable in any ``agg``, next to other aggregates and under any grouping.
     """
     if rules not in RULE_SETS:
         raise ValueError(f"unknown rule set {rules!r}; expected one of {RULE_SETS}")
-    key, star = rating_key(), is_star()
+    key, star = rating_key(), is_star() if star is None else star
     name = F.mode("customer_name", True)
     count = F.count(F.lit(1))
-    star_rows = F.count(F.when(star, 1))
-    circles = F.array_sort(F.collect_set(F.when(is_circle(), F.col("shoe_description"))))
     if rules == "v2":
         best, worst, best_star = F.max(key), F.min(key), F.max(F.when(star, key))
-        designs = F.when((star_rows == 0) & (F.size(circles) > 0), circles)
     else:
         best, worst, best_star = F.min(key), F.max(key), F.min(F.when(star, key))
-        designs = F.when(star_rows == 0, circles)
     return F.struct(
         name.alias("customer_name"),
         F.array_sort(F.array_remove(F.collect_set("customer_name"), name)).alias("name_variants"),
         F.min("purchase_date").alias("first_purchase_date"),
         count.alias("total_purchases"),
-        ratio(exact_sum("shoe_price"), count).alias("average_price"),
+        ratio(exact_total("shoe_price"), count).alias("average_price"),
         key_to_purchase(best).alias("best_shoe"),
         key_to_purchase(worst).alias("worst_shoe"),
         key_to_purchase(best_star).alias("best_star_shoe"),
-        designs.alias("circle_lover_designs"),
+        F.coalesce(F.bool_or(star), F.lit(False)).alias("has_star"),
     )
 
 
+def summary_by(
+    purchases: DataFrame,
+    keys: tuple[str, ...],
+    rules: str = "v2",
+    star: Column | None = None,
+    circle: Column | None = None,
+) -> DataFrame:
+    """The summary for each combination of the columns ``keys``, such as the customer and a calendar month."""
+    fixed = purchases.groupBy(*keys).agg(summary_column(rules, star).alias("_s")).select(*keys, "_s.*")
+    designs = niche_sets(design_rows(purchases, keys, star, circle), keys)
+    joined = fixed.join(designs, list(keys), "left")
+    if rules == "v1":
+        shown = designs_or_empty(F.col("has_star"), "circle_lover_designs")
+        joined = joined.withColumn("circle_lover_designs", shown)
+    return joined.select(*keys, *SUMMARY_COLUMNS[1:])
+
+
 def customer_summary(purchases: DataFrame, rules: str = "v2") -> DataFrame:
-    """One ten-column summary row per customer, under rule set ``v2`` or ``v1``, in one aggregation."""
-    return purchases.groupBy("customer_id").agg(summary_column(rules).alias("_s")).select("customer_id", "_s.*")
+    """One ten-column summary row per customer, under rule set ``v2`` or ``v1``."""
+    return summary_by(purchases, ("customer_id",), rules)
 
 
-def summary_by(purchases: DataFrame, keys: dict[str, Column], rules: str = "v2") -> DataFrame:
-    """The summary per customer and the named ``keys`` (for example a calendar month), still one aggregation."""
-    grouping = [column.alias(name) for name, column in keys.items()]
-    return purchases.groupBy("customer_id", *grouping).agg(summary_column(rules).alias("_s")).select(
-        "customer_id", *keys, "_s.*"
-    )
+def whole_word_summary(purchases: DataFrame) -> DataFrame:
+    """The documented summary with designs told by whole words in any case: 'Star' counts, 'mustard' does not."""
+    words = F.split(F.lower("shoe_description"), r"(?U)\s+")
+    star, circle = (F.array_contains(words, word) for word in ("star", "circle"))
+    return summary_by(purchases, ("customer_id",), "v2", star, circle)
 
 
 def summary_preview(purchases: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` summaries with the smallest customer_id, ascending: the same rows every run."""
-    return customer_summary(purchases).orderBy("customer_id").limit(n)
+    """The ``n`` summaries with the smallest customer_id, ascending: the same rows every run.
+
+    The ``n`` ids are found first and filter the scan, so only these customers are summarized.
+    """
+    ids = purchases.select("customer_id").distinct().orderBy("customer_id").limit(n).collect()
+    chosen = purchases.where(F.col("customer_id").isin([row.customer_id for row in ids]))
+    return customer_summary(chosen).orderBy("customer_id")
 
 
 def customer_names(purchases: DataFrame) -> DataFrame:
@@ -172,7 +165,7 @@ def purchase_stats(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_purchases"),
         F.min("purchase_date").alias("first_purchase_date"),
-        exact_sum("shoe_price").alias("_sum"),
+        exact_total("shoe_price").alias("_sum"),
     ).select(
         "customer_id",
         "total_purchases",
@@ -233,7 +226,7 @@ def circle_lover_designs(purchases: DataFrame, rules: str = "v2") -> DataFrame:
     row, the set possibly empty.
     """
     flags = _design_flags(purchases).where(F.col("star_rows") == 0)
-    designs = circle_sets(purchases, flags.where(F.col("circle_rows") > 0))
+    designs = niche_sets(design_rows(purchases, ("customer_id",)), ("customer_id",))
     if rules == "v2":
         out = flags.where(F.col("circle_rows") > 0).join(designs, "customer_id", "inner")
     elif rules == "v1":

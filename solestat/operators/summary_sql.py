@@ -74,6 +74,14 @@ CUSTOMER_SUMMARY = _summary(
     "c.hi", "c.lo", "c.star_hi", "CASE WHEN c.star_rows = 0 AND c.circle_rows > 0 THEN c.designs END"
 )
 
+# the same with designs told by whole words in any case
+WHOLE_WORD_SUMMARY = CUSTOMER_SUMMARY
+for _word in ("star", "circle"):
+    WHOLE_WORD_SUMMARY = WHOLE_WORD_SUMMARY.replace(
+        f"contains(shoe_description, '{_word}')",
+        f"list_contains(string_split_regex(lower(shoe_description), '\\s+'), '{_word}')",
+    )
+
 CUSTOMER_SUMMARY_V1 = _summary(
     "c.lo", "c.hi", "c.star_lo", "CASE WHEN c.star_rows = 0 THEN coalesce(c.designs, []::VARCHAR[]) END"
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solestat.operators import feed, partials
+from solestat.operators.summary import design_rows
 from solestat.plans.incremental import IncrementalSummary
 from solestat.session import fresh_dir
 from solestat.sources.schema import PURCHASE_COLUMNS
@@ -22,10 +23,6 @@ def feed_accepted(spark: SparkSession, folder: str) -> DataFrame:
     return feed.accepted(read_feed(spark, folder))
 
 
-def feed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.batch_report(read_feed(spark, folder))
-
-
 def late_feed_age_profile(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after purchase the accepted feed rows arrive, per arrival batch, as a cumulative histogram."""
     return feed.age_profile(read_feed(spark, folder))
@@ -53,19 +50,22 @@ def _accepted_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def partial_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Partial rows per arrival batch, customer and spelling of the accepted feed."""
-    return partials.public(partials.partial(_accepted_purchases(spark, folder), ("batch_id",)), ("batch_id",))
+    rows, by = _accepted_purchases(spark, folder), ("batch_id",)
+    return partials.public(partials.partial(rows, by), design_rows(rows, (*by, *partials.PARTIAL_KEYS)), by)
 
 
 def merged_partials(spark: SparkSession, folder: str) -> DataFrame:
     """The per-batch partial rows merged into one per customer and spelling."""
-    per_batch = partials.partial(_accepted_purchases(spark, folder), ("batch_id",))
-    return partials.public(partials.merge(per_batch.drop("batch_id")))
+    rows = _accepted_purchases(spark, folder)
+    per_batch = partials.partial(rows, ("batch_id",))
+    return partials.public(partials.merge(per_batch), design_rows(rows, partials.PARTIAL_KEYS))
 
 
 def feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The customer summary of the accepted feed, finished from merged per-batch partial rows."""
-    per_batch = partials.partial(_accepted_purchases(spark, folder), ("batch_id",))
-    return partials.finish(partials.merge(per_batch.drop("batch_id")))
+    rows = _accepted_purchases(spark, folder)
+    per_batch = partials.partial(rows, ("batch_id",))
+    return partials.finish(partials.merge(per_batch), design_rows(rows, ("customer_id",)))
 
 
 def incremental_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,3 +39,9 @@ def generate_purchases_for_customers(spark: SparkSession, folder: str) -> DataFr
     accounts = read_accounts(spark, folder)
     catalog = read_catalog(spark, folder)
     return generate.purchases_for_accounts(accounts, catalog, AVERAGE, LOVER_SHARE, _partitions(spark), SEED)
+
+
+def generate_purchases_from_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of as many new customers as there are accounts; nothing else of the accounts is used."""
+    n = read_accounts(spark, folder).count()
+    return generate.purchases_of_new_customers(spark, n, AVERAGE, LOVER_SHARE, _partitions(spark), SEED)

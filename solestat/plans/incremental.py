@@ -1,56 +1,42 @@
 """Customer summary kept up to date as feed batches arrive, without rereading history.
 
-State lives in a folder on shared storage as a *base* plus *deltas*, each a
-pair of tables (partial rows, summary rows) tagged with the step that wrote
-them. Step 0 is the base built from the history. Each later step applies a
-contiguous range of feed batches, in batch order:
-
-1. rejected feed rows go to that step's quarantine table;
-2. the accepted rows become partial rows per customer and spelling;
-3. the current partial rows of the customers touched by the step are merged
-   with them and written as the step's delta, only for those customers;
-4. the touched customers' summary rows are recomputed from their merged
-   partial rows and written as the step's summary delta;
-5. a commit record naming the live folders and the last applied batch is
-   written last.
-
-A customer's current rows are those of the newest step that holds the
-customer, so a step writes in proportion to the customers it touches, not
-to the whole state. Every ``compact_every`` steps the current rows are
-rewritten as a new base and older folders drop out of the commit record.
-Every folder has a fresh name and is only visible once a commit record
-names it, so a step cut short by a lost executor or driver is redone on
-restart, from the first batch not yet committed; nothing written by an
-earlier attempt is read or removed. Because partial rows merge
-associatively, applying a range of batches in one step gives the same
-result as applying them one at a time.
+State lives in a folder on shared storage. Step 0 holds the history; each later
+step applies a contiguous range of feed batches, in batch order, and adds
+
+* the rejected feed rows, with reasons;
+* the partial rows of the accepted ones, per customer and spelling;
+* their design rows.
+
+Nothing that is there already is read or rewritten for that: partial rows merge
+with an aggregation and design rows with a union, whenever they are read. Then
+``refresh`` recomputes the summary rows of the customers that the new steps
+touched and adds them to the summary table; a customer's current row is the one
+of the newest refresh. Every ``compact_every`` steps the partial and design rows
+are merged into one folder each.
+
+A commit record that names the live folders is written last. Every folder has a
+fresh name and is only visible once a record names it, so a step cut short by a
+lost executor or driver is redone on restart, from the first batch not yet
+committed; nothing written by an earlier attempt is read or removed.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from solestat.operators import feed as feed_ops
 from solestat.operators import partials
+from solestat.operators.summary import design_rows
+from solestat.session import path_exists
 from solestat.sources.schema import PURCHASE_SCHEMA
 
-
-STEP = "_step"
-
-
-def _newest_per_customer(rows: DataFrame) -> DataFrame:
-    """Rows of each customer's newest step (the step column is dropped).
-
-    A window over the customer needs one shuffle of the rows; a customer
-    holds at most one row per spelling and live step, so no window is large.
-    """
-    newest = F.max(STEP).over(Window.partitionBy("customer_id"))
-    return rows.withColumn("_newest", newest).where(F.col(STEP) == F.col("_newest")).drop(STEP, "_newest")
+RECORD = (
+    "version bigint, step bigint, last_batch bigint, partials array<string>, designs array<string>, "
+    "summary array<string>, waiting array<string>, quarantine array<string>"
+)
 
 
 class IncrementalSummary:
@@ -62,124 +48,108 @@ class IncrementalSummary:
         self.compact_every = compact_every
 
     # -- commit records -------------------------------------------------
-    def _commits_path(self) -> str:
-        return f"{self.state_dir}/commits"
-
     def last_commit(self) -> dict | None:
         """The newest commit record, or None before the first step."""
-        try:
-            commits = self.spark.read.option("recursiveFileLookup", "true").parquet(self._commits_path())
-        except AnalysisException:
+        path = f"{self.state_dir}/commits"
+        if not path_exists(self.spark, path):
             return None
-        newest = commits.orderBy(F.desc("step")).limit(1).collect()
+        commits = self.spark.read.schema(RECORD).option("recursiveFileLookup", "true").parquet(path)
+        newest = commits.orderBy(F.desc("version")).limit(1).collect()
         return newest[0].asDict() if newest else None
 
-    def _commit(self, step: int, last_batch: int, parts: list[str], summary: list[str], quarantine: str | None) -> None:
-        record = self.spark.createDataFrame(
-            [(step, last_batch, "\n".join(parts), "\n".join(summary), quarantine)],
-            "step bigint, last_batch bigint, partials_paths string, summary_paths string, quarantine_path string",
-        )
-        record.coalesce(1).write.parquet(f"{self._commits_path()}/step-{step:09d}-{uuid.uuid4().hex[:8]}")
+    def _commit(self, was: dict | None, **changes) -> dict:
+        empty = {"step": 0, "last_batch": 0, "partials": [], "designs": [], "summary": [], "waiting": [], "quarantine": []}
+        record = (was or empty) | changes | {"version": was["version"] + 1 if was else 0}
+        row = self.spark.createDataFrame([record], RECORD).coalesce(1)
+        row.write.parquet(f"{self.state_dir}/commits/{record['version']:09d}-{uuid.uuid4().hex[:8]}")
+        return record
 
-    def _new_path(self, kind: str, step: int) -> str:
-        return f"{self.state_dir}/{kind}/step-{step:09d}-{uuid.uuid4().hex[:8]}"
+    def _write(self, rows: DataFrame, kind: str, step: int) -> str:
+        path = f"{self.state_dir}/{kind}/step-{step:09d}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        return path
 
-    def _read(self, paths: str) -> DataFrame:
-        return self.spark.read.parquet(*paths.split("\n"))
+    def _require(self) -> dict:
+        commit = self.last_commit()
+        if commit is None:
+            raise RuntimeError(f"no committed step under {self.state_dir}; call start() first")
+        return commit
 
     # -- reading --------------------------------------------------------
     def summary(self) -> DataFrame:
-        """The summary table as of the last committed step."""
-        c = self._require()
-        return _newest_per_customer(self._read(c["summary_paths"]))
+        """The summary table as of the last refresh."""
+        return self._newest(self.spark.read.parquet(*self._require()["summary"]))
 
-    def partial_rows(self) -> DataFrame:
-        """The current partial rows (internal form) as of the last committed step."""
-        c = self._require()
-        return _newest_per_customer(self._read(c["partials_paths"]))
+    @staticmethod
+    def _newest(rows: DataFrame) -> DataFrame:
+        """Each customer's row of the newest refresh; there is at most one per refresh."""
+        newest = F.max("_refresh").over(Window.partitionBy("customer_id"))
+        return rows.withColumn("_newest", newest).where("_refresh = _newest").drop("_refresh", "_newest")
 
-    def _require(self) -> dict:
-        c = self.last_commit()
-        if c is None:
-            raise RuntimeError(f"no committed step under {self.state_dir}")
-        return c
+    def quarantine(self) -> DataFrame:
+        """All rejected feed rows so far, with reasons."""
+        return self.spark.read.parquet(*self._require()["quarantine"])
 
     # -- writing --------------------------------------------------------
+    def _added(self, purchases: DataFrame, step: int) -> tuple[str, str]:
+        designs = design_rows(purchases, ("customer_id",)).distinct()
+        return self._write(partials.partial(purchases), "partials", step), self._write(designs, "designs", step)
+
     def start(self, history: DataFrame | None = None) -> dict:
         """Create step 0 from the history (or an empty one); a no-op when a step exists."""
-        c = self.last_commit()
-        if c is not None:
-            return c
+        commit = self.last_commit()
+        if commit is not None:
+            return commit
         if history is None:
             history = self.spark.createDataFrame([], PURCHASE_SCHEMA)
-        parts_path, summary_path = self._new_path("partials", 0), self._new_path("summary", 0)
-        partials.partial(history).withColumn(STEP, F.lit(0).cast("bigint")).write.parquet(parts_path)
-        base = self.spark.read.parquet(parts_path).drop(STEP)
-        base.transform(partials.finish).withColumn(STEP, F.lit(0).cast("bigint")).write.parquet(summary_path)
-        self._commit(0, 0, [parts_path], [summary_path], None)
-        return self.last_commit()
-
-    def apply_rows(self, rows: DataFrame, step: int, last_batch: int) -> bool:
-        """Apply feed rows as step ``step``; returns False when that step is already committed."""
-        c = self.last_commit()
-        if c is None:
-            raise RuntimeError("call start() before applying batches")
-        if step <= c["step"]:
-            return False
-        parts_paths = c["partials_paths"].split("\n")
-        summary_paths = c["summary_paths"].split("\n")
-
-        quarantine_path = self._new_path("quarantine", step)
-        feed_ops.quarantine(rows).write.parquet(quarantine_path)
-
-        batch_parts = partials.partial(feed_ops.accepted(rows).select(*PURCHASE_SCHEMA.fieldNames()))
-        batch_path = self._new_path("batch_partials", step)
-        batch_parts.write.parquet(batch_path)
-        batch_parts = self.spark.read.parquet(batch_path)
-        touched = batch_parts.select("customer_id").distinct()
-
-        current = _newest_per_customer(self._read(c["partials_paths"]).join(touched, "customer_id", "left_semi"))
-        merged = partials.merge(current.unionByName(batch_parts))
-        delta_path = self._new_path("partials", step)
-        merged.withColumn(STEP, F.lit(step).cast("bigint")).write.parquet(delta_path)
-
-        changed = partials.finish(self.spark.read.parquet(delta_path).drop(STEP))
-        summary_delta = self._new_path("summary", step)
-        changed.withColumn(STEP, F.lit(step).cast("bigint")).write.parquet(summary_delta)
-
-        parts_paths, summary_paths = parts_paths + [delta_path], summary_paths + [summary_delta]
-        if len(parts_paths) > self.compact_every:
-            parts_paths, summary_paths = self._compact(parts_paths, summary_paths, step)
-        self._commit(step, last_batch, parts_paths, summary_paths, quarantine_path)
-        return True
-
-    def _compact(self, parts_paths: list[str], summary_paths: list[str], step: int) -> tuple[list[str], list[str]]:
-        """Rewrite the current rows as one base folder each; the commit record then names only those."""
-        out = []
-        for kind, paths in (("partials", parts_paths), ("summary", summary_paths)):
-            path = self._new_path(f"{kind}_base", step)
-            current = _newest_per_customer(self.spark.read.parquet(*paths))
-            current.withColumn(STEP, F.lit(step).cast("bigint")).write.parquet(path)
-            out.append([path])
-        return out[0], out[1]
+        parts, designs = self._added(history, 0)
+        first = partials.finish(self.spark.read.parquet(parts), self.spark.read.parquet(designs))
+        summary = self._write(first.withColumn("_refresh", F.lit(0).cast("bigint")), "summary", 0)
+        return self._commit(None, partials=[parts], designs=[designs], summary=[summary])
+
+    def apply_rows(self, rows: DataFrame, step: int, last_batch: int, commit: dict | None = None) -> dict | None:
+        """Apply feed rows as step ``step``; None when that step is already committed."""
+        commit = commit or self._require()
+        if step <= commit["step"]:
+            return None
+        rejected = self._write(feed_ops.quarantine(rows), "quarantine", step)
+        parts, designs = self._added(feed_ops.accepted(rows), step)
+        live = {"partials": [*commit["partials"], parts], "designs": [*commit["designs"], designs]}
+        waiting = [*commit["waiting"], parts]
+        if len(live["partials"]) > self.compact_every:
+            merged = partials.merge(self.spark.read.parquet(*live["partials"]))
+            distinct = self.spark.read.parquet(*live["designs"]).distinct()
+            live = {"partials": [self._write(merged, "partials", step)], "designs": [self._write(distinct, "designs", step)]}
+        quarantine = [*commit["quarantine"], rejected]
+        return self._commit(commit, step=step, last_batch=last_batch, waiting=waiting, quarantine=quarantine, **live)
+
+    def refresh(self, commit: dict | None = None) -> dict:
+        """Bring the summary rows of the customers touched since the last refresh up to date."""
+        commit = commit or self._require()
+        if not commit["waiting"]:
+            return commit
+        touched = self.spark.read.parquet(*commit["waiting"]).select("customer_id").distinct()
+        parts, designs = (
+            self.spark.read.parquet(*commit[kind]).join(touched, "customer_id", "left_semi") for kind in ("partials", "designs")
+        )
+        changed = partials.finish(partials.merge(parts), designs).withColumn("_refresh", F.lit(commit["version"] + 1))
+        summary = [*commit["summary"], self._write(changed, "summary", commit["step"])]
+        if len(summary) > self.compact_every:
+            current = self._newest(self.spark.read.parquet(*summary)).withColumn("_refresh", F.lit(commit["version"] + 1))
+            summary = [self._write(current, "summary", commit["step"])]
+        return self._commit(commit, summary=summary, waiting=[])
 
     def apply_feed(self, feed: DataFrame, batches_per_step: int = 24) -> dict:
-        """Apply every feed batch after the last committed one, ``batches_per_step`` batches per step.
+        """Apply every feed batch after the last committed one, ``batches_per_step`` batches per step, then refresh.
 
-        Only batch ids are brought to the driver (their bounds), never rows.
+        Only the bounds of the batch ids are brought to the driver, never rows.
         """
-        c = self.last_commit()
-        if c is None:
-            raise RuntimeError("call start() before applying batches")
-        pending = feed.where(F.col("batch_id") > F.lit(c["last_batch"]))
-        bounds = pending.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
-            return c
-        step, lo = c["step"], bounds["lo"]
-        while lo <= bounds["hi"]:
-            hi = lo + batches_per_step - 1
-            step += 1
-            rows = feed.where(F.col("batch_id").between(lo, hi))
-            self.apply_rows(rows, step, min(hi, bounds["hi"]))
-            lo = hi + 1
-        return self.last_commit()
+        commit = self._require()
+        pending = feed.where(F.col("batch_id") > commit["last_batch"])
+        first, last = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
+        while first is not None and first <= last:
+            upto = min(first + batches_per_step - 1, last)
+            rows = feed.where(F.col("batch_id").between(first, upto))
+            commit = self.apply_rows(rows, commit["step"] + 1, upto, commit)
+            first = upto + 1
+        return self.refresh(commit)

@@ -1,18 +1,18 @@
 """The Parquet-to-Parquet summary job.
 
-Usage: ``python -m solestat.plans.jobs RULES INPUT OUTPUT [ON_INVALID]`` with
-RULES ``v2`` (documented rules) or ``v1`` (older rules) and ON_INVALID
-``error`` (default: a row with a NULL column or a NaN price or rating fails
-the job), ``drop`` (such rows are left out) or ``keep``. The input columns bind
-by name; a missing or narrowing column fails, naming it, before anything
-is written. The output folder must not exist: the job never replaces or
-removes an existing folder.
+Usage: ``python -m solestat.plans.jobs RULES INPUT OUTPUT`` with RULES ``v2``
+(documented rules), ``v1`` (older rules) or a name that the caller has given to
+rules of its own with :func:`register_rules`. The input columns bind by name; a
+missing or narrowing column fails, naming it, before anything is written, and so
+does a row with a NULL column or a NaN price or rating. The output folder must
+not exist: the job never replaces or removes an existing folder.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +22,32 @@ from solestat.sources.schema import PURCHASE_SCHEMA, conform, require_valid
 from solestat.sources.tables import table_path
 
 
-def run_summary_job(spark: SparkSession, args: Sequence[str]) -> str:
-    """Summarize the purchases at ``args[1]`` under rule set ``args[0]`` into the new folder ``args[2]``.
+#: What the job can run by name: purchases to the ten columns of the summary.
+RULES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    name: partial(summary.customer_summary, rules=name) for name in summary.RULE_SETS
+}
 
-    An optional fourth argument chooses what happens to invalid rows (``error``, ``drop`` or ``keep``).
+
+def register_rules(name: str, transform: Callable[[DataFrame], DataFrame]) -> None:
+    """Let the job run ``transform`` (purchases to the ten summary columns) under ``name``."""
+    if name in summary.RULE_SETS:
+        raise ValueError(f"{name!r} is a rule set of the library; choose another name")
+    RULES[name] = transform
+
+
+def run_summary_job(spark: SparkSession, args: Sequence[str], *, on_invalid: str = "error") -> str:
+    """Summarize the purchases at ``args[1]`` under the rules named ``args[0]`` into the new folder ``args[2]``.
+
+    ``on_invalid``: rows with a NULL column or a NaN price or rating fail the job (``error``),
+    are left out (``drop``) or take part (``keep``).
     """
-    if len(args) not in (3, 4):
-        raise ValueError(f"expected three or four arguments (rules, input, output[, on_invalid]), got {len(args)}")
-    rules, source, target = args[:3]
-    on_invalid = args[3] if len(args) == 4 else "error"
-    if rules not in summary.RULE_SETS:
-        raise ValueError(f"unknown rule set {rules!r}; expected one of {summary.RULE_SETS}")
+    if len(args) != 3:
+        raise ValueError(f"expected three arguments (rules, input, output), got {len(args)}")
+    rules, source, target = args
+    if rules not in RULES:
+        raise ValueError(f"unknown rule set {rules!r}; expected one of {sorted(RULES)}")
     purchases = require_valid(conform(spark.read.parquet(source), PURCHASE_SCHEMA), on_invalid)
-    summary.customer_summary(purchases, rules).write.mode("errorifexists").parquet(target)
+    RULES[rules](purchases).select(*summary.SUMMARY_COLUMNS).write.mode("errorifexists").parquet(target)
     return target
 
 
@@ -45,6 +58,14 @@ def summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def custom_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The job run under rules of the user's own, here telling star and circle designs by whole words."""
+    register_rules("whole_word", summary.whole_word_summary)
+    target = fresh_dir(spark, "custom_summary_job")
+    run_summary_job(spark, ["whole_word", table_path(folder, "purchases"), target])
+    return spark.read.parquet(target)
+
+
 def summary_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The summary job's output, saved as Parquet, read back and reduced to its headline figures."""
     return summary.summary_metrics(summary_job(spark, folder))

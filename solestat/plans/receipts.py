@@ -16,12 +16,12 @@ from __future__ import annotations
 import datetime
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solestat.operators.exports import first_exports
 from solestat.operators.feed import utc_day
+from solestat.session import path_exists
 from solestat.sources.schema import EXPORT_SCHEMA, check_columns
 
 RECEIPT_COLUMNS = (
@@ -46,11 +46,10 @@ class ReceiptsTable:
 
     def commits(self) -> list[dict]:
         """Commit records, oldest first (one small row per applied step)."""
-        try:
-            df = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.table_dir}/commits")
-        except AnalysisException:
+        path = f"{self.table_dir}/commits"
+        if not path_exists(self.spark, path):
             return []
-        return [r.asDict() for r in df.orderBy("step").collect()]
+        return [r.asDict() for r in self.spark.read.option("recursiveFileLookup", "true").parquet(path).orderBy("step").collect()]
 
     def table(self) -> DataFrame:
         """The receipts table as of the last committed step."""

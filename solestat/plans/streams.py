@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from solestat.session import fresh_dir
 from solestat.sources.tables import table_path
-from solestat.streaming.feed_streams import FeedDedup, FeedIngest, HourlyFeedCounts, StreamingFeedSummary
+from solestat.streaming.feed_streams import FeedBatchReport, FeedDedup, FeedIngest, HourlyFeedCounts, StreamingFeedSummary
 
 
 def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +21,13 @@ def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return job.purchases()
 
 
+def feed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival batch of the feed: rows, rejected and late rows, counted as they arrive."""
+    job = FeedBatchReport(spark, table_path(folder, "purchase_feed"), fresh_dir(spark, "feed_batch_report"))
+    job.run_available()
+    return job.report()
+
+
 def streaming_hourly_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     job = HourlyFeedCounts(spark, table_path(folder, "purchase_feed"), fresh_dir(spark, "hourly_feed_counts"))
     job.run_available()

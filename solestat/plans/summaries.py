@@ -77,16 +77,11 @@ def circle_design_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_grouped_map(spark: SparkSession, folder: str) -> DataFrame:
-    """The documented summary with a per-customer pandas function over the customer's partial rows."""
+    """The documented summary with a Python function per customer over the customer's partial rows."""
     return grouped.grouped_summary(read_purchases(spark, folder))
 
 
-def summary_single_aggregate(spark: SparkSession, folder: str) -> DataFrame:
-    """The documented summary as one struct-valued aggregate column per customer."""
-    return grouped.summary_by_column(read_purchases(spark, folder))
-
-
 def summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The documented summary per customer and calendar month of purchase (month as its first day)."""
-    purchases = read_purchases(spark, folder)
-    return summary.summary_by(purchases, {"month": F.trunc("purchase_date", "month")})
+    purchases = read_purchases(spark, folder).withColumn("month", F.trunc("purchase_date", "month"))
+    return summary.summary_by(purchases, ("customer_id", "month"))

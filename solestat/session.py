@@ -47,6 +47,12 @@ def shared_dir(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any file system that Spark can reach."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder, for one run of a job."""
     return f"{shared_dir(spark)}/solestat/{name}-{uuid.uuid4().hex[:12]}"

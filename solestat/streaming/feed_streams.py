@@ -8,36 +8,34 @@ left off when it is started again with the same folder.
 * :class:`FeedIngest` appends accepted rows to a purchases-layout table
   and rejected rows, with their reason, to a quarantine table. Both are
   file sinks, whose commit log makes every micro-batch land exactly once.
-* :class:`HourlyFeedCounts` counts rows per arrival hour with two chained
-  event-time aggregations (per hour and customer, then per hour), so the
-  distinct-customer count is exact without collecting customer sets, and
-  each hour is written once, when the watermark has passed it.
+* :class:`FeedBatchReport` counts the rows of each arrival batch.
+* :class:`HourlyFeedCounts` counts rows and customers per arrival hour,
+  publishes an hour once it is complete, and again if a late row comes.
 * :class:`FeedDedup` passes each distinct purchase on once, the earliest
   arrival: every micro-batch keeps its earliest row per purchase and
-  anti-joins the purchases already passed on.
+  anti-joins the purchases already passed on in the same months.
 * :class:`StreamingFeedSummary` keeps mergeable partial rows per customer
-  and spelling in the streaming state store (update mode, no watermark,
-  so late rows are never dropped) and writes the changed rows of each
-  micro-batch to a partition of their own; the summary is finished from
-  the newest version of every partial row.
-
-Sinks that are written from ``foreachBatch`` put each micro-batch into the
-partition ``_mb=<batch id>`` with dynamic partition overwrite, so a
-micro-batch replayed after a failure replaces its own earlier attempt.
+  and spelling; the customer summary is finished from them.
+
+The last four reduce each micro-batch to rows that merge later by a plain
+aggregation. They hold no state in memory and need no watermark, so no row
+is too late for them. What they write for a micro-batch goes to the partition
+``_mb=<batch id>`` with dynamic partition overwrite, so a micro-batch replayed
+after a failure replaces its own earlier attempt.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from solestat.functions.columns import exact_sum, is_circle, is_star, rating_key
 from solestat.operators import feed as feed_ops
 from solestat.operators import partials
+from solestat.operators.summary import design_rows
+from solestat.session import path_exists
 from solestat.sources.schema import FEED_SCHEMA, PURCHASE_COLUMNS, invalid_purchase
 
 BATCH_PARTITION = "_mb"
@@ -70,24 +68,17 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Write one micro-batch to ``path/_mb=<batch_id>``, replacing an earlier attempt of it."""
     (
         df.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_PARTITION)
+        .partitionBy(BATCH_PARTITION, *partitions)
         .parquet(path)
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class _FeedJob:
     """Common parts: the job folder, its checkpoints and running to the end of the input."""
 
@@ -151,209 +142,183 @@ class FeedIngest(_FeedJob):
         return self.spark.read.parquet(self.quarantine_path)
 
 
-class HourlyFeedCounts(_FeedJob):
+class _ReducedFeedJob(_FeedJob):
+    """A job that reduces each micro-batch in ``_apply`` and merges what was written when it is read."""
+
+    name = "reduced"
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        raise NotImplementedError
+
+    def start(self, available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
+        writer = (
+            self._stream()
+            .writeStream.foreachBatch(self._apply)
+            .option("checkpointLocation", self._checkpoint(self.name))
+        )
+        return [_trigger(writer, available_now, interval).start()]
+
+
+class FeedBatchReport(_ReducedFeedJob):
+    """Per arrival batch: rows, rejected rows, late accepted rows and the arrival span."""
+
+    name = "report"
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        _write_batch(feed_ops.batch_report(batch), f"{self.job_dir}/counts", batch_id)
+
+    def report(self) -> DataFrame:
+        """The report on all rows that have arrived; an arrival batch can come in several micro-batches."""
+        counts = [F.sum(c).alias(c) for c in ("rows", "rejected", "late_rows")]
+        span = [F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival")]
+        return self.spark.read.parquet(f"{self.job_dir}/counts").groupBy("batch_id").agg(*counts, *span)
+
+
+class HourlyFeedCounts(_ReducedFeedJob):
     """Per whole UTC arrival hour: rows, accepted rows, distinct customers and late accepted rows.
 
-    Rows arrive in ``arrived_at`` order, so the watermark delay only has to
-    cover the spread of arrival times inside one micro-batch; an hour is
-    written once the watermark has passed its end. :meth:`counts` adds the
-    hours still open when the input ended (the newest ones, which no later
-    row can close), computed from the feed itself.
+    Each micro-batch adds its counts per hour and customer. An hour is complete,
+    and published, when a row of a later hour has arrived; if another row of it
+    comes after that, it is published anew.
     """
 
-    def __init__(self, spark, source, job_dir, files_per_trigger=None, delay: str = "10 minutes"):
-        super().__init__(spark, source, job_dir, files_per_trigger)
-        self.delay = delay
+    name = "hourly"
 
     @property
     def counts_path(self) -> str:
+        return f"{self.job_dir}/customer_hours"
+
+    @property
+    def published_path(self) -> str:
         return f"{self.job_dir}/hourly"
 
     @staticmethod
-    def _per_customer(feed: DataFrame) -> DataFrame:
-        bad = invalid_purchase()
-        return feed.groupBy(F.window("arrived_at", "1 hour").alias("hour"), "customer_id").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(~bad, 1)).alias("accepted"),
-            F.count(F.when(~bad & feed_ops.is_late(), 1)).alias("late"),
+    def _per_hour(per_customer: DataFrame) -> DataFrame:
+        merged = per_customer.groupBy("window_start", "customer_id").agg(
+            *[F.sum(c).alias(c) for c in ("rows", "accepted", "late")]
         )
-
-    @staticmethod
-    def _per_hour(per_customer: DataFrame, hour: str) -> DataFrame:
-        return per_customer.groupBy(hour).agg(
-            F.sum("rows").cast("bigint").alias("rows"),
-            F.sum("accepted").cast("bigint").alias("accepted"),
+        return merged.groupBy("window_start").agg(
+            F.sum("rows").alias("rows"),
+            F.sum("accepted").alias("accepted"),
             F.count("customer_id").alias("customers"),
-            F.sum("late").cast("bigint").alias("late"),
+            F.sum("late").alias("late"),
         )
 
-    def start(self, available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
-        stream = self._stream().withWatermark("arrived_at", self.delay)
-        per_customer = self._per_customer(stream)
-        per_hour = self._per_hour(
-            per_customer.withColumn("_t", F.window_time("hour")), F.window("_t", "1 hour").alias("window")
-        )
-        out = per_hour.select(
-            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-            "rows", "accepted", "customers", "late",
-        )
-        writer = (
-            out.writeStream.format("parquet")
-            .option("path", self.counts_path)
-            .option("checkpointLocation", self._checkpoint("hourly"))
-            .outputMode("append")
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        bad = invalid_purchase()
+        per_customer = batch.groupBy(F.window("arrived_at", "1 hour").start.alias("window_start"), "customer_id").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(~bad, 1)).alias("accepted"),
+            F.count(F.when(~bad & feed_ops.is_late(), 1)).alias("late"),
         )
-        return [_trigger(writer, available_now, interval).start()]
-
-    def emitted(self) -> DataFrame | None:
-        return _read_or_none(self.spark, self.counts_path)
+        _write_batch(per_customer, self.counts_path, batch_id)
+        counts = self.spark.read.parquet(self.counts_path).where(F.col(BATCH_PARTITION) <= batch_id)
+        new = F.col(BATCH_PARTITION) == batch_id
+        newest, was_newest = counts.agg(F.max("window_start"), F.max(F.when(~new, F.col("window_start")))).first()
+        # the hours of this micro-batch, and the one that was the newest until now
+        changed = counts.where(new | (F.col("window_start") == F.lit(was_newest))).select("window_start").distinct()
+        complete = counts.where(F.col("window_start") < F.lit(newest)).join(changed, "window_start", "left_semi")
+        _write_batch(self._per_hour(complete), self.published_path, batch_id)
+
+    def published(self) -> DataFrame | None:
+        """The complete hours, each as it was published last; None before the first."""
+        if not path_exists(self.spark, self.published_path):
+            return None
+        last = Window.partitionBy("window_start").orderBy(F.desc(BATCH_PARTITION))
+        versions = self.spark.read.parquet(self.published_path).withColumn("_turn", F.row_number().over(last))
+        return versions.where("_turn = 1").drop("_turn", BATCH_PARTITION)
 
     def counts(self) -> DataFrame:
-        """Every hour of the input: the emitted ones, plus the still-open newest hours from the feed."""
-        emitted = self.emitted()
-        feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.source)
-        # the end of the newest written hour is one number; rows from it on belong to the open hours
-        done = emitted.agg(F.max("window_end")).first()[0] if emitted is not None else None
-        tail = feed if done is None else feed.where(F.col("arrived_at") >= F.lit(done))
-        open_hours = self._per_hour(self._per_customer(tail), "hour").select(
-            F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
-            "rows", "accepted", "customers", "late",
-        )
-        return open_hours if emitted is None else emitted.unionByName(open_hours)
-
-
-class FeedDedup(_FeedJob):
+        """Every hour with a row so far: the complete ones as published, and the newest one as it stands."""
+        counts = self.spark.read.parquet(self.counts_path)
+        newest = counts.agg(F.max("window_start")).first()[0]
+        hours = self._per_hour(counts.where(F.col("window_start") == F.lit(newest)))
+        published = self.published()
+        if published is not None:
+            hours = published.unionByName(hours)
+        end = F.col("window_start") + F.expr("interval 1 hour")
+        return hours.select("window_start", end.alias("window_end"), "rows", "accepted", "customers", "late")
+
+
+class FeedDedup(_ReducedFeedJob):
     """Each distinct purchase once, with all eight columns of its earliest arrival."""
 
+    name = "dedup"
+
     @property
     def output_path(self) -> str:
         return f"{self.job_dir}/first_arrivals"
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = F.min(F.struct("arrived_at", "batch_id"))
-        firsts = batch.groupBy(*PURCHASE_COLUMNS).agg(earliest.alias("_first")).select(
-            F.col("_first.batch_id").alias("batch_id"),
-            F.col("_first.arrived_at").alias("arrived_at"),
-            *PURCHASE_COLUMNS,
-        )
-        passed = _read_or_none(self.spark, self.output_path)
-        if passed is not None:
-            seen = passed.where(F.col(BATCH_PARTITION) < batch_id).select(
-                *[F.col(c).alias(f"_seen_{c}") for c in PURCHASE_COLUMNS]
+        month = F.coalesce(F.year("purchase_date") * 100 + F.month("purchase_date"), F.lit(0)).alias("_month")
+        firsts = batch.groupBy(*PURCHASE_COLUMNS).agg(F.min(F.struct("arrived_at", "batch_id")).alias("_first"))
+        firsts = firsts.select("_first.batch_id", "_first.arrived_at", *PURCHASE_COLUMNS, month)
+        if path_exists(self.spark, self.output_path):
+            # equal purchases have equal dates: only the months of this micro-batch are read again
+            months = [row[0] for row in batch.select(month).distinct().collect()]
+            seen = self.spark.read.parquet(self.output_path).where(
+                (F.col(BATCH_PARTITION) < batch_id) & F.col("_month").isin(months)
             )
+            seen = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in PURCHASE_COLUMNS])
             same = [firsts[c].eqNullSafe(seen[f"_seen_{c}"]) for c in PURCHASE_COLUMNS]
             firsts = firsts.join(seen, same, "left_anti")
-        _write_batch(firsts, self.output_path, batch_id)
-
-    def start(self, available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
-        writer = (
-            self._stream()
-            .writeStream.foreachBatch(self._apply)
-            .option("checkpointLocation", self._checkpoint("dedup"))
-        )
-        return [_trigger(writer, available_now, interval).start()]
+        _write_batch(firsts, self.output_path, batch_id, "_month")
 
     def first_arrivals(self) -> DataFrame:
-        return self.spark.read.parquet(self.output_path).drop(BATCH_PARTITION)
+        return self.spark.read.parquet(self.output_path).drop(BATCH_PARTITION, "_month")
 
 
-class StreamingFeedSummary(_FeedJob):
+class StreamingFeedSummary(_ReducedFeedJob):
     """The customer summary of the accepted feed, kept up to date as rows stream in."""
 
-    @property
-    def partials_path(self) -> str:
-        return f"{self.job_dir}/partials"
+    name = "partials"
 
     @property
     def quarantine_path(self) -> str:
         return f"{self.job_dir}/quarantine"
 
-    def start(self, available_now: bool = True, interval: str | None = None) -> list[StreamingQuery]:
-        stream = self._stream()
-        ok = stream.where(~invalid_purchase())
-        key = rating_key()
-        star = is_star()
-        state = ok.groupBy(*partials.PARTIAL_KEYS).agg(
-            F.count(F.lit(1)).alias("rows"),
-            exact_sum("shoe_price").alias("price_sum"),
-            F.min("purchase_date").alias("first_date"),
-            F.max(key).alias("best"),
-            F.min(key).alias("worst"),
-            F.max(F.when(star, key)).alias("best_star"),
-            F.bool_or(star).alias("has_star"),
-            F.collect_set(F.when(is_circle(), F.col("shoe_description"))).alias("_circles"),
-        )
-        changed = (
-            state.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: _write_batch(df, self.partials_path, batch_id))
-            .option("checkpointLocation", self._checkpoint("partials"))
-        )
-        rejected = (
-            feed_ops.quarantine(stream)
-            .writeStream.format("parquet")
-            .option("path", self.quarantine_path)
-            .option("checkpointLocation", self._checkpoint("quarantine"))
-            .outputMode("append")
-        )
-        return [_trigger(w, available_now, interval).start() for w in (changed, rejected)]
-
     @property
     def compactions_path(self) -> str:
         return f"{self.job_dir}/compactions"
 
-    def _last_compaction(self) -> tuple[int, str] | None:
-        """(last micro-batch folded in, folder) of the newest compacted copy, if any."""
-        records = _read_or_none(self.spark, self.compactions_path)
-        if records is None:
-            return None
-        newest = records.orderBy(F.desc("upto")).limit(1).collect()
-        return (newest[0].upto, newest[0].path) if newest else None
-
-    def _versions(self) -> DataFrame:
-        """Compacted rows plus every micro-batch written after them, each with its micro-batch id."""
-        versions = self.spark.read.parquet(self.partials_path)
-        last = self._last_compaction()
-        if last is None:
-            return versions
-        upto, path = last
-        return self.spark.read.parquet(path).unionByName(versions.where(F.col(BATCH_PARTITION) > F.lit(upto)))
-
-    @staticmethod
-    def _newest(versions: DataFrame) -> DataFrame:
-        newest = Window.partitionBy(*partials.PARTIAL_KEYS).orderBy(F.col(BATCH_PARTITION).desc())
-        return versions.withColumn("_v", F.row_number().over(newest)).where(F.col("_v") == 1).drop("_v")
-
-    def compact(self) -> int | None:
-        """Fold the written micro-batches into one copy of the newest row per key; returns the last batch folded.
-
-        Readers then read that copy plus later micro-batches only, so reading
-        costs the number of partial rows, not the number of updates. The
-        copy gets a fresh folder and becomes visible through a record
-        written after it; nothing earlier is removed.
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        accepted = feed_ops.accepted(batch)
+        _write_batch(partials.partial(accepted), f"{self.job_dir}/partials", batch_id)
+        _write_batch(design_rows(accepted, ("customer_id",)).distinct(), f"{self.job_dir}/designs", batch_id)
+        _write_batch(feed_ops.quarantine(batch), self.quarantine_path, batch_id)
+
+    def _rows(self) -> tuple[int, DataFrame, DataFrame]:
+        """The last micro-batch, and the partial and design rows: those compacted, and those written since."""
+        upto, folder, kinds = -1, None, ("partials", "designs")
+        if path_exists(self.spark, self.compactions_path):
+            records = self.spark.read.option("recursiveFileLookup", "true").parquet(self.compactions_path)
+            upto, folder = records.orderBy(F.desc("upto")).first()
+        found = [self.spark.read.parquet(f"{self.job_dir}/{kind}").where(F.col(BATCH_PARTITION) > upto) for kind in kinds]
+        last = found[0].agg(F.max(BATCH_PARTITION)).first()[0]
+        found = [rows.drop(BATCH_PARTITION) for rows in found]
+        if folder:
+            found = [self.spark.read.parquet(f"{folder}/{kind}").unionByName(rows) for kind, rows in zip(kinds, found)]
+        return upto if last is None else last, *found
+
+    def compact(self) -> int:
+        """Merge what the micro-batches wrote into one copy; returns the last micro-batch in it.
+
+        Readers then read that copy and later micro-batches only, so reading
+        costs the number of customers, not of updates. The copy gets a fresh
+        folder and becomes visible through a record written after it; nothing
+        earlier is removed. Call it between runs of the job, for example daily.
         """
-        versions = self._versions()
-        upto = versions.agg(F.max(BATCH_PARTITION)).first()[0]
-        if upto is None:
-            return None
-        last = self._last_compaction()
-        if last is not None and last[0] >= upto:
-            return upto
-        path = f"{self.job_dir}/partials_compacted/upto-{upto:012d}-{uuid.uuid4().hex[:8]}"
-        self._newest(versions.where(F.col(BATCH_PARTITION) <= F.lit(upto))).write.parquet(path)
-        record = self.spark.createDataFrame([(int(upto), path)], "upto bigint, path string")
-        record.coalesce(1).write.parquet(f"{self.compactions_path}/upto-{upto:012d}-{uuid.uuid4().hex[:8]}")
+        upto, parts, designs = self._rows()
+        folder = f"{self.job_dir}/compacted/upto-{upto:012d}-{uuid.uuid4().hex[:8]}"
+        partials.merge(parts).write.parquet(f"{folder}/partials")
+        designs.distinct().write.parquet(f"{folder}/designs")
+        record = self.spark.createDataFrame([(upto, folder)], "upto bigint, folder string").coalesce(1)
+        record.write.parquet(f"{self.compactions_path}/upto-{upto:012d}-{uuid.uuid4().hex[:8]}")
         return upto
 
-    def partial_rows(self) -> DataFrame:
-        """The newest version of every partial row, in the internal form :mod:`partials` merges."""
-        latest = self._newest(self._versions())
-        return latest.select(
-            *partials.PARTIAL_KEYS, "rows", "price_sum", "first_date", "best", "worst", "best_star", "has_star",
-            F.when(~F.col("has_star"), F.array_sort("_circles")).alias("circle_designs"),
-        )
-
     def summary(self) -> DataFrame:
-        return partials.finish(self.partial_rows())
+        _, parts, designs = self._rows()
+        return partials.finish(partials.merge(parts), designs)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        return self.spark.read.parquet(self.quarantine_path).drop(BATCH_PARTITION)

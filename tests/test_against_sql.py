@@ -13,7 +13,7 @@ import os
 import pytest
 
 from solestat.operators import accounts_sql, designs_sql, exports_sql, feed_sql, profile_sql, summary_sql
-from solestat.plans import accounts, designs, feeds, jobs, profiles, stores, summaries
+from solestat.plans import accounts, designs, feeds, jobs, profiles, stores, streams, summaries
 from tests.oracle import diff, duck_rows
 
 CASES = {
@@ -44,7 +44,7 @@ CASES = {
     "distinct_designs": (profiles.distinct_designs, profile_sql.DISTINCT_DESIGNS),
     "feed_quarantine": (feeds.feed_quarantine, feed_sql.FEED_QUARANTINE),
     "feed_accepted": (feeds.feed_accepted, feed_sql.FEED_ACCEPTED),
-    "feed_batch_report": (feeds.feed_batch_report, feed_sql.FEED_BATCH_REPORT),
+    "feed_batch_report": (streams.feed_batch_report, feed_sql.FEED_BATCH_REPORT),
     "feed_dedup": (feeds.feed_dedup, feed_sql.FEED_DEDUP),
     "late_feed_age_profile": (feeds.late_feed_age_profile, feed_sql.LATE_FEED_AGE_PROFILE),
     "customer_feed_lateness": (feeds.customer_feed_lateness, feed_sql.CUSTOMER_FEED_LATENESS),
@@ -63,8 +63,8 @@ CASES = {
     "usual_name_accuracy": (accounts.usual_name_accuracy, accounts_sql.USUAL_NAME_ACCURACY),
     "niche_label_agreement": (accounts.niche_label_agreement, accounts_sql.NICHE_LABEL_AGREEMENT),
     "summary_job": (jobs.summary_job, summary_sql.CUSTOMER_SUMMARY),
+    "custom_summary_job": (jobs.custom_summary_job, summary_sql.WHOLE_WORD_SUMMARY),
     "summary_grouped_map": (summaries.summary_grouped_map, summary_sql.CUSTOMER_SUMMARY),
-    "summary_single_aggregate": (summaries.summary_single_aggregate, summary_sql.CUSTOMER_SUMMARY),
     "summary_metrics": (jobs.summary_metrics, summary_sql.SUMMARY_METRICS),
     "design_token_counts": (designs.design_token_counts, designs_sql.DESIGN_TOKEN_COUNTS),
     "shape_effects": (designs.shape_effects, designs_sql.SHAPE_EFFECTS),

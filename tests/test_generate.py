@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from solestat.operators import designs, generate
+from solestat.plans.generation import write_generated
 from solestat.sources.tables import read_accounts, read_catalog
 
 
@@ -83,3 +85,42 @@ def test_generate_from_a_range_of_ids(spark):
     rows = generate.purchases(ids, 5, 0.25, 4, 21)
     got = rows.agg(F.countDistinct("customer_id"), F.min("customer_id"), F.max("customer_id")).first()
     assert tuple(got) == (1000, 0, 999)
+
+
+def _near(share: float, expected: float, n: int) -> bool:
+    """Within five standard errors of the expected share of ``n`` independent draws."""
+    return abs(share - expected) <= 5 * (expected * (1 - expected) / n) ** 0.5
+
+
+def test_frequencies_of_shapes_colors_and_days(spark):
+    lovers = generate.customers(_accounts(spark), 30, 0.25, 4, 5, use_labels=False).select("customer_id", "circle_lover")
+    rows = generate.purchases(_accounts(spark), 30, 0.25, 4, 5).join(lovers, "customer_id").cache()
+    for lover, overrides in ((False, {}), (True, generate.LOVER_OVERRIDES)):
+        own = rows.where(F.col("circle_lover") == lover)
+        rates = [F.avg(F.col("shoe_description").contains(shape).cast("double")).alias(shape) for shape, _ in generate.SHAPE_RATES]
+        found = own.agg(F.count("*").alias("n"), *rates).first()
+        for shape, rate in generate.SHAPE_RATES:
+            assert _near(found[shape], overrides.get(shape, rate), found.n), (shape, lover)
+    words = rows.select(F.explode(F.split("shoe_description", " ")).alias("w")).where(F.col("w").isin(*generate.COLORS))
+    counts = {row.w: row["count"] for row in words.groupBy("w").count().collect()}
+    assert all(_near(n / sum(counts.values()), 1 / 6, sum(counts.values())) for n in counts.values()) and len(counts) == 6
+    years = {row.y: row["count"] for row in rows.groupBy(F.year("purchase_date").alias("y")).count().collect()}
+    total = sum(years.values())
+    assert all(_near(years[year] / total, days / 1096, total) for year, days in ((2020, 366), (2021, 365), (2022, 365)))
+
+
+def test_each_partition_becomes_a_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="solestat-generated-"), "purchases")
+    write_generated(generate.purchases(_accounts(spark, 400), 5, 0.25, 6, 1), path)
+    assert len([name for name in os.listdir(path) if name.endswith(".parquet")]) == 6
+
+
+def test_new_customers_need_no_accounts(spark):
+    rows = generate.purchases_of_new_customers(spark, 4000, 30, 0.25, 4, 3)
+    found = rows.agg(
+        F.countDistinct("customer_id"), F.min("customer_id"), F.max("customer_id"), F.min("purchase_date"), F.max("purchase_date"),
+        F.count("*"), F.avg((F.col("purchase_date") == "2020-01-01").cast("double")),
+    ).first()
+    assert found[:3] == (4000, 0, 3999)
+    assert (str(found[3]), str(found[4])) == ("2020-01-01", "2023-01-01")
+    assert _near(found[6], (86400 - 67592) / 86400 / 1096, found[5])  # the first day has only its last hours

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 import os
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from solestat.operators import summary
 from solestat.plans.jobs import run_summary_job
@@ -82,11 +84,10 @@ def test_batches_merged_in_any_order_give_the_golden_rows(spark):
     want = sorted(summary.customer_summary(df).collect())
     rows = list(ROWS.values())
     for split in ([rows[:5], rows[5:11], rows[11:]], [rows[::2], rows[1::2]], [[r] for r in rows]):
-        parts = None
-        for piece in reversed(split):
-            p = partials.partial(spark.createDataFrame(piece, PURCHASE_SCHEMA))
-            parts = p if parts is None else parts.unionByName(p)
-        assert sorted(partials.finish(partials.merge(parts)).collect()) == want
+        batches = [spark.createDataFrame(piece, PURCHASE_SCHEMA) for piece in reversed(split)]
+        parts = reduce(DataFrame.unionByName, [partials.partial(batch) for batch in batches])
+        designs = reduce(DataFrame.unionByName, [summary.design_rows(batch, ("customer_id",)) for batch in batches])
+        assert sorted(partials.finish(partials.merge(parts), designs).collect()) == want
 
 
 def test_empty_table_gives_an_empty_summary_with_the_full_schema(spark):
@@ -102,7 +103,7 @@ def test_invalid_rows_fail_the_job_unless_dropped(spark):
     spark.createDataFrame(rows, PURCHASE_SCHEMA).write.parquet(source)
     with pytest.raises(Exception):
         run_summary_job(spark, ["v2", source, os.path.join(folder, "out-error")])
-    run_summary_job(spark, ["v2", source, os.path.join(folder, "out-drop"), "drop"])
+    run_summary_job(spark, ["v2", source, os.path.join(folder, "out-drop")], on_invalid="drop")
     kept = spark.read.parquet(os.path.join(folder, "out-drop"))
     assert sorted(r.customer_id for r in kept.collect()) == [1, 2, 3, 4, 5, 6]
 

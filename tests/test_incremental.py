@@ -25,7 +25,7 @@ def test_small_steps_with_compaction_and_restart(spark, tables):
     assert restarted.start(read_purchases(spark, folder))["step"] == restarted.last_commit()["step"]
     last = restarted.apply_feed(feed, batches_per_step=250)
     assert last["step"] >= 8
-    assert len(last["partials_paths"].split("\n")) <= 4
+    assert len(last["partials"]) <= 3
     assert not restarted.apply_rows(feed.limit(0), 1, 0)
 
     problem = diff(restarted.summary().collect(), duck_rows(folder, INCREMENTAL_SUMMARY))

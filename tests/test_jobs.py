@@ -53,8 +53,9 @@ def test_job_round_trip_and_refuses_existing_output(spark, tables):
     assert _rows(written) == _rows(summary.customer_summary(read_purchases(spark, folder), "v1"))
     with pytest.raises(Exception):
         run_summary_job(spark, ["v2", table_path(folder, "purchases"), target])
-    with pytest.raises(ValueError):
-        run_summary_job(spark, ["v3", table_path(folder, "purchases"), target + "-other"])
+    for args in (["v3", "nowhere", target + "-other"], ["v2", "nowhere"], ["v2", "nowhere", target + "-other", "drop"]):
+        with pytest.raises(ValueError):  # before anything is read
+            run_summary_job(spark, args)
 
 
 def test_summary_ignores_row_order_and_partitioning(spark, tables):
@@ -71,8 +72,9 @@ def test_any_split_into_batches_gives_the_summary(spark, tables):
     for batches, seed in ((2, 1), (5, 2), (17, 3)):
         split = purchases.withColumn("_batch", F.floor(F.rand(seed) * batches))
         parts = partials.partial(split, ("_batch",)).drop("_batch")
-        assert _rows(partials.finish(partials.merge(parts))) == base
+        designs = summary.design_rows(split, ("_batch", "customer_id"))
+        assert _rows(partials.finish(partials.merge(parts), designs)) == base
         # merging in two rounds (some batches first, then the rest) gives the same answer
         first = partials.merge(partials.partial(split.where("_batch % 2 = 0")))
         rest = partials.partial(split.where("_batch % 2 = 1"))
-        assert _rows(partials.finish(partials.merge(first.unionByName(rest)))) == base
+        assert _rows(partials.finish(partials.merge(first.unionByName(rest)), designs)) == base

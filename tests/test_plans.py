@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from solestat.operators import generate, partials, summary
+from solestat.plans.feeds import feed_summary
 from solestat.sources.tables import read_accounts, read_purchases
 
 
@@ -22,19 +23,29 @@ def _exchanges(plan: str) -> int:
     return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
 
 
-def test_summary_is_one_scan_and_one_shuffle_without_python(spark, tables):
+def test_summary_collects_designs_only_after_dropping_customers_with_a_star(spark, tables):
     purchases = read_purchases(spark, os.path.join(tables, "sf0.001"))
     for rules in ("v1", "v2"):
         plan = _plan(summary.customer_summary(purchases, rules))
-        assert _exchanges(plan) == 1, plan
-        assert plan.count("FileScan parquet") == 1, plan
-        assert "Python" not in plan and "ArrowEval" not in plan, plan
+        lines = plan.splitlines()
+        collected = [i for i, line in enumerate(lines) if "collect_list(shoe_description" in line]
+        dropped = [i for i, line in enumerate(lines) if "LeftAnti" in line]
+        # a plan is printed from its result down to its scans: the anti join runs below every collection
+        assert collected and len(dropped) == 1 and max(collected) < dropped[0], plan
+        assert "collect_set(shoe_description" not in plan and "collect_set(CASE" not in plan, plan
+        assert _exchanges(plan) <= 4, plan
+        assert "Python" not in plan and "Arrow" not in plan, plan
 
 
-def test_partial_rows_are_one_shuffle(spark, tables):
+def test_partial_rows_are_one_shuffle_of_fixed_size_rows(spark, tables):
     purchases = read_purchases(spark, os.path.join(tables, "sf0.001"))
     plan = _plan(partials.partial(purchases, ()))
-    assert _exchanges(plan) == 1, plan
+    assert _exchanges(plan) == 1 and "collect" not in plan, plan
+
+
+def test_feed_summary_is_at_most_six_shuffles(spark, tables):
+    plan = _plan(feed_summary(spark, os.path.join(tables, "sf0.001")))
+    assert _exchanges(plan) <= 6, plan
 
 
 def test_generator_shuffles_only_the_accounts(spark, tables):

@@ -9,14 +9,18 @@ between writing a micro-batch and recording it.
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from solestat.operators.feed_sql import FEED_BATCH_REPORT
+from solestat.sources.schema import FEED_SCHEMA
 from solestat.streaming import feed_streams_sql as sql
-from solestat.streaming.feed_streams import FeedDedup, FeedIngest, HourlyFeedCounts, StreamingFeedSummary
+from solestat.streaming.feed_streams import FeedBatchReport, FeedDedup, FeedIngest, HourlyFeedCounts, StreamingFeedSummary
 from tests.oracle import diff, duck_rows
 
 PIECES = 4
@@ -46,7 +50,8 @@ def _drop_last_commit(job_dir: str, name: str) -> None:
 
 JOBS = {
     "ingest": (FeedIngest, lambda job: job.purchases(), sql.STREAMING_FEED_INGEST, "purchases"),
-    "hourly": (HourlyFeedCounts, lambda job: job.counts(), sql.STREAMING_HOURLY_FEED_COUNTS, None),
+    "hourly": (HourlyFeedCounts, lambda job: job.counts(), sql.STREAMING_HOURLY_FEED_COUNTS, "hourly"),
+    "report": (FeedBatchReport, lambda job: job.report(), FEED_BATCH_REPORT, "report"),
     "dedup": (FeedDedup, lambda job: job.first_arrivals(), sql.STREAMING_FEED_DEDUP, "dedup"),
     "summary": (StreamingFeedSummary, lambda job: job.summary(), sql.STREAMING_FEED_SUMMARY, "partials"),
 }
@@ -87,3 +92,30 @@ def test_quarantine_holds_every_rejected_row(spark, tables):
 
     problem = diff(job.quarantine().collect(), duck_rows(folder, FEED_QUARANTINE))
     assert not problem, problem
+
+
+def test_a_row_of_an_earlier_hour_is_counted_and_its_hour_published_again(spark):
+    root = tempfile.mkdtemp(prefix="solestat-late-hour-")
+    landing, job_dir = os.path.join(root, "landing"), os.path.join(root, "job")
+    os.makedirs(landing)
+
+    def land(name: str, *hours: int) -> None:
+        # made-up purchases for the test, each at half past an hour of one day
+        rows = [
+            (1, datetime.datetime(2023, 1, 1, hour, 30), 7, "Ann Lee", datetime.date(2023, 1, 1), "red star", 20.0, 5.0)
+            for hour in hours
+        ]
+        columns = {field: list(values) for field, values in zip(FEED_SCHEMA.fieldNames(), zip(*rows))}
+        columns["arrived_at"] = pa.array(columns["arrived_at"], pa.timestamp("us", "UTC"))
+        pq.write_table(pa.table(columns), os.path.join(landing, f"{name}.parquet"))
+
+    def hours(counts) -> dict[int, int]:
+        return {row.hour: row.rows for row in counts.selectExpr("hour(window_start) as hour", "rows").collect()}
+
+    land("a", 8, 9, 12)
+    job = HourlyFeedCounts(spark, landing, job_dir, files_per_trigger=1)
+    job.run_available()
+    assert hours(job.published()) == {8: 1, 9: 1} and hours(job.counts()) == {8: 1, 9: 1, 12: 1}
+    land("b", 8)
+    job.run_available()
+    assert hours(job.published()) == {8: 2, 9: 1} and hours(job.counts()) == {8: 2, 9: 1, 12: 1}

@@ -148,19 +148,20 @@ class Mixture:
         )
 
     def texts(self) -> DataFrame:
-        """The mixture itself: a row for each time that a document is taken, in whole or in part.
+        """The mixture itself: a row for each run of adjacent blocks of a document that are taken in one pass.
 
-        Has the columns of the documents, with what was taken as ``text``, and ``shard``: that
-        of the first block of the document, in place of any column of that name.
+        Each ``text`` is a contiguous part of its document, or all of it. The other columns are those
+        of the documents, and ``shard``: that of the run's first block, in place of any column of that name.
         """
-        parts = self.pieces().join(self.slots(), ["source_no", "at"]).groupBy("doc_id", "twin", "pass")
-        ranges = F.array_sort(F.collect_list(F.struct("first", "words", "shard")))
-        parts = parts.agg(ranges.alias("ranges"), F.sum("words").alias("words"))
+        document = ["doc_id", "twin", "pass"]
+        earlier = F.row_number().over(Window.partitionBy(*document).orderBy("at"))
+        parts = self.pieces().join(self.slots(), ["source_no", "at"]).withColumn("run", F.col("at") - earlier)
+        parts = parts.groupBy(*document, "run").agg(
+            F.min("first").alias("first"), F.sum("words").alias("words"), F.min_by("shard", "at").alias("first_shard")
+        )
         parts = parts.withColumnsRenamed({"doc_id": "d", "twin": "t"})
         given = numbered(self.given, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"))
-        some = F.expr(
-            f"array_join(flatten(transform(ranges, r -> slice(split(text, r'{AFTER_WORD}'), cast(r.first + 1 as int), cast(r.words as int)))), '')"
-        )
+        some = F.expr(f"array_join(slice(split(text, r'{AFTER_WORD}'), cast(first + 1 as int), cast(words as int)), '')")
         text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(some)
         same = given["doc_id"].eqNullSafe(parts["d"]) & (given["twin"] == parts["t"])
         return given.join(parts, same).select(
@@ -168,7 +169,7 @@ class Mixture:
             "source",
             text.alias("text"),
             *[F.col("rest")[name].alias(name) for name in self.others if name != "shard"],
-            F.col("ranges")[0]["shard"].alias("shard"),
+            F.col("first_shard").alias("shard"),
         )
 
 

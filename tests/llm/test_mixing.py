@@ -63,5 +63,18 @@ def test_the_texts_are_what_was_taken(spark):
     assert words == Counter({row.doc_id: row.taken for row in mixture.taken().collect() if row.taken})
 
 
+def test_each_text_is_a_contiguous_part_of_its_document(spark):
+    rows = [(i, " ".join(f"d{i}w{j}" for j in range(400)), None, source, *[None] * 4) for i, source in enumerate("aabb")]
+    mixture = Mixture(spark.createDataFrame(rows, SCHEMA), (5, 2), block_words=16)
+    text, found, taken = {row[0]: row[1].split() for row in rows}, mixture.texts().collect(), Counter()
+    for row in found:
+        words = row.text.split()
+        first = text[row.doc_id].index(words[0])
+        assert words == text[row.doc_id][first : first + len(words)]
+        taken[row.doc_id] += len(words)
+    assert taken == Counter({row.doc_id: row.taken for row in mixture.taken().collect()})
+    assert len(found) > 2 * len(rows)
+
+
 def test_an_empty_table_mixes_to_nothing(spark):
     assert Mixture(spark.createDataFrame([], SCHEMA), (1,)).taken().collect() == []

@@ -39,12 +39,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return dedup_lines(docs).withColumn("n_chars", F.length("text").cast("bigint")).select(*COLUMNS)
 
 
+def numbered_texts(docs: DataFrame) -> DataFrame:
+    """Add ``text_id``, which differs for different texts that share a doc_id.
+
+    It is the doc_id itself for one text of each doc_id, and a high number for the others.
+    A missing doc_id has none.
+    """
+    mark = F.xxhash64("text")
+    texts = docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(mark).alias("usual"), F.max(mark).alias("last"))
+    shared = stored(texts.where("usual != last").select("doc_id", "usual"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("text_id", F.col("doc_id"))
+    high = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    text_id = F.when(F.col("usual") != mark, high).otherwise(F.col("doc_id"))
+    return docs.join(shared, "doc_id", "left").withColumn("text_id", text_id).drop("usual")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and one of rows that share a doc_id."""
-    groups = jaccard_groups(docs, words=5, percent=80)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("n_chars").desc()))
+    """Keep the first document of each group of near copies, and one of rows that share doc_id and text.
+
+    Different texts that share a doc_id are documents of their own; all but one of them come after all other documents.
+    """
+    texts = numbered_texts(docs)
+    groups = jaccard_groups(texts.select(F.col("text_id").alias("doc_id"), "text"), words=5, percent=80)
+    copies = groups.where("doc_id != component_id").select(F.col("doc_id").alias("text_id")).distinct()
+    kept = texts.join(copies, "text_id", "left_anti")
+    turn = F.row_number().over(Window.partitionBy("text_id").orderBy("source", "lang"))
     return kept.withColumn("turn", turn).where("turn = 1 or doc_id is null").select(*COLUMNS)
 
 

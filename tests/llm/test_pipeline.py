@@ -29,6 +29,16 @@ def test_each_stage_hands_on_documents(spark):
     assert {row.doc_id for row in kept["packing"]} == {row.doc_id for row in kept["mixture"]}
 
 
+def test_only_copies_are_dropped_as_near_copies(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in "abc")
+    texts = [(1, one), (2, one + " more"), (2, two), (2, three), (2, three), (3, two), (None, one), (None, two)]
+    docs = spark.createDataFrame([(i, text, "en", "a", len(text), "m", "b", 1) for i, text in texts], SCHEMA)
+    kept = Counter((row.doc_id, row.text) for row in corpus_pipeline.drop_near_copies(spark, docs, "").collect())
+    assert kept[1, one] == kept[2, three] == kept[None, one] == kept[None, two] == 1
+    assert kept[2, two] + kept[3, two] == 1
+    assert sum(kept.values()) == 5
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for name, stage in corpus_pipeline.STAGES:

@@ -120,10 +120,17 @@ def gather(rows: pa.Table) -> pa.Table:
     )
 
 
+def part(vectors: DataFrame, most: int, mark: Column) -> Column:
+    """The number of a part of about ``most`` vectors, dealt by ``mark``; its upper 32 bits are the length of them all."""
+    length = F.size("vector")
+    counts = {row.length: row["count"] for row in vectors.groupBy(length.alias("length")).count().collect()} or {0: 1}
+    parts = F.create_map(*[F.lit(x) for n, count in counts.items() for x in (n, -(-count // most))])
+    return F.shiftleft(length.cast("bigint"), 32) + F.pmod(mark, parts[length])
+
+
 def index(vectors: DataFrame) -> DataFrame:
-    """The bit-sliced index of (vec_id, vector): a row per block of vectors."""
-    blocks = max(1, -(-vectors.count() // BLOCK))
-    dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)))
+    """The bit-sliced index of (vec_id, vector): a row per block of vectors of one length."""
+    dealt = vectors.withColumn("block", part(vectors, BLOCK, F.xxhash64("vec_id", "vector")))
     schema = "block bigint, ids binary, base bigint, shape array<bigint>, slices binary"
     return stored(dealt.groupBy("block").applyInArrow(build, schema), "bit-slices")
 
@@ -133,18 +140,16 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has ``vec_id`` (BIGINT) and ``embedding``; each component ``x``
     counts as ``floor(256 * x)``, and the score is the exact integer inner product,
-    which must fit 64 bits. Ties go to the smaller vec_id. Vectors that are null or empty, hold null or non-finite
-    components, or differ in length from most others take no part. Rows that share a vec_id are
+    which must fit 64 bits. Ties go to the smaller vec_id. Vectors that are null or empty or hold null or non-finite
+    components take no part, and a query is compared with vectors of its own length. Rows that share a vec_id are
     one query and never found for it, but are found for others each. An empty table gives an empty result.
     """
     vector = F.col("embedding")
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    known = vectors.where(F.col("vec_id").isNotNull() & ~bad & (F.size(vector) > 0))
-    length = known.agg(F.mode(F.size(vector))).first()[0] or 0
-    known = known.where(F.size(vector) == length).select("vec_id", vector.alias("vector"), queries.alias("asks"))
+    known = vectors.where(F.col("vec_id").isNotNull() & ~bad & (F.size(vector) > 0)).select("vec_id", vector.alias("vector"), queries.alias("asks"))
     asked = known.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    blocks, lots = index(known.drop("asks")), max(1, -(-asked.count() // QUERIES))
-    asked = asked.withColumn("lot", F.pmod(F.xxhash64("vec_id"), F.lit(lots))).groupBy("lot")
+    blocks = index(known.drop("asks"))
+    asked = asked.withColumn("lot", part(asked, QUERIES, F.xxhash64("vec_id"))).groupBy("lot")
     asked = stored(asked.applyInArrow(gather, "lot bigint, queries binary, values binary"), "queries")
 
     def search(rows: pa.Table) -> pa.Table:
@@ -160,9 +165,10 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
                 found[2] += scores
         return pa.table([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
 
-    # every lot of queries meets every block of vectors
+    # every lot of queries meets every block of vectors of its length
     numbers = F.array(*[F.lit(row.block) for row in blocks.select("block").collect()]).cast("array<bigint>")
-    pairs = asked.withColumn("block", F.explode(numbers)).join(blocks, "block")
+    fitting = F.filter(numbers, lambda block: F.shiftright(block, 32) == F.shiftright("lot", 32))
+    pairs = asked.withColumn("block", F.explode(fitting)).join(blocks, "block")
     found = pairs.groupBy("block", "lot").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,22 +56,32 @@ def centres(vectors: DataFrame, count: int) -> np.ndarray:
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def cells_of(vectors: DataFrame, middle: np.ndarray, threshold: float) -> DataFrame:
-    """Add ``home``, and ``cells``: the home and the cells where the vector is a guest."""
-    apart = np.linalg.norm(middle[:, None] - middle[None], axis=2) + np.eye(len(middle))
+def cells_of(vectors: DataFrame, middles: dict[int, np.ndarray], threshold: float) -> DataFrame:
+    """Add ``home``, and ``cells``: the home and the cells where the vector is a guest.
+
+    ``middles`` has the centres for each length of vector; no cell has vectors of two lengths.
+    """
+    apart = {n: np.linalg.norm(middle[:, None] - middle[None], axis=2) + np.eye(len(middle)) for n, middle in middles.items()}
+    first = dict(zip(middles, np.cumsum([0, *map(len, middles.values())]).tolist()))
     reach = np.sqrt(1 - threshold**2) + 1e-9
 
     def assign(batches):
-        for batch in batches:
-            if len(middle) == 1:
-                home, near = np.zeros(len(batch), np.int64), np.ones((len(batch), 1), bool)
-            else:
-                towards = units(batch.column("vector")) @ middle.T
-                home = towards.argmax(1)
-                near = (towards.max(1)[:, None] - towards) / apart[home] <= reach
-            row, cell = np.nonzero(near)
-            lists = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32), pa.array(cell))
-            yield pa.record_batch([*batch.columns, pa.array(home), lists], [*batch.schema.names, "home", "cells"])
+        for mixed in batches:
+            lengths = pc.list_value_length(mixed.column("vector")).to_numpy(zero_copy_only=False)
+            for length in np.unique(lengths).tolist():
+                batch, middle = mixed.filter(pa.array(lengths == length)), middles[length]
+                if len(middle) == 1:
+                    home, near = np.zeros(len(batch), np.int64), np.ones((len(batch), 1), bool)
+                else:
+                    towards = units(batch.column("vector")) @ middle.T
+                    home = towards.argmax(1)
+                    near = (towards.max(1)[:, None] - towards) / apart[length][home] <= reach
+                row, cell = np.nonzero(near)
+                ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
+                lists = pa.ListArray.from_arrays(ends, pa.array(cell + first[length]))
+                yield pa.record_batch(
+                    [*batch.columns, pa.array(home + first[length]), lists], [*batch.schema.names, "home", "cells"]
+                )
 
     empty = vectors.withColumns({"home": F.lit(0).cast("bigint"), "cells": F.array(F.lit(0).cast("bigint"))})
     return vectors.mapInArrow(assign, empty.schema)
@@ -122,20 +133,21 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     ``n_links`` counts the other rows whose cosine with this one, in double
     precision, is at least ``threshold`` (above 0); ``component_id`` is the smallest vec_id that
     can be reached by links, and ``kept`` marks the row that stands for its group.
-    Vectors that are null or zero, hold null or non-finite components, or differ in length from
-    most others link with nothing. Other columns are ignored; an empty table gives an empty result.
+    Vectors that are null or zero or hold null or non-finite components link with nothing, and
+    vectors of different lengths not with each other. Other columns are ignored; an empty table gives an empty result.
     """
     vector = F.col("embedding")
     given = vectors.select("vec_id", F.when(usable(vector), vector).alias("vector"))
-    length = given.where("vector is not null").agg(F.mode(F.size("vector"))).first()[0] or 0
-    given = given.withColumn("vector", F.when(F.size("vector") == length, F.col("vector")))
     given = given.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     # equal vectors are compared once; their number counts at the other end of a link
     distinct = given.where("node is not null").groupBy("node")
     distinct = stored(
         distinct.agg(F.any_value("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first")), "vectors"
     )
-    rows = stored(cells_of(distinct.drop("first"), centres(distinct, distinct.count()), threshold), "vector-cells")
+    length = F.size("vector")
+    counts = {row.length: row["count"] for row in distinct.groupBy(length.alias("length")).count().collect()}
+    middles = {n: centres(distinct.where(length == n), count) for n, count in sorted(counts.items())}
+    rows = stored(cells_of(distinct.drop("first"), middles, threshold), "vector-cells")
 
     # a block of those at home in a cell meets every part of the cell's members
     homes = {row.home: row["count"] for row in rows.groupBy("home").count().collect()}

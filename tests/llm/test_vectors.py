@@ -64,6 +64,17 @@ def test_the_best_are_those_of_all_scores(spark, monkeypatch, block, queries):
     assert Counter(map(tuple, bit_sliced.top_scores(table, table.vec_id % 5 == 0).collect())) == Counter(want)
 
 
+@pytest.mark.parametrize("cell", [8192, 2])
+def test_vectors_are_compared_with_all_of_their_length(spark, monkeypatch, cell):
+    monkeypatch.setattr(vector_dedup, "CELL", cell)
+    few = [[1.0, 2.0], [1.0, 2.0], [1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [3.0, -1.0, 0.0], [1.0, 2.0], [0.0, 1.0, 0.0, 0.0]]
+    table = spark.createDataFrame([(i, x, *[None] * 4) for i, x in enumerate(few)], SCHEMA)
+    found = {(r.vec_id, r.n_links, r.component_id) for r in vector_dedup.linked_vectors(table).collect()}
+    assert found == {(0, 2, 0), (1, 2, 0), (5, 2, 0), (2, 1, 2), (3, 1, 2), (4, 0, 4), (6, 0, 6)}
+    best = {(r.query_id, r.rank, r.vec_id, r.score // 65536) for r in bit_sliced.top_scores(table, table.vec_id % 2 == 0).collect()}
+    assert best == {(0, 1, 1, 5), (0, 2, 5, 5), (2, 1, 3, 28), (2, 2, 4, 1), (4, 1, 3, 2), (4, 2, 2, 1)}
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 2.0], *[None] * 4), (1, [1.0, 2.0], *[None] * 4), (1, [1.0, 2.0], *[None] * 4)], SCHEMA)
     found = bit_sliced.top_scores(few, few.vec_id == 0).collect()

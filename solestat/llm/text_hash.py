@@ -78,11 +78,18 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) ->
     """(hash of every word in order, bounds of the texts in them)."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
-    up, down = powers(max(PIECE_BYTES * 2, 1 << int(len(data)).bit_length()))
     first, last = word_places(data, bounds)
-    sums = np.cumsum(byte_values(fold_case)[data] * up[: len(data)])
-    before = np.where(first > 0, sums[first - 1], np.uint64(0))
-    return mixed((sums[last] - before) * down[first]), np.searchsorted(first, bounds)
+    found, values, at = np.empty(len(first), np.uint64), byte_values(fold_case), 0
+    while at < len(first):  # words of about PIECE_BYTES at a time, also within one long text
+        end = max(at + 1, int(np.searchsorted(last, first[at] + PIECE_BYTES)))
+        low, high = int(first[at]), int(last[end - 1]) + 1
+        up, down = powers(max(PIECE_BYTES * 2, 1 << (high - low).bit_length()))
+        sums = np.cumsum(values[data[low:high]] * up[: high - low])
+        starts = first[at:end] - low
+        before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+        found[at:end] = mixed((sums[last[at:end] - low] - before) * down[starts])
+        at = end
+    return found, np.searchsorted(first, bounds)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

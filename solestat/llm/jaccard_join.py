@@ -34,8 +34,11 @@ from solestat.functions.graph import connected_components
 from solestat.llm.text_hash import mixed, pieces, shingles, word_hashes
 from solestat.session import stored
 
-#: Shingles that one task searches at a time; a larger block is split into parts of this size.
-PART_SHINGLES = 2_000_000
+#: A block with more shingles is split into parts of this size, and searched by pairs of them.
+PART_SHINGLES = 1_000_000
+
+#: Small blocks are searched together until they have so many shingles.
+HELD_SHINGLES = 100_000
 
 
 def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
@@ -210,7 +213,7 @@ def search(members: DataFrame, words: int, percent: int) -> DataFrame:
             for _, data, bounds in pieces(batch.column(2)):
                 hashes, at = word_hashes(data, bounds)
                 for a, b in zip(at[:-1], at[1:]):
-                    if held >= PART_SHINGLES and names[row] != blocks[-1]:
+                    if held >= HELD_SHINGLES and names[row] != blocks[-1]:
                         yield found(ids, sets, blocks)
                         ids, sets, blocks, held = [], [], [], 0
                     grams = shingles(hashes[a:b], words)
@@ -247,11 +250,13 @@ def jaccard_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     sized = near.withColumnRenamed("node", "doc_id").join(sets.select("doc_id", "n_shingles"), "doc_id")
     parts = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).alias("parts"))
+    parts = stored(parts.where("parts > 1"), "large-blocks")  # few, and Spark knows it: no shuffle by component
     # a block of several parts is searched once for each two of them
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     members = (
         near.withColumnRenamed("node", "doc_id")
-        .join(parts, "component")
+        .join(parts, "component", "left")
+        .fillna(1, "parts")
         .withColumn("part", part)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
         .selectExpr("doc_id", "concat_ws('-', component, least(part, other), greatest(part, other)) as block")

@@ -20,15 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from solestat.llm.tokens import default_tokenizer, worker_encoder
+from solestat.llm.tokens import KEPT_WORDS, default_tokenizer, worker_encoder
 from solestat.session import stored
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: int, kept_words: int) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32): each document's ids and ``end_id``, cut so that all but the first piece are full."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = worker_encoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = worker_encoder(tokenizer, kept_words), np.uint32(end_id).tobytes()
         for batch in batches:
             rows: list[tuple] = []
             for some in range(0, len(batch), 1000):
@@ -110,7 +110,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
+def pack_documents(
+    documents: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, kept_words: int = KEPT_WORDS
+) -> DataFrame:
     """Place every document, tokenized and ended with ``end_id``, in sequences of at most ``capacity`` tokens.
 
     ``documents`` needs ``doc_id`` (BIGINT) and ``text``; other columns are
@@ -121,7 +123,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 2, capaci
     takes one token; a null doc_id stays null; each repeated row is packed;
     an empty table gives an empty result.
     """
-    return pack(stored(token_pieces(documents, tokenizer, end_id, capacity), "token-pieces"), capacity)
+    return pack(stored(token_pieces(documents, tokenizer, end_id, capacity, kept_words), "token-pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

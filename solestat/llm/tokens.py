@@ -14,6 +14,9 @@ MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How a byte-level vocabulary spells the bytes that don't print: as the characters from U+0100 on, in order.
 BYTE_NAMES = dict(zip([*range(33), *range(127, 161), 173], map(chr, range(256, 324))))
 
+#: Words whose ids a Python process keeps; they take about 400 bytes each.
+KEPT_WORDS = 600_000
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
@@ -21,9 +24,9 @@ def default_tokenizer() -> str:
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(file: str) -> Encoder:
+def worker_encoder(file: str, kept_words: int = KEPT_WORDS) -> Encoder:
     """The encoder of this Python process, so that a task goes on with the words of the tasks before it."""
-    return Encoder(file)
+    return Encoder(file, kept_words)
 
 
 class Encoder:
@@ -37,7 +40,7 @@ class Encoder:
     tokenizers of other kinds, are encoded whole.
     """
 
-    def __init__(self, file: str, kept_words: int = 600_000):
+    def __init__(self, file: str, kept_words: int = KEPT_WORDS):
         with open(file, encoding="utf-8") as source:
             about = json.load(source)
         splitter = about.get("pre_tokenizer") or {}

@@ -76,7 +76,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place all documents in sequences of 1024 tokens."""
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, default_tokenizer(), kept_words=200_000)  # the other stages need memory, too
 
 
 STAGES = [

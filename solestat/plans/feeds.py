@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solestat.operators import feed, partials
+from solestat.operators import feed, feed_drift, partials
 from solestat.operators.summary import design_rows
 from solestat.plans.incremental import IncrementalSummary
 from solestat.session import fresh_dir
@@ -19,6 +19,11 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def feed_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each day's arriving prices and ratings are from the purchase history."""
+    return feed_drift.drift_report(read_feed(spark, folder), read_purchases(spark, folder))
+
+
 def feed_accepted(spark: SparkSession, folder: str) -> DataFrame:
     return feed.accepted(read_feed(spark, folder))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solestat.operators import models
+from solestat.operators import models, next_purchase, recommendations
 from solestat.sources.tables import read_accounts, read_catalog, read_purchases
 
 
@@ -18,3 +18,13 @@ def circle_lover_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.taste_clusters(read_purchases(spark, folder))
+
+
+def design_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five colored shapes for each customer that they haven't bought yet."""
+    return recommendations.recommended_designs(read_purchases(spark, folder), read_catalog(spark, folder))
+
+
+def next_quarter_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's chance to buy again in the next quarter."""
+    return next_purchase.next_quarter_chances(read_purchases(spark, folder))

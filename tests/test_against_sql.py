@@ -12,8 +12,8 @@ import os
 
 import pytest
 
-from solestat.operators import accounts_sql, designs_sql, exports_sql, feed_sql, profile_sql, summary_sql
-from solestat.plans import accounts, designs, feeds, jobs, profiles, stores, streams, summaries
+from solestat.operators import accounts_sql, designs_sql, exports_sql, feed_sql, profile_sql, summary_sql, trends_sql
+from solestat.plans import accounts, designs, feeds, jobs, profiles, stores, streams, summaries, trends
 from tests.oracle import diff, duck_rows
 
 CASES = {
@@ -62,6 +62,9 @@ CASES = {
     "accounts_without_purchases": (accounts.accounts_without_purchases, accounts_sql.ACCOUNTS_WITHOUT_PURCHASES),
     "usual_name_accuracy": (accounts.usual_name_accuracy, accounts_sql.USUAL_NAME_ACCURACY),
     "niche_label_agreement": (accounts.niche_label_agreement, accounts_sql.NICHE_LABEL_AGREEMENT),
+    "monthly_sales_restatement": (trends.monthly_sales_restatement, trends_sql.MONTHLY_SALES_RESTATEMENT),
+    "niche_growth": (trends.niche_growth, trends_sql.NICHE_GROWTH),
+    "cohort_retention": (trends.cohort_retention, trends_sql.COHORT_RETENTION),
     "summary_job": (jobs.summary_job, summary_sql.CUSTOMER_SUMMARY),
     "custom_summary_job": (jobs.custom_summary_job, summary_sql.WHOLE_WORD_SUMMARY),
     "summary_grouped_map": (summaries.summary_grouped_map, summary_sql.CUSTOMER_SUMMARY),

@@ -22,6 +22,9 @@ CIRCLE = "circle"
 # Fixed-point type for sums of prices: exact and independent of row order.
 EXACT_SUM_TYPE = "decimal(38,9)"
 
+# The same for single-precision values: a float in [0, 64) is a multiple of 2^-24 at worst, which 24 decimals hold exactly.
+FLOAT_SUM_TYPE = "decimal(38,24)"
+
 _KEY_ORDER = ("shoe_rating", "purchase_date", "shoe_description", "shoe_price", "customer_name", "customer_id")
 
 
@@ -46,16 +49,21 @@ def key_to_purchase(key: Column) -> Column:
     return F.when(key.isNotNull(), row)
 
 
-def exact_sum(column: str | Column) -> Column:
-    """Sum in fixed point of the values that fit it: exact for up to nine decimals, whatever the order of rows."""
+def words(description: str = "shoe_description") -> Column:
+    """The words of a design in lower case, split at white space of any kind."""
+    return F.split(F.lower(description), r"(?U)\s+")
+
+
+def exact_sum(column: str | Column, kind: str = EXACT_SUM_TYPE) -> Column:
+    """Sum in fixed point of the values that fit ``kind``: exact for up to its number of decimals, whatever the order of rows."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.sum(c.try_cast(EXACT_SUM_TYPE))
+    return F.sum(c.try_cast(kind))
 
 
-def rest_sum(column: str | Column) -> Column:
+def rest_sum(column: str | Column, kind: str = EXACT_SUM_TYPE) -> Column:
     """DOUBLE sum of the values that ``exact_sum`` can't hold, such as an infinite price; NULL without any."""
     c = F.col(column) if isinstance(column, str) else column
-    return F.sum(F.when(c.try_cast(EXACT_SUM_TYPE).isNull(), c.cast("double")))
+    return F.sum(F.when(c.try_cast(kind).isNull(), c.cast("double")))
 
 
 def total(exact: Column, rest: Column) -> Column:
@@ -63,9 +71,9 @@ def total(exact: Column, rest: Column) -> Column:
     return F.when(rest.isNull(), exact.cast("double")).otherwise(rest + F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
-def exact_total(column: str | Column) -> Column:
+def exact_total(column: str | Column, kind: str = EXACT_SUM_TYPE) -> Column:
     """Sum of all values of a column as DOUBLE, added up in fixed point as far as they fit it."""
-    return total(exact_sum(column), rest_sum(column))
+    return total(exact_sum(column, kind), rest_sum(column, kind))
 
 
 def ratio(total: Column, count: Column) -> Column:

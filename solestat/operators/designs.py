@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solestat.functions.columns import exact_sum
+from solestat.functions.columns import FLOAT_SUM_TYPE, exact_sum, exact_total, ratio, rest_sum, total, words
 from solestat.session import shared_dir
 from solestat.sources.schema import PURCHASE_COLUMNS
 
@@ -49,8 +49,7 @@ def _literal_array(values) -> Column:
 def matched(tokens, description: str = "shoe_description") -> Column:
     """Distinct tokens (lower case) that some word of the description equals, ignoring case, sorted."""
     wanted = _literal_array(sorted({t.lower() for t in tokens}))
-    pieces = F.split(F.lower(F.col(description)), r"\s+")
-    return F.array_sort(F.array_intersect(pieces, wanted))
+    return F.array_sort(F.array_intersect(words(description), wanted))
 
 
 def _shape_sets(purchases: DataFrame, vocab: "Vocabulary", *aggs: Column) -> DataFrame:
@@ -64,7 +63,7 @@ def _shape_sets(purchases: DataFrame, vocab: "Vocabulary", *aggs: Column) -> Dat
 
 def token_counts(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog token: matching words over all rows and rows with at least one; unseen tokens get 0."""
-    pieces = purchases.select(F.split(F.lower(F.col("shoe_description")), r"\s+").alias("_pieces"))
+    pieces = purchases.select(words().alias("_pieces"))
     # a row counts once per token: at the token's first position among the row's words
     per_word = (
         pieces.select(F.posexplode("_pieces").alias("_pos", "_w"), "_pieces")
@@ -82,11 +81,6 @@ def token_counts(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _whole(column: str, kind: str = "_kind", marker: str = "all") -> Column:
-    """The value of ``column`` on the marker row, spread over the (few) result rows."""
-    return F.max(F.when(F.col(kind) == marker, F.col(column))).over(Window.partitionBy())
-
-
 def _catalog_shapes(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("kind") == "shape").select(F.col("token").alias("shape"), F.lower("token").alias("_a"))
 
@@ -94,52 +88,23 @@ def _catalog_shapes(catalog: DataFrame) -> DataFrame:
 def shape_effects(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per catalog shape: rows with and without it, and their mean price and rating.
 
-    Each row yields one item for the whole table and one per shape it
-    contains; one aggregation over the items gives the totals and the
-    per-shape sums (at most one group per shape plus one). The rows
-    without a shape are the difference, taken on exact fixed-point sums so
-    it equals summing those rows directly.
+    The purchases are summed up per distinct set of shapes first. Each shape then
+    splits these few sums into those with it and those without, so
+    neither side is a difference of the other, and an infinite price stays on its side.
     """
     vocab = vocabulary(catalog)
-    items = F.concat(
-        F.array(F.struct(F.lit("all").alias("_kind"), F.lit(None).cast("string").alias("_a"))),
-        F.transform("_s", lambda a: F.struct(F.lit("shape").alias("_kind"), a.alias("_a"))),
-    )
-    sets = _shape_sets(purchases, vocab, exact_sum("shoe_price").alias("_sp"), exact_sum("shoe_rating").alias("_sr"))
-    per_item = (
-        sets.select(F.explode(items).alias("_item"), "_rows", "_sp", "_sr")
-        .groupBy(F.col("_item._kind").alias("_kind"), F.col("_item._a").alias("_a"))
-        .agg(F.sum("_rows").alias("_n"), F.sum("_sp").alias("_p"), F.sum("_sr").alias("_r"))
-    )
-    zeros = _catalog_shapes(catalog).select(
-        F.lit("shape").alias("_kind"), "_a", "shape",
-        F.lit(0).cast("bigint").alias("_n"), F.lit(0).cast("decimal(38,9)").alias("_p"),
-        F.lit(0).cast("decimal(38,9)").alias("_r"),
-    )
-    merged = (
-        per_item.unionByName(zeros, allowMissingColumns=True)
-        .groupBy("_kind", "_a")
-        .agg(F.max("shape").alias("shape"), F.sum("_n").alias("_n"), F.sum("_p").alias("_p"), F.sum("_r").alias("_r"))
-    )
-    with_totals = merged.select(
-        "shape", "_kind", "_n", "_p", "_r",
-        _whole("_n").alias("_tn"), _whole("_p").alias("_tp"), _whole("_r").alias("_tr"),
-    ).where((F.col("_kind") == "shape") & F.col("shape").isNotNull())
-    with_rows = F.col("_n").cast("bigint")
-    without_rows = (F.coalesce("_tn", F.lit(0)) - F.col("_n")).cast("bigint")
-
-    def mean(total: Column, n: Column) -> Column:
-        return F.when(n > 0, total.cast("double") / n.cast("double"))
-
-    return with_totals.select(
-        "shape",
-        with_rows.alias("with_rows"),
-        without_rows.alias("without_rows"),
-        mean(F.col("_p"), with_rows).alias("avg_price_with"),
-        mean(F.col("_r"), with_rows).alias("avg_rating_with"),
-        mean(F.col("_tp") - F.col("_p"), without_rows).alias("avg_price_without"),
-        mean(F.col("_tr") - F.col("_r"), without_rows).alias("avg_rating_without"),
-    )
+    values = ("shoe_price", "shoe_rating")
+    sums = [f(value).alias(f"{value}_{name}") for value in values for name, f in (("exact", exact_sum), ("rest", rest_sum))]
+    shapes = _literal_array(sorted({shape.lower() for shape in vocab.shapes}))
+    sets = _shape_sets(purchases, vocab, *sums).withColumn("_a", F.explode(shapes))
+    has = F.coalesce(F.array_contains("_s", F.col("_a")), F.lit(False))
+    columns = {"with_rows": F.sum(F.when(has, F.col("_rows"))), "without_rows": F.sum(F.when(~has, F.col("_rows")))}
+    for side, chosen in (("with", has), ("without", ~has)):
+        for value, name in zip(values, ("price", "rating")):
+            parts = [F.sum(F.when(chosen, F.col(f"{value}_{part}"))) for part in ("exact", "rest")]
+            columns[f"avg_{name}_{side}"] = ratio(total(*parts), columns[f"{side}_rows"])
+    effects = sets.groupBy("_a").agg(*[column.alias(name) for name, column in columns.items()])
+    return _catalog_shapes(catalog).join(effects, "_a", "left").fillna(0, ["with_rows", "without_rows"]).select("shape", *columns)
 
 
 def shape_pairs(purchases: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -251,12 +216,12 @@ def store_mix(receipts: DataFrame, catalog: DataFrame) -> DataFrame:
     never sold are left out (no shop-by-word cross product); revenue sums
     are exact.
     """
-    words = F.array_distinct(F.split(F.lower("shoe_description"), r"\s+"))
-    items = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(words, F.array().cast("array<string>")))
+    distinct = F.array_distinct(words())
+    items = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(distinct, F.array().cast("array<string>")))
     counts = (
         receipts.select("store_code", F.explode(items).alias("_w"), F.col("shoe_price").cast("double").alias("_p"))
         .groupBy("store_code", "_w")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("_p").cast("decimal(38,24)")).alias("_rev"))
+        .agg(F.count(F.lit(1)).alias("_n"), exact_total("_p", FLOAT_SUM_TYPE).alias("_rev"))
     )
     shop = Window.partitionBy("store_code")
     with_totals = counts.select(
@@ -272,8 +237,6 @@ def store_mix(receipts: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("_n").alias("receipts_with"),
         F.col("_tn").alias("receipts"),
         (F.col("_n") / F.col("_tn")).alias("receipt_share"),
-        F.col("_rev").cast("double").alias("revenue_with"),
-        F.when(F.col("_trev") != 0, F.col("_rev").cast("double") / F.col("_trev").cast("double")).alias(
-            "revenue_share"
-        ),
+        F.col("_rev").alias("revenue_with"),
+        F.when(F.col("_trev") != 0, F.col("_rev") / F.col("_trev")).alias("revenue_share"),
     )

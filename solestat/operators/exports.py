@@ -9,15 +9,12 @@ rounded back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solestat.functions.columns import FLOAT_SUM_TYPE, exact_total
 from solestat.sources.schema import PURCHASE_SCHEMA, conform
 
-# Exact sums of single-precision values widened to DOUBLE: a float in [0, 64)
-# is a multiple of 2^-24 at worst, which 24 decimals represent exactly.
-FLOAT_SUM_TYPE = "decimal(38,24)"
-
 _EXPORT_CONTENT = (
     "store_code",
     "till_no",
@@ -64,27 +61,22 @@ def first_export_of(exports: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     )
 
 
-def float_sum(column: str) -> Column:
-    """Exact sum of a single-precision column taken as DOUBLE."""
-    return F.sum(F.col(column).cast("double").cast(FLOAT_SUM_TYPE))
-
-
 def daily_sales(exports: DataFrame) -> DataFrame:
     """Receipts, customers, revenue and mean rating per shop and purchase day, each receipt once."""
     receipts = first_exports(exports)
     per_day = receipts.groupBy("store_code", "purchase_date").agg(
         F.count(F.lit(1)).alias("receipts"),
         F.count_distinct("customer_id").alias("customers"),
-        float_sum("shoe_price").alias("_revenue"),
-        float_sum("shoe_rating").alias("_ratings"),
+        exact_total(F.col("shoe_price").cast("double"), FLOAT_SUM_TYPE).alias("revenue"),
+        exact_total(F.col("shoe_rating").cast("double"), FLOAT_SUM_TYPE).alias("_ratings"),
     )
     return per_day.select(
         "store_code",
         "purchase_date",
         "receipts",
         "customers",
-        F.col("_revenue").cast("double").alias("revenue"),
-        (F.col("_ratings") / F.col("receipts")).cast("double").alias("average_rating"),
+        "revenue",
+        (F.col("_ratings") / F.col("receipts")).alias("average_rating"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solestat.functions.columns import is_circle, is_star
+from solestat.functions.columns import is_circle, is_star, words
 from solestat.operators.designs import vocabulary
 from solestat.session import stored
 from solestat.sources.schema import PURCHASE_COLUMNS
@@ -36,8 +36,7 @@ def held_out(*columns: str, percent: int = TEST_PERCENT) -> Column:
 
 def _token_flags(tokens, description: str = "shoe_description") -> list[Column]:
     """One 0/1 column per token: some word of the description equals it, ignoring case."""
-    pieces = F.split(F.lower(F.col(description)), r"\s+")
-    return [F.array_contains(pieces, F.lit(t.lower())).cast("double").alias(f"_t{i}") for i, t in enumerate(tokens)]
+    return [F.array_contains(words(description), F.lit(t.lower())).cast("double").alias(f"_t{i}") for i, t in enumerate(tokens)]
 
 
 def rating_model(purchases: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solestat.functions.columns import EXACT_SUM_TYPE, exact_sum, is_star, key_to_purchase, rating_key, ratio, rest_sum, total
-from solestat.operators.summary import SUMMARY_COLUMNS, designs_or_empty, niche_sets
+from solestat.operators.summary import SUMMARY_COLUMNS, with_designs
 
 PARTIAL_KEYS = ("customer_id", "customer_name")
 
@@ -80,6 +80,7 @@ def finish(merged: DataFrame, designs: DataFrame) -> DataFrame:
         F.max("best").alias("_best"),
         F.min("worst").alias("_worst"),
         F.max("best_star").alias("_best_star"),
+        F.bool_or("has_star").alias("has_star"),
     )
     name = F.col("_usual.name")
     summary = fixed.select(
@@ -92,14 +93,17 @@ def finish(merged: DataFrame, designs: DataFrame) -> DataFrame:
         key_to_purchase(F.col("_best")).alias("best_shoe"),
         key_to_purchase(F.col("_worst")).alias("worst_shoe"),
         key_to_purchase(F.col("_best_star")).alias("best_star_shoe"),
+        "has_star",
     )
-    return summary.join(niche_sets(designs, ("customer_id",)), "customer_id", "left").select(*SUMMARY_COLUMNS)
+    niche = F.when(F.size("circle_lover_designs") > 0, F.col("circle_lover_designs"))
+    found = with_designs(summary, designs, ("customer_id",)).withColumn("circle_lover_designs", niche)
+    return found.select(*SUMMARY_COLUMNS)
 
 
 def public(parts: DataFrame, designs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Partial rows in the published layout, each with its set of circle designs, or NULL if it has a star row."""
     keys = (*by, *PARTIAL_KEYS)
-    return parts.join(niche_sets(designs, keys, "_designs"), list(keys), "left").select(
+    return with_designs(parts, designs, keys, "_designs").select(
         *keys,
         F.col("rows").cast("bigint").alias("rows"),
         total(F.col("price_sum"), F.col("price_rest")).alias("price_sum"),
@@ -108,5 +112,5 @@ def public(parts: DataFrame, designs: DataFrame, by: tuple[str, ...] = ()) -> Da
         key_to_purchase(F.col("worst")).alias("worst"),
         key_to_purchase(F.col("best_star")).alias("best_star"),
         "has_star",
-        designs_or_empty(F.col("has_star"), "_designs").alias("circle_designs"),
+        F.when(~F.col("has_star"), F.col("_designs")).alias("circle_designs"),
     )

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solestat.functions.columns import words
 from solestat.operators.designs import vocabulary
 from solestat.session import stored
 
@@ -24,7 +25,7 @@ def bought_items(purchases: DataFrame, items: list[tuple[str, str]]) -> DataFram
 
     A purchase holds an item if the color is directly followed by the shape, in any case.
     """
-    designs = purchases.select("customer_id", F.split(F.lower("shoe_description"), r"(?U)\s+").alias("words")).distinct()
+    designs = purchases.select("customer_id", words().alias("words")).distinct()
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
     numbers = {f"{color} {shape}".lower(): F.lit(n) for n, (color, shape) in enumerate(items)}
     known = F.array_intersect(pairs, F.array(*map(F.lit, numbers)).cast("array<string>"))
@@ -48,8 +49,8 @@ def recommended_designs(purchases: DataFrame, catalog: DataFrame, count: int = 5
     has. The first decides for customers without an item, and tempers rare coincidences for the others. Ties
     go to the first color and shape. Customers who have bought every item have no row.
     """
-    words = vocabulary(catalog)
-    items = [(color, shape) for color in words.colors for shape in words.shapes]
+    known = vocabulary(catalog)
+    items = [(color, shape) for color in known.colors for shape in known.shapes]
     customers = stored(bought_items(purchases, items), "bought-items")
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

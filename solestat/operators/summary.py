@@ -11,12 +11,15 @@ Plan shape. Counts, first date, price sum, the best, worst and star rows and
 the usual name are one ``groupBy`` of built-in aggregates that combine before
 the shuffle, so a customer with a third of all rows reaches it as one buffer
 per task. Designs are not aggregated there: a second, filtered pass takes the
-distinct (customer, circle design) pairs, drops those of customers with a star
-row, and only then builds the sets that are part of the answer.
+distinct (customer, circle design) pairs. They meet only summaries without a star
+row, and only then become the sets that are part of the answer.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,9 +70,19 @@ def niche_sets(rows: DataFrame, keys: tuple[str, ...], out: str = "circle_lover_
     )
 
 
-def designs_or_empty(has_star: Column, designs: str) -> Column:
-    """NULL for a key with a star row, else its designs, possibly none."""
-    return F.when(~has_star, F.coalesce(designs, F.array().cast("array<string>")))
+def with_designs(rows: DataFrame, designs: DataFrame, keys: tuple[str, ...], out: str = "circle_lover_designs") -> DataFrame:
+    """Add to each of ``rows`` without a star row its sorted distinct designs of ``design_rows``; the others get none.
+
+    ``rows`` has one row per ``keys``, with ``has_star``. Both sides arrive by the same keys, so the
+    designs are collected where they are joined.
+    """
+    pairs = designs.where(F.col("shoe_description").isNotNull()).select(*keys, F.col("shoe_description").alias("_design")).distinct()
+    pairs = pairs.withColumnsRenamed({key: f"_of_{key}" for key in keys})
+    same = reduce(and_, [F.col(key) == F.col(f"_of_{key}") for key in keys])
+    others = [name for name in rows.columns if name not in keys]
+    joined = rows.join(pairs, same & ~F.col("has_star"), "left").groupBy(*keys)
+    collected = F.array_sort(F.collect_list("_design")).alias(out)
+    return joined.agg(F.first(F.struct(*others)).alias("_row"), collected).select(*keys, "_row.*", out)
 
 
 def summary_column(rules: str = "v2", star: Column | None = None) -> Column:
@@ -108,12 +121,10 @@ def summary_by(
 ) -> DataFrame:
     """The summary for each combination of the columns ``keys``, such as the customer and a calendar month."""
     fixed = purchases.groupBy(*keys).agg(summary_column(rules, star).alias("_s")).select(*keys, "_s.*")
-    designs = niche_sets(design_rows(purchases, keys, star, circle), keys)
-    joined = fixed.join(designs, list(keys), "left")
-    if rules == "v1":
-        shown = designs_or_empty(F.col("has_star"), "circle_lover_designs")
-        joined = joined.withColumn("circle_lover_designs", shown)
-    return joined.select(*keys, *SUMMARY_COLUMNS[1:])
+    found = with_designs(fixed, design_rows(purchases, keys, star, circle), keys)
+    shown = ~F.col("has_star") if rules == "v1" else F.size("circle_lover_designs") > 0
+    found = found.withColumn("circle_lover_designs", F.when(shown, F.col("circle_lover_designs")))
+    return found.select(*keys, *SUMMARY_COLUMNS[1:])
 
 
 def customer_summary(purchases: DataFrame, rules: str = "v2") -> DataFrame:

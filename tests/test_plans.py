@@ -23,15 +23,20 @@ def _exchanges(plan: str) -> int:
     return plan.count("Exchange hashpartitioning") + plan.count("Exchange rangepartitioning")
 
 
-def test_summary_collects_designs_only_after_dropping_customers_with_a_star(spark, tables):
+def _scans(plan: str) -> int:
+    return plan.count("FileScan parquet")
+
+
+def test_summary_reads_the_purchases_twice_and_collects_designs_of_customers_without_a_star(spark, tables):
     purchases = read_purchases(spark, os.path.join(tables, "sf0.001"))
     for rules in ("v1", "v2"):
         plan = _plan(summary.customer_summary(purchases, rules))
         lines = plan.splitlines()
-        collected = [i for i, line in enumerate(lines) if "collect_list(shoe_description" in line]
-        dropped = [i for i, line in enumerate(lines) if "LeftAnti" in line]
-        # a plan is printed from its result down to its scans: the anti join runs below every collection
-        assert collected and len(dropped) == 1 and max(collected) < dropped[0], plan
+        collected = [i for i, line in enumerate(lines) if "collect_list(_design" in line]
+        joined = [i for i, line in enumerate(lines) if "LeftOuter" in line and "NOT" in line and "has_star" in line]
+        # a plan is printed from its result down to its scans: the join leaves the others' designs out below every collection
+        assert collected and len(joined) == 1 and max(collected) < joined[0], plan
+        assert _scans(plan) == 2, plan
         assert "collect_set(shoe_description" not in plan and "collect_set(CASE" not in plan, plan
         assert _exchanges(plan) <= 4, plan
         assert "Python" not in plan and "Arrow" not in plan, plan
@@ -45,7 +50,7 @@ def test_partial_rows_are_one_shuffle_of_fixed_size_rows(spark, tables):
 
 def test_feed_summary_is_at_most_six_shuffles(spark, tables):
     plan = _plan(feed_summary(spark, os.path.join(tables, "sf0.001")))
-    assert _exchanges(plan) <= 6, plan
+    assert _exchanges(plan) <= 6 and _scans(plan) == 2, plan
 
 
 def test_generator_shuffles_only_the_accounts(spark, tables):

@@ -58,7 +58,7 @@ class IncrementalSummary:
         return newest[0].asDict() if newest else None
 
     def _commit(self, was: dict | None, **changes) -> dict:
-        empty = {"step": 0, "last_batch": 0, "partials": [], "designs": [], "summary": [], "waiting": [], "quarantine": []}
+        empty = {"step": 0, "last_batch": None, "partials": [], "designs": [], "summary": [], "waiting": [], "quarantine": []}
         record = (was or empty) | changes | {"version": was["version"] + 1 if was else 0}
         row = self.spark.createDataFrame([record], RECORD).coalesce(1)
         row.write.parquet(f"{self.state_dir}/commits/{record['version']:09d}-{uuid.uuid4().hex[:8]}")
@@ -145,7 +145,8 @@ class IncrementalSummary:
         Only the bounds of the batch ids are brought to the driver, never rows.
         """
         commit = self._require()
-        pending = feed.where(F.col("batch_id") > commit["last_batch"])
+        done = commit["last_batch"]
+        pending = feed if done is None else feed.where(F.col("batch_id") > done)
         first, last = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
         while first is not None and first <= last:
             upto = min(first + batches_per_step - 1, last)

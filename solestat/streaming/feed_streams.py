@@ -69,7 +69,13 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Write one micro-batch to ``path/_mb=<batch_id>``, replacing an earlier attempt of it."""
+    """Write one micro-batch to ``path/_mb=<batch_id>``, replacing an earlier attempt of it.
+
+    A micro-batch without rows leaves no file, so the table begins with an empty file that tells its columns.
+    """
+    layout = "/".join([path, f"{BATCH_PARTITION}=-1", *[f"{name}=0" for name in partitions]])
+    if not path_exists(df.sparkSession, f"{layout}/_SUCCESS"):
+        df.sparkSession.createDataFrame([], df.drop(*partitions).schema).write.mode("overwrite").parquet(layout)
     (
         df.withColumn(BATCH_PARTITION, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -220,10 +226,8 @@ class HourlyFeedCounts(_ReducedFeedJob):
         complete = counts.where(F.col("window_start") < F.lit(newest)).join(changed, "window_start", "left_semi")
         _write_batch(self._per_hour(complete), self.published_path, batch_id)
 
-    def published(self) -> DataFrame | None:
-        """The complete hours, each as it was published last; None before the first."""
-        if not path_exists(self.spark, self.published_path):
-            return None
+    def published(self) -> DataFrame:
+        """The complete hours, each as it was published last."""
         last = Window.partitionBy("window_start").orderBy(F.desc(BATCH_PARTITION))
         versions = self.spark.read.parquet(self.published_path).withColumn("_turn", F.row_number().over(last))
         return versions.where("_turn = 1").drop("_turn", BATCH_PARTITION)
@@ -233,9 +237,7 @@ class HourlyFeedCounts(_ReducedFeedJob):
         counts = self.spark.read.parquet(self.counts_path)
         newest = counts.agg(F.max("window_start")).first()[0]
         hours = self._per_hour(counts.where(F.col("window_start") == F.lit(newest)))
-        published = self.published()
-        if published is not None:
-            hours = published.unionByName(hours)
+        hours = self.published().unionByName(hours)
         end = F.col("window_start") + F.expr("interval 1 hour")
         return hours.select("window_start", end.alias("window_end"), "rows", "accepted", "customers", "late")
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from solestat.operators.feed import accepted
 from solestat.operators.feed_sql import INCREMENTAL_SUMMARY
 from solestat.plans.incremental import IncrementalSummary
 from solestat.sources.schema import PURCHASE_COLUMNS
@@ -32,3 +35,14 @@ def test_small_steps_with_compaction_and_restart(spark, tables):
     assert not problem, problem
     again = IncrementalSummary(spark, state).apply_feed(feed, batches_per_step=250)
     assert again["step"] == last["step"]
+
+
+def test_the_first_batch_may_have_any_number(spark, tables):
+    feed = read_feed(spark, os.path.join(tables, "sf0.001")).where("customer_id is not null")
+    first = feed.agg({"batch_id": "min"}).first()[0]
+    for number in (0, -3):
+        job = IncrementalSummary(spark, tempfile.mkdtemp(prefix="solestat-incremental-"))
+        job.start()
+        job.apply_feed(feed.where(f"batch_id = {first}").withColumn("batch_id", F.lit(number).cast("bigint")))
+        customers = accepted(feed.where(f"batch_id = {first}")).select("customer_id").distinct()
+        assert job.summary().count() == customers.count() > 0

@@ -119,3 +119,20 @@ def test_a_row_of_an_earlier_hour_is_counted_and_its_hour_published_again(spark)
     land("b", 8)
     job.run_available()
     assert hours(job.published()) == {8: 2, 9: 1} and hours(job.counts()) == {8: 2, 9: 1, 12: 1}
+
+
+def test_small_feeds_have_results(spark):
+    """One hour of plain designs without a rejected row: no complete hour, no star or circle, an empty quarantine."""
+    root = tempfile.mkdtemp(prefix="solestat-stream-")
+    at = datetime.datetime(2023, 1, 1, 8, 30, tzinfo=datetime.timezone.utc)
+    rows = [(1, at, 5, "Ada", at.date(), "plain red", 20.0, 5.0)]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(os.path.join(root, "landing"))
+    jobs = {make: make(spark, os.path.join(root, "landing"), os.path.join(root, make.__name__)) for make, *_ in JOBS.values()}
+    for job in jobs.values():
+        job.run_available()
+    assert [(row.rows, row.accepted) for row in jobs[HourlyFeedCounts].counts().collect()] == [(1, 1)]
+    assert jobs[HourlyFeedCounts].published().count() == 0
+    (summary,) = jobs[StreamingFeedSummary].summary().collect()
+    assert (summary.customer_id, summary.total_purchases, summary.circle_lover_designs) == (5, 1, None)
+    assert jobs[StreamingFeedSummary].quarantine().count() == jobs[FeedIngest].quarantine().count() == 0
+    assert jobs[FeedDedup].first_arrivals().count() == jobs[FeedBatchReport].report().count() == 1

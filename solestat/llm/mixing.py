@@ -31,8 +31,22 @@ SHARES = 512
 #: Slots are made in runs of so many, so that no array grows with the corpus.
 RUN = 10_000
 
-#: Primes just below 2**29: stepping by one of them visits all blocks of a source, unless it divides their number.
-STEPS = (536870909, 536870879)
+#: Rounds of swaps that shuffle the blocks of a source.
+ROUNDS = 32
+
+
+def shuffled(place: Column, count: Column, *key: Column | str) -> Column:
+    """The place below ``count`` that a pseudorandom permutation, another one for each ``key``, gives to ``place``.
+
+    In each round all places are paired at random, and a hash of the pair says whether its two places are swapped. So
+    every place is computed by itself, for any ``count``.
+    """
+
+    def swapped(at: Column, turn: Column) -> Column:
+        other = F.pmod(F.xxhash64(*key, turn) - at, count)
+        return F.when(F.xxhash64(*key, turn, F.greatest(at, other)) % 2 == 0, other).otherwise(at)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), place.cast("bigint"), swapped)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
@@ -111,11 +125,9 @@ class Mixture:
         )
         slot = F.explode(F.expr(f"sequence(run * {RUN}, least(slots, (run + 1) * {RUN}) - 1)"))
         made = runs.repartition("source_no", "run").withColumn("slot", slot).withColumn("pass", F.expr("slot div blocks"))
-        step = F.when(F.col("blocks") % STEPS[0] != 0, STEPS[0]).otherwise(STEPS[1])
-        shift = F.pmod(F.xxhash64("source_no", "pass", F.lit(self.seed)), "blocks")
         return made.select(
             "source_no",
-            F.pmod((F.col("slot") % F.col("blocks")) * step + shift, "blocks").alias("at"),
+            shuffled(F.col("slot") % F.col("blocks"), F.col("blocks"), "source_no", "pass", F.lit(self.seed)).alias("at"),
             "pass",
             F.pmod(F.xxhash64("source_no", "slot", F.lit(self.seed)), F.lit(self.shards)).alias("shard"),
         )

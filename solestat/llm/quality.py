@@ -33,11 +33,12 @@ def ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         words, at = word_hashes(data, bounds, fold_case=False)
         found = np.zeros((len(words), 3), np.uint64)
         if len(words):
-            _, last = word_places(data, bounds)
+            first, last = word_places(data, bounds)
             found[:, 0] = words
             found[1:, 1] = np.where(words[1:] == words[:-1], 1, words[:-1] * np.uint64(3) + words[1:])
             found[at[:-1][at[:-1] < at[1:]], 1] = 2  # the first word of a text
-            found[:, 2] = data[last].astype(np.uint64) << np.uint64(8) | data[np.maximum(last, 1) - 1]
+            before = np.where(last > first, data[np.maximum(last, 1) - 1], 0)  # nothing before a word of one byte
+            found[:, 2] = data[last].astype(np.uint64) << np.uint64(8) | before.astype(np.uint64)
         yield (mixed(found) >> np.uint64(64 - 18)).astype(np.int32).ravel(), 3 * at
 
 

@@ -3,9 +3,9 @@
 Each host has a tree of path templates. Level by level, a segment that many of
 the URLs in its place share stays as it is; all others, such as numbers and
 titles, are variable and become ``*``. URLs that a rule decides are the labelled
-ones. Branches of one parent whose labelled URLs are blocked at rates that could as well be
+ones; where they disagree within a template, the tree grows on below it. Branches of one parent whose labelled URLs are blocked at rates that could as well be
 equal are merged, so that small branches are judged on more evidence. A template
-is rejected if the smoothed share of blocked URLs in its branch is high, and its
+is rejected if the smoothed share of blocked URLs in its branch is high and enough of its own URLs are labelled, and its
 URLs without a rule of their own are blocked.
 
 Everything is a DataFrame expression.
@@ -45,30 +45,41 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule], part: int |
     return F.coalesce(*fits, F.lit(None).cast("string"))
 
 
-def with_templates(urls: DataFrame, depth: int, least_share: float) -> DataFrame:
-    """Add ``parent`` and ``template`` to (host, path, ...); segments below ``depth`` levels are left out."""
+def undecided(rows: DataFrame, level: int) -> bool:
+    """Whether a template has both blocked and allowed URLs that go on at ``level``."""
+    verdicts = rows.where(F.size("segments") > level).groupBy("host", "template").agg(F.min("ruled").alias("a"), F.max("ruled").alias("b"))
+    return not verdicts.where("a != b").isEmpty()
+
+
+def with_templates(urls: DataFrame, depth: int, least_share: float, least_urls: int) -> DataFrame:
+    """Add ``parent`` and ``template`` to (host, path, ruled, ...), of ``depth`` levels and more where labelled URLs disagree."""
     rows = urls.withColumn("segments", F.split(F.substring("path", 2, 1 << 30), "/")).withColumns(
         {"parent": F.lit(""), "template": F.lit("")}
     )
-    for level in range(depth):
+    level = 0
+    while level < depth or undecided(rows, level):
         rows = stored(rows.withColumn("segment", F.get("segments", F.lit(level))), "url-templates")
         node = ["host", "template"]
         counts = rows.where("segment is not null").groupBy(*node, "segment").agg(F.count("*").alias("n"))
         totals = counts.groupBy(*node).agg(F.sum("n").alias("total"))
-        shared = counts.join(totals, node).where((F.col("n") > 1) & (F.col("n") >= least_share * F.col("total")))
+        many = (F.col("n") >= least_share * F.col("total")) | (F.col("n") >= least_urls)
+        shared = counts.join(totals, node).where((F.col("n") > 1) & many)
         shared = shared.select(*node, "segment", F.lit(True).alias("shared"))
         name = F.when(F.col("shared"), F.col("segment")).otherwise("*")
         longer = F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat("template", F.lit("/"), name))
         parent = F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template"))
         rows = rows.join(shared, [*node, "segment"], "left").withColumns({"parent": parent, "template": longer})
-        rows = rows.drop("shared", "segment")
+        rows, level = rows.drop("shared", "segment"), level + 1
     return stored(rows.drop("segments"), "url-templates")
 
 
-def rejected_templates(labelled: DataFrame, purity: float, prior_urls: float) -> DataFrame:
+def rejected_templates(urls: DataFrame, purity: float, prior_urls: float, least_known: float) -> DataFrame:
     """(host, template) of the branches with too many blocked URLs, from (host, parent, template, blocked)."""
-    usual = labelled.agg(F.avg("blocked")).first()[0] or 0.0
-    leaves = labelled.groupBy("host", "parent", "template").agg(F.count("*").alias("n"), F.sum("blocked").alias("b"))
+    usual = urls.agg(F.avg("blocked")).first()[0] or 0.0
+    leaves = urls.groupBy("host", "parent", "template").agg(
+        F.count("*").alias("urls"), F.count("blocked").alias("n"), F.sum("blocked").alias("b")
+    )
+    leaves = leaves.where((F.col("n") > 0) & (F.col("n") >= least_known * F.col("urls")))
     siblings = Window.partitionBy("host", "parent").orderBy(F.col("b") / F.col("n"), "template")
     before_n, before_b = F.lag("n").over(siblings), F.lag("b").over(siblings)
     both = (F.col("b") + before_b) / (F.col("n") + before_n)
@@ -86,6 +97,8 @@ def judge_urls(
     rules: Sequence[Rule],
     depth: int = 3,
     least_share: float = 0.05,
+    least_urls: int = 20,
+    least_known: float = 0.1,
     purity: float = 0.8,
     prior_urls: float = 5,
 ) -> DataFrame:
@@ -94,16 +107,17 @@ def judge_urls(
     ``verdict`` is that of the longest rule that fits, or else ``block`` if the
     URL's template is rejected and ``allow`` if not. A template is rejected if at least
     ``purity`` of its branch is blocked, counting ``prior_urls`` more URLs at the
-    overall rate. A null URL or one without ``://`` has an empty host and path. Repeated rows are
+    overall rate, and rules decide at least ``least_known`` of its own URLs. A segment stays as it is if it has ``least_share`` of the URLs in
+    its place or ``least_urls`` of them. A null URL or one without ``://`` has an empty host and path. Repeated rows are
     judged each; other columns are ignored; an empty table gives an empty result.
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     host, path = F.col("host"), F.col("path")
     ruled = urls.withColumns({"rule": longest_rule(host, path, rules), "ruled": longest_rule(host, path, rules, 0)})
-    rows = with_templates(ruled, depth, least_share)
-    labelled = rows.where("ruled is not null").withColumn("blocked", (F.col("ruled") == "block").cast("int"))
-    rejected = rejected_templates(labelled, purity, prior_urls).distinct().withColumn("learned", F.lit("block"))
+    rows = with_templates(ruled, depth, least_share, least_urls)
+    labelled = rows.withColumn("blocked", (F.col("ruled") == "block").cast("int"))
+    rejected = rejected_templates(labelled, purity, prior_urls, least_known).distinct().withColumn("learned", F.lit("block"))
     return rows.join(rejected, ["host", "template"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("ruled", "learned", F.lit("allow")).alias("verdict"), "template"
     )

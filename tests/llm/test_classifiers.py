@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pyspark.sql.functions as F
 import pytest
 
 from solestat.llm.language_id import held_out, identify, language_model
-from solestat.llm.quality import quality_model, score_quality
+from solestat.llm.quality import ngrams, quality_model, score_quality
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, score string, lang_pred int"
 SYLLABLES = {"aa": "the ing and tion er", "bb": "die ung sch ein keit", "cc": "él ción que os ñar", "dd": "но ста про ние ова"}
@@ -56,3 +57,11 @@ def test_nothing_to_learn_from(spark, rows):
     assert [r.lang_pred for r in identify(documents, language_model(documents, F.lit(True))).collect()] == ["und"] * len(rows)
     model = quality_model(documents, spark.createDataFrame([], "doc_id bigint, quality int"), F.lit(True))
     assert [r.score for r in score_quality(documents, model).collect()] == [0.5] * len(rows)
+
+
+def test_the_ngrams_of_a_text_do_not_depend_on_its_neighbours():
+    texts = ["ab", "I am here", "cd", "I am here", "", "x", "I am here"]
+    ((buckets, at),) = ngrams(pa.array(texts))
+    found = [buckets[a:b].tolist() for a, b in zip(at[:-1], at[1:])]
+    ((alone, _),) = ngrams(pa.array(["I am here"]))
+    assert found[1] == found[3] == found[6] == alone.tolist()

@@ -6,8 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from solestat.llm.mixing import Mixture, source_targets
+from solestat.llm.mixing import Mixture, shuffled, source_targets
 from tests.llm.texts import SCHEMA, corpus
 
 
@@ -78,3 +79,13 @@ def test_each_text_is_a_contiguous_part_of_its_document(spark):
 
 def test_an_empty_table_mixes_to_nothing(spark):
     assert Mixture(spark.createDataFrame([], SCHEMA), (1,)).taken().collect() == []
+
+
+def test_shuffled_places_are_a_permutation_without_order(spark):
+    for count in (1, 2, 511, 1022):
+        places = spark.range(count).select(shuffled(F.col("id"), F.lit(count), F.lit(7)).alias("at"), "id").orderBy("id").collect()
+        at = [row["at"] for row in places]
+        assert sorted(at) == list(range(count))
+        if count > 100:
+            assert sum(abs(b - a) == 1 for a, b in zip(at, at[1:])) < count / 20
+            assert abs(sum((i - count / 2) * (x - count / 2) for i, x in enumerate(at))) < 0.2 * count**3 / 12

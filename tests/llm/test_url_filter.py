@@ -48,3 +48,19 @@ def test_templates_generalise_what_varies_and_learn_from_rules(spark):
 
 def test_an_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).collect() == []
+
+
+def test_small_sections_do_not_speak_for_each_other(spark):
+    rules = [("block", "big.test", "/s0/"), ("block", "small.test", "/s0/")]
+    urls = [f"http://{host}.test/s{s}/{n}" for host, pages in (("big", 50), ("small", 6)) for s in range(31) for n in range(pages)]
+    rows = [(i, url, "h", "t", 1) for i, url in enumerate(urls)]
+    found = {row.page_id: row.verdict for row in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect()}
+    assert found == {i: "block" if "/s0/" in url else "allow" for i, url in enumerate(urls)}
+
+
+def test_paths_are_followed_to_where_the_rules_disagree(spark):
+    rules = [("block", "deep.test", "/a/b/c/d/ads/1"), ("allow", "deep.test", "/a/b/c/d/news/1")]
+    urls = [f"http://deep.test/a/b/c/d/{part}/{n}" for part in ("ads", "news") for n in range(100, 300)]
+    rows = [(i, url, "h", "t", 1) for i, url in enumerate(urls)]
+    found = {row.page_id: row.verdict for row in judge_urls(spark.createDataFrame(rows, SCHEMA), rules).collect()}
+    assert found == {i: "block" if "/ads/" in url else "allow" for i, url in enumerate(urls)}

@@ -10,6 +10,26 @@ _OK = """customer_id IS NOT NULL AND customer_name IS NOT NULL AND purchase_date
 
 FEED_ACCEPTED = f"SELECT * FROM purchase_feed WHERE {_OK}"
 
+FEED_REPAIR = """
+WITH a AS (SELECT customer_id AS id, account_name, trim(regexp_replace(lower(nfc_normalize(account_name)), '\\s+', ' ', 'g'), ' ') AS k
+           FROM customer_accounts),
+one AS (SELECT k, min(id) AS id FROM a WHERE k <> '' GROUP BY k HAVING count(*) = 1),
+f AS (SELECT p.*, CASE WHEN p.customer_name IS NULL THEN a.account_name END AS fixed_name,
+             CASE WHEN p.customer_id IS NULL THEN one.id END AS fixed_id,
+             CASE WHEN shoe_rating > 10 AND shoe_rating <= 100 THEN shoe_rating / 10 END AS fixed_rating
+      FROM purchase_feed p LEFT JOIN a ON a.id = p.customer_id
+      LEFT JOIN one ON one.k = trim(regexp_replace(lower(nfc_normalize(p.customer_name)), '\\s+', ' ', 'g'), ' ')),
+m AS (SELECT batch_id, arrived_at, coalesce(fixed_id, customer_id) AS customer_id, coalesce(fixed_name, customer_name) AS customer_name,
+             purchase_date, shoe_description, shoe_price, coalesce(fixed_rating, shoe_rating) AS shoe_rating,
+             list_filter([CASE WHEN fixed_id IS NOT NULL THEN 'customer_id' END, CASE WHEN fixed_name IS NOT NULL THEN 'customer_name' END,
+                          CASE WHEN fixed_rating IS NOT NULL THEN 'shoe_rating' END], lambda x: x IS NOT NULL) AS repaired
+      FROM f)
+SELECT * FROM m
+WHERE len(repaired) > 0 AND customer_id IS NOT NULL AND customer_name IS NOT NULL AND purchase_date IS NOT NULL
+  AND shoe_description IS NOT NULL AND shoe_price IS NOT NULL AND shoe_rating IS NOT NULL
+  AND NOT isnan(shoe_price) AND NOT isnan(shoe_rating)
+"""
+
 FEED_QUARANTINE = """
 SELECT * FROM (
   SELECT *, CASE

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from solestat.operators import feed, feed_drift, partials
+from solestat.operators.feed_repair import repaired
 from solestat.operators.summary import design_rows
 from solestat.plans.incremental import IncrementalSummary
 from solestat.session import fresh_dir
@@ -24,6 +26,15 @@ def feed_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return feed_drift.drift_report(read_feed(spark, folder), read_purchases(spark, folder))
 
 
+def feed_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Mended feed rows, written as a table and read back; all rows that still have a fault go to a quarantine table beside it."""
+    path = fresh_dir(spark, "feed_repair")
+    rows = repaired(read_feed(spark, folder), read_accounts(spark, folder))
+    feed.quarantine(rows).write.parquet(f"{path}/quarantine")
+    feed.accepted(rows).where(F.size("repaired") > 0).write.parquet(f"{path}/purchases")
+    return spark.read.parquet(f"{path}/purchases")
+
+
 def feed_accepted(spark: SparkSession, folder: str) -> DataFrame:
     return feed.accepted(read_feed(spark, folder))
 

@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from solestat.operators import accounts_sql, designs_sql, exports_sql, feed_sql, profile_sql, summary_sql, trends_sql
+from solestat.operators import accounts_sql, designs_sql, exports_sql, feed_sql, profile_sql, shape_groups_sql, summary_sql, trends_sql
 from solestat.plans import accounts, designs, feeds, jobs, profiles, stores, streams, summaries, trends
 from tests.oracle import diff, duck_rows
 
@@ -65,6 +65,9 @@ CASES = {
     "monthly_sales_restatement": (trends.monthly_sales_restatement, trends_sql.MONTHLY_SALES_RESTATEMENT),
     "niche_growth": (trends.niche_growth, trends_sql.NICHE_GROWTH),
     "cohort_retention": (trends.cohort_retention, trends_sql.COHORT_RETENTION),
+    "feed_repair": (feeds.feed_repair, feed_sql.FEED_REPAIR),
+    "unusual_prices": (designs.unusual_prices, shape_groups_sql.UNUSUAL_PRICES),
+    "open_ratings": (designs.open_ratings, shape_groups_sql.OPEN_RATINGS),
     "summary_job": (jobs.summary_job, summary_sql.CUSTOMER_SUMMARY),
     "custom_summary_job": (jobs.custom_summary_job, summary_sql.WHOLE_WORD_SUMMARY),
     "summary_grouped_map": (summaries.summary_grouped_map, summary_sql.CUSTOMER_SUMMARY),

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from solestat.session import fresh_dir
-from solestat.sources.tables import table_path
+from solestat.sources.tables import read_purchases, table_path
 from solestat.streaming.feed_streams import FeedBatchReport, FeedDedup, FeedIngest, HourlyFeedCounts, StreamingFeedSummary
+from solestat.streaming.rating_alerts import WorstShoeAlerts
 
 
 def streaming_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +45,11 @@ def streaming_feed_summary(spark: SparkSession, folder: str) -> DataFrame:
     job = StreamingFeedSummary(spark, table_path(folder, "purchase_feed"), fresh_dir(spark, "feed_summary_stream"))
     job.run_available()
     return job.summary()
+
+
+def streaming_worst_shoe_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving purchases that their customer rates lower than every earlier one."""
+    source, history = table_path(folder, "purchase_feed"), read_purchases(spark, folder)
+    job = WorstShoeAlerts(spark, source, fresh_dir(spark, "worst_shoe_alerts"), history)
+    job.run_available()
+    return job.alerts()

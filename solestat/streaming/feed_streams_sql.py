@@ -29,3 +29,13 @@ FROM (
 
 # The ten-column summary of the accepted feed, as the batch computation states it.
 STREAMING_FEED_SUMMARY = FEED_SUMMARY
+
+# Distinct accepted rows rated below all earlier ratings of their customer, in the purchases and in the feed.
+STREAMING_WORST_SHOE_ALERTS = f"""
+WITH h AS (SELECT customer_id, min(shoe_rating) FILTER (WHERE NOT isnan(shoe_rating)) AS low FROM purchases GROUP BY customer_id),
+f AS (SELECT DISTINCT batch_id, arrived_at, {_PURCHASE} FROM purchase_feed WHERE {_OK}),
+r AS (SELECT f.*, least(h.low, min(shoe_rating) OVER (PARTITION BY f.customer_id ORDER BY epoch_us(arrived_at)
+                                                     RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS previous_worst
+      FROM f LEFT JOIN h ON h.customer_id = f.customer_id)
+SELECT * FROM r WHERE shoe_rating < previous_worst
+"""

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solestat.functions.columns import words
@@ -20,17 +20,17 @@ from solestat.operators.designs import vocabulary
 from solestat.session import stored
 
 
-def bought_items(purchases: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
-    """(customer_id, items): the numbers of the items that the customer's purchases hold, for every customer.
+def held_items(items: list[tuple[str, str]]) -> Column:
+    """The items, as ``color shape`` in lower case, whose color is directly followed by their shape in a design; each once."""
+    pairs = F.zip_with(words(), F.slice(words(), 2, F.greatest(F.size(words()), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_intersect(pairs, F.array(*[F.lit(" ".join(item).lower()) for item in items]).cast("array<string>"))
 
-    A purchase holds an item if the color is directly followed by the shape, in any case.
-    """
-    designs = purchases.select("customer_id", words().alias("words")).distinct()
-    pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    numbers = {f"{color} {shape}".lower(): F.lit(n) for n, (color, shape) in enumerate(items)}
-    known = F.array_intersect(pairs, F.array(*map(F.lit, numbers)).cast("array<string>"))
+
+def bought_items(purchases: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+    """(customer_id, items): the numbers of the items that the customer's purchases hold, for every customer."""
+    numbers = {" ".join(item).lower(): F.lit(n) for n, item in enumerate(items)}
     number = F.create_map(*[x for text, n in numbers.items() for x in (F.lit(text), n)]).cast("map<string,int>")
-    held = designs.select("customer_id", F.explode_outer(known).alias("item")).withColumn("item", F.element_at(number, F.col("item")))
+    held = purchases.select("customer_id", F.explode_outer(held_items(items)).alias("item")).withColumn("item", F.element_at(number, F.col("item")))
     return held.groupBy("customer_id").agg(F.collect_set("item").alias("items"))
 
 

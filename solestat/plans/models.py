@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from solestat.operators import models, next_purchase, recommendations
+from solestat.operators import demand, models, next_purchase, recommendations
 from solestat.sources.tables import read_accounts, read_catalog, read_purchases
 
 
@@ -28,3 +28,8 @@ def design_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def next_quarter_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's chance to buy again in the next quarter."""
     return next_purchase.next_quarter_chances(read_purchases(spark, folder))
+
+
+def colored_shape_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How many purchases of the next quarter will hold each colored shape."""
+    return demand.colored_shape_demand(read_purchases(spark, folder), read_catalog(spark, folder))

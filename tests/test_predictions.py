@@ -11,6 +11,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from solestat.operators.demand import colored_shape_demand
 from solestat.operators.feed_drift import drift_report
 from solestat.operators.next_purchase import next_quarter_chances
 from solestat.operators.recommendations import recommended_designs
@@ -79,6 +80,29 @@ def test_chances_rank_the_buyers_of_the_next_quarter(spark, tables, table_set):
     assert auc >= 0.65, auc
 
 
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_demand_is_near_that_of_the_next_quarter(spark, tables, table_set):
+    folder = os.path.join(tables, table_set)
+    rows = models.colored_shape_demand(spark, folder).collect()
+    found = {(row.color.lower(), row.shape.lower()): row.expected_purchases for row in rows}
+    last = max(day for (day,) in rows_of(folder, "purchases", "purchase_date"))
+    real = Counter()
+    for day, design in rows_of(folder, "purchase_feed", "purchase_date, shoe_description"):
+        if day and last < day <= last + timedelta(90):
+            words = (design or "").lower().split()
+            real.update(set(zip(words, words[1:])) & set(found))
+    assert len(found) == len(rows) == items_of(folder, "purchases")[1] and min(found.values()) >= 0
+    expected, bought = sum(found.values()), sum(real.values())
+    assert 0.5 * bought <= expected <= 1.5 * bought
+    assert sum(abs(n / expected - real[item] / bought) for item, n in found.items()) / 2 <= 0.1
+
+
+def test_demand_without_purchases_is_zero(spark, tables):
+    catalog = spark.read.parquet(os.path.join(tables, "sf0.001", "design_catalog.parquet"))
+    rows = colored_shape_demand(spark.createDataFrame([], PURCHASE_SCHEMA), catalog).collect()
+    assert rows and all(row.expected_purchases == 0 for row in rows)
+
+
 @pytest.mark.parametrize("days", [[], [0], [0, 200]])
 def test_short_histories_have_chances_too(spark, days):
     rows = [(c, "n", date(2022, 1, 1) + timedelta(d), "red", 1.0, 1.0) for c in (1, 2) for d in days]

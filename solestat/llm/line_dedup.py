@@ -8,8 +8,9 @@ The index has three tables:
 
 When documents join or leave, only the lines they hold are counted again, and
 lines that became or ceased to be common go into or out of the filters. When
-documents are cleaned, the filters pass on the few references to lines that may
-be common, and ``common`` decides on them exactly.
+documents are cleaned, each reference goes to the filter of its shard. These pass on the few references to lines
+that may be common, and ``common`` decides on them exactly. The number of shards grows with the common lines, so no
+task holds more than one filter of bounded size and a bounded number of references.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ BLANK = " \t\n\x0b\x0c\r"
 LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
 LINE = ["k1", "k2"]  # the two halves of a line's 128-bit hash
 
-#: Filters of up to so many bytes together are sent to all tasks; beyond that, every reference is looked up in ``common``.
-SENT_BYTES = 64 << 20
+#: References that are put to a filter at once, on average.
+ASKED = 500_000
 
 
 def line_key(line: str, min_chars: int) -> bytes | None:
@@ -64,24 +65,28 @@ def references(documents: DataFrame, min_chars: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """Lines of at least ``min_chars`` code points, common from ``min_documents`` documents on."""
+    """Lines of at least ``min_chars`` code points, common from ``min_documents`` documents on.
+
+    A filter holds up to ``shard_lines`` of them on average.
+    """
 
     refs: DataFrame
     common: DataFrame
     filters: DataFrame
     min_chars: int
     min_documents: int
-    shards: int
+    shard_lines: int
+    shards: int = 1
 
     @classmethod
-    def empty(cls, spark: SparkSession, min_chars: int = 40, min_documents: int = 5, shards: int = 64) -> LineIndex:
+    def empty(cls, spark: SparkSession, min_chars: int = 40, min_documents: int = 5, shard_lines: int = 200_000) -> LineIndex:
         return cls(
             spark.createDataFrame([], "k1 bigint, k2 bigint, doc_id bigint, change int"),
             spark.createDataFrame([], "k1 bigint, k2 bigint, last bigint"),
             spark.createDataFrame([], "shard int, filter binary"),
             min_chars,
             min_documents,
-            shards,
+            shard_lines,
         )
 
     def add(self, documents: DataFrame) -> LineIndex:
@@ -102,10 +107,14 @@ class LineIndex:
         common = self.common.join(touched, LINE, "left_anti").union(
             counted.where(F.col("n") >= self.min_documents).select(*LINE, "last")
         )
-        return replace(self, refs=refs, common=(common := stored(common, "common-lines")), filters=self._filters(common))
+        common, shards = stored(common, "common-lines"), self.shards
+        lines = common.count()
+        while lines > shards * self.shard_lines:
+            shards *= 2
+        return replace(self, refs=refs, common=common, shards=shards, filters=self._filters(common, shards))
 
-    def _filters(self, common: DataFrame) -> DataFrame:
-        """The shards' filters after the common lines changed to ``common``."""
+    def _filters(self, common: DataFrame, shards: int) -> DataFrame:
+        """The filters after the common lines changed to ``common``; all are built anew if the number of shards changes."""
 
         def update(kept: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
             was, now, keys = lines["was"].to_numpy(), lines["now"].to_numpy(), lines["k1"].to_numpy()
@@ -123,31 +132,29 @@ class LineIndex:
             .union(common.select(*LINE, F.lit(False), F.lit(True)))
             .groupBy(*LINE)
             .agg(F.max("was").alias("was"), F.max("now").alias("now"))
-            .withColumn("shard", F.pmod("k2", F.lit(self.shards)).cast("int"))
+            .withColumn("shard", F.pmod("k2", F.lit(shards)).cast("int"))
         )
-        changed = self.filters.groupBy("shard").cogroup(lines.groupBy("shard"))
+        changed = self.filters.where(F.lit(shards == self.shards)).groupBy("shard").cogroup(lines.groupBy("shard"))
         return stored(changed.applyInPandas(update, "shard int, filter binary"), "line-filters")
 
     def _suspects(self) -> DataFrame:
         """The references to lines that the filters don't rule out as common."""
-        shards = self.shards
-        size = self.filters.agg(F.sum(F.length("filter"))).first()[0] or 0
-        if size > SENT_BYTES:
-            return self.refs
-        sent = self.refs.sparkSession.sparkContext.broadcast({row.shard: bytes(row.filter) for row in self.filters.collect()})
-
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            filters = {shard: CuckooFilter.from_bytes(data) for shard, data in sent.value.items()}
-            for batch in batches:
-                k1, shard = batch.column(0).to_numpy(), batch.column(1).to_numpy() % shards
-                order = np.argsort(shard, kind="stable")
-                found = np.zeros(len(batch), bool)
-                for rows in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
-                    if len(rows) and int(shard[rows[0]]) in filters:
-                        found[rows] = filters[int(shard[rows[0]])].holds(k1[rows])
-                yield batch.filter(pa.array(found))
-
-        return self.refs.mapInArrow(probe, self.refs.schema)
+
+        def ask(refs: pa.Table, held: pa.Table) -> pa.Table:
+            if not len(refs):
+                return refs.select(names)
+            current = CuckooFilter.from_bytes(held["filter"][0].as_py())
+            return refs.select(names).filter(pa.array(current.holds(refs["k1"].to_numpy())))
+
+        names = self.refs.columns
+        refs = self.refs.withColumn("shard", F.pmod("k2", F.lit(self.shards)).cast("int"))
+        # a line can be in very many documents, so the references of a shard are dealt to several tasks by document
+        parts = refs.groupBy("shard").agg(F.ceil(F.count("*") / ASKED).alias("parts"))
+        filters = self.filters.join(parts, "shard")
+        refs = refs.join(filters.select("shard", "parts"), "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        filters = filters.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
+        asked = refs.groupBy("shard", "part").cogroup(filters.select("shard", "part", "filter").groupBy("shard", "part"))
+        return asked.applyInArrow(ask, self.refs.schema)
 
     def clean(self, documents: DataFrame) -> DataFrame:
         """``documents`` without the common lines, which stay only in the last document that holds them.

@@ -46,9 +46,9 @@ def result(frame):
     return {row.doc_id: (row.n_lines, row.n_dropped, row.text) for row in frame.collect()}
 
 
-@pytest.mark.parametrize("sent", [line_dedup.SENT_BYTES, -1])
-def test_lines_go_as_in_a_plain_count(spark, monkeypatch, sent):
-    monkeypatch.setattr(line_dedup, "SENT_BYTES", sent)
+@pytest.mark.parametrize("asked", [line_dedup.ASKED, 10])
+def test_lines_go_as_in_a_plain_count(spark, monkeypatch, asked):
+    monkeypatch.setattr(line_dedup, "ASKED", asked)
     rows = documents(1)
     found = dedup_lines(spark.createDataFrame(rows, SCHEMA).repartition(4), 10, 5)
     assert found.columns == [*[x.split()[0] for x in SCHEMA.split(", ")], "n_lines", "n_dropped"]
@@ -58,8 +58,10 @@ def test_lines_go_as_in_a_plain_count(spark, monkeypatch, sent):
 def test_documents_can_join_and_leave(spark):
     first, second = documents(2), [(i + 2000, *rest) for i, *rest in documents(3, 20)]
     a, b = (spark.createDataFrame(rows, SCHEMA) for rows in (first, second))
-    index = LineIndex.empty(spark, 10, 6, shards=3)
-    both = index.add(a).add(b)
+    index = LineIndex.empty(spark, 10, 6, shard_lines=5).add(a)
+    both = index.add(b)
+    assert 1 < index.shards <= both.shards and both.common.count() <= 5 * both.shards
+    assert both.filters.count() > 1
     assert result(both.clean(a.union(b))) == plain(first + second, 10, 6)
     assert result(both.remove(b).clean(a)) == plain(first, 10, 6)
 

@@ -151,7 +151,8 @@ class LineIndex:
         # a line can be in very many documents, so the references of a shard are dealt to several tasks by document
         parts = refs.groupBy("shard").agg(F.ceil(F.count("*") / ASKED).alias("parts"))
         filters = self.filters.join(parts, "shard")
-        refs = refs.join(filters.select("shard", "parts"), "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        # two numbers for each ``shard_lines`` common lines: small enough to send, and no task gets a whole shard
+        refs = refs.join(F.broadcast(filters.select("shard", "parts")), "shard").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         filters = filters.withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
         asked = refs.groupBy("shard", "part").cogroup(filters.select("shard", "part", "filter").groupBy("shard", "part"))
         return asked.applyInArrow(ask, self.refs.schema)

@@ -2,10 +2,13 @@
 
 Every vector has its home in the cell of the nearest centre. Two vectors at
 the threshold are a known angle apart, so a vector can only be linked to vectors of another cell if
-it lies within that angle of the plane between the two centres. It is then a guest there.
+it lies close to the plane between the two centres. It is then a guest there. How close depends on the direction in
+which its partner lies: towards the plane, the whole angle counts, but in many dimensions nearly all directions run
+along the plane. See ``deviations`` of ``linked_vectors``.
 Members of a cell, guests included, are compared with those at home there, which finds
 each link from both of its ends. Cells are dealt to tasks in blocks of bounded size.
-The result doesn't depend on the centres; they only decide how much is compared.
+The centres decide how much is compared. Their number grows with the square root of the number of vectors, which
+balances the search for near centres and the comparisons in cells.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from pyspark.sql import functions as F
 from solestat.functions.graph import connected_components
 from solestat.session import stored
 
-#: Vectors at home in a cell on average, and at most so many on each side of one comparison.
-CELL, BLOCK = 8192, 8192
+#: Cells for each unit of the square root of the number of vectors.
+CELLS = 0.5
 
-#: The centres are fitted on about so many vectors.
+#: At most so many vectors on each side of one comparison, on average.
+BLOCK = 8192
+
+#: The centres are fitted on about so many vectors, or on 20 for each centre if that is more.
 FITTED = 100_000
 
 
@@ -46,27 +52,27 @@ def usable(vector: Column) -> Column:
 
 
 def centres(vectors: DataFrame, count: int) -> np.ndarray:
-    """Unit vectors of about ``count / CELL`` cells."""
-    cells = min(4096, -(-count // CELL))
+    """Unit vectors of the centres for ``count`` vectors."""
+    cells = int(CELLS * count**0.5)
     if cells < 2:
         return np.zeros((1, 1))
-    sample = vectors.sample(min(1.0, FITTED / count), 1).select(array_to_vector(F.col("vector").cast("array<double>")).alias("features"))
+    features = array_to_vector(F.col("vector").cast("array<double>")).alias("features")
+    sample = vectors.sample(min(1.0, max(FITTED, 20 * cells) / count), 1).select(features)
     fitted = KMeans(k=cells, distanceMeasure="cosine", maxIter=10, seed=1).fit(sample)
     found = np.array(fitted.clusterCenters())
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def cells_of(vectors: DataFrame, middles: dict[int, np.ndarray], threshold: float) -> DataFrame:
+def cells_of(vectors: DataFrame, middles: dict[int, np.ndarray], threshold: float, deviations: float) -> DataFrame:
     """Add ``home``, and ``cells``: the home and the cells where the vector is a guest.
 
     ``middles`` has the centres for each length of vector; no cell has vectors of two lengths.
     """
-    apart = {n: np.linalg.norm(middle[:, None] - middle[None], axis=2) + np.eye(len(middle)) for n, middle in middles.items()}
     first = dict(zip(middles, np.cumsum([0, *map(len, middles.values())]).tolist()))
-    reach = np.sqrt(1 - threshold**2) + 1e-9
+    furthest = np.sqrt(1 - threshold**2)
 
     def assign(batches):
-        for mixed in batches:
+        for mixed in (batch.slice(at, 1000) for batch in batches for at in range(0, len(batch), 1000)):
             lengths = pc.list_value_length(mixed.column("vector")).to_numpy(zero_copy_only=False)
             for length in np.unique(lengths).tolist():
                 batch, middle = mixed.filter(pa.array(lengths == length)), middles[length]
@@ -75,7 +81,9 @@ def cells_of(vectors: DataFrame, middles: dict[int, np.ndarray], threshold: floa
                 else:
                     towards = units(batch.column("vector")) @ middle.T
                     home = towards.argmax(1)
-                    near = (towards.max(1)[:, None] - towards) / apart[length][home] <= reach
+                    apart = np.sqrt(np.maximum(2 - 2 * middle[home] @ middle.T, 1e-12))
+                    reach = furthest * min(1, deviations / length**0.5) + 1e-9
+                    near = towards.max(1)[:, None] - towards <= reach * apart
                 row, cell = np.nonzero(near)
                 ends = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, pa.array(cell + first[length]))
@@ -127,7 +135,7 @@ def compare(threshold: float):
     return run
 
 
-def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
+def linked_vectors(vectors: DataFrame, threshold: float = 0.95, deviations: float = 4) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
     ``n_links`` counts the other rows whose cosine with this one, in double
@@ -135,6 +143,12 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     can be reached by links, and ``kept`` marks the row that stands for its group.
     Vectors that are null or zero or hold null or non-finite components link with nothing, and
     vectors of different lengths not with each other. Other columns are ignored; an empty table gives an empty result.
+
+    Partners of a vector that lie in random directions are spread around it with a
+    standard deviation of 1 / sqrt(length) of their distance, seen along any line. Cells are searched as far as
+    ``deviations`` of these reach; with 4, about one such link in 30,000 that crosses cells can be missed. Vectors of
+    up to ``deviations`` squared components are always searched in full, and all are with ``float("inf")``, at the
+    price of many more comparisons.
     """
     vector = F.col("embedding")
     given = vectors.select("vec_id", F.when(usable(vector), vector).alias("vector"))
@@ -147,7 +161,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     length = F.size("vector")
     counts = {row.length: row["count"] for row in distinct.groupBy(length.alias("length")).count().collect()}
     middles = {n: centres(distinct.where(length == n), count) for n, count in sorted(counts.items())}
-    rows = stored(cells_of(distinct.drop("first"), middles, threshold), "vector-cells")
+    rows = stored(cells_of(distinct.drop("first"), middles, threshold, deviations), "vector-cells")
 
     # a block of those at home in a cell meets every part of the cell's members
     homes = {row.home: row["count"] for row in rows.groupBy("home").count().collect()}
@@ -155,7 +169,8 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     cells = max([-1, *homes, *members]) + 1
 
     def parts(counts: dict[int, int], cell: str) -> Column:
-        return F.get(F.array(*[F.lit(max(1, -(-counts.get(i, 0) // BLOCK))) for i in range(max(1, cells))]), F.col(cell))
+        numbers = ",".join(str(max(1, -(-counts.get(i, 0) // BLOCK))) for i in range(max(1, cells)))
+        return F.get(F.split(F.lit(numbers), ",").cast("array<int>"), F.col(cell))
 
     def dealt(side: DataFrame, own: str, own_counts: dict, other: str, other_counts: dict) -> DataFrame:
         return side.withColumn(own, F.pmod(F.col("node"), parts(own_counts, "cell"))).withColumn(

@@ -28,11 +28,11 @@ def good(row, size=8):
     return row[1] is not None and len(row[1]) == size and all(x is not None and np.isfinite(x) for x in row[1])
 
 
-@pytest.mark.parametrize("cell,block", [(8192, 8192), (40, 8192), (30, 17)])
-def test_links_and_groups_are_those_of_all_pairs(spark, monkeypatch, cell, block):
-    monkeypatch.setattr(vector_dedup, "CELL", cell)
+@pytest.mark.parametrize("cells,block", [(0, 8192), (0.5, 8192), (0.6, 17)])
+def test_links_and_groups_are_those_of_all_pairs(spark, monkeypatch, cells, block):
+    monkeypatch.setattr(vector_dedup, "CELLS", cells)
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
-    rows = vectors(cell, 300)
+    rows = vectors(block + int(10 * cells), 300)
     known = [row for row in rows if good(row) and any(row[1])]
     unit = np.array([row[1] for row in known], np.float32).astype(float)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
@@ -64,9 +64,32 @@ def test_the_best_are_those_of_all_scores(spark, monkeypatch, block, queries):
     assert Counter(map(tuple, bit_sliced.top_scores(table, table.vec_id % 5 == 0).collect())) == Counter(want)
 
 
-@pytest.mark.parametrize("cell", [8192, 2])
-def test_vectors_are_compared_with_all_of_their_length(spark, monkeypatch, cell):
-    monkeypatch.setattr(vector_dedup, "CELL", cell)
+@pytest.mark.parametrize("deviations,cells_each", [(4, 12), (float("inf"), 40)])
+def test_links_just_at_the_threshold_are_found_in_few_cells(spark, monkeypatch, deviations, cells_each):
+    draw = np.random.default_rng(5)
+    units = draw.normal(size=(1500, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    away = draw.normal(size=units.shape)
+    away -= (away * units).sum(1, keepdims=True) * units
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    rows = np.concatenate([units, 0.951 * units + (1 - 0.951**2) ** 0.5 * away]).tolist()
+    table = spark.createDataFrame([(i, x, *[None] * 4) for i, x in enumerate(rows)], SCHEMA)
+    visited, assign = [], vector_dedup.cells_of
+
+    def watched(*given):
+        cells = assign(*given)
+        visited.append(cells.selectExpr("avg(size(cells))").first()[0])
+        return cells
+
+    monkeypatch.setattr(vector_dedup, "cells_of", watched)
+    links = sum(row.n_links for row in vector_dedup.linked_vectors(table, deviations=deviations).collect())
+    assert links == 3000 if deviations > 4 else 2990 <= links <= 3000
+    assert visited[0] < cells_each
+
+
+@pytest.mark.parametrize("cells", [0, 2])
+def test_vectors_are_compared_with_all_of_their_length(spark, monkeypatch, cells):
+    monkeypatch.setattr(vector_dedup, "CELLS", cells)
     few = [[1.0, 2.0], [1.0, 2.0], [1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [3.0, -1.0, 0.0], [1.0, 2.0], [0.0, 1.0, 0.0, 0.0]]
     table = spark.createDataFrame([(i, x, *[None] * 4) for i, x in enumerate(few)], SCHEMA)
     found = {(r.vec_id, r.n_links, r.component_id) for r in vector_dedup.linked_vectors(table).collect()}

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import struct
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,18 +81,20 @@ class Monotone:
         return cls(count, low_bits, low, high, before)
 
     def __getitem__(self, i: int) -> int:
-        """Value ``i``, from one block of the high parts and its own low bits."""
-        block = int(np.searchsorted(self.before, i, "right")) - 1
-        width = self.BLOCK // 8
-        ones = np.flatnonzero(np.unpackbits(self.high[block * width : (block + 1) * width], bitorder="little"))
-        high = block * self.BLOCK + int(ones[i - int(self.before[block])]) - i
-        first = i * self.low_bits
-        packed = int.from_bytes(self.low[first // 8 : (first + self.low_bits + 7) // 8].tobytes(), "little")
-        return high << self.low_bits | packed >> first % 8 & (1 << self.low_bits) - 1
-
-    def values(self) -> np.ndarray:
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little")) - np.arange(self.count)
-        bits = np.unpackbits(self.low, count=self.count * self.low_bits, bitorder="little").reshape(self.count, self.low_bits)
+        return int(self.values(i, i + 1)[0])
+
+    def values(self, first: int, end: int) -> np.ndarray:
+        """The values from ``first`` to before ``end``, from their blocks of the high parts and their own low bits."""
+        numbers, width = np.arange(first, end), self.BLOCK // 8
+        if not len(numbers):
+            return np.zeros(0, np.uint64)
+        block, last = np.searchsorted(self.before, [first, end - 1], "right") - 1
+        ones = np.flatnonzero(np.unpackbits(self.high[block * width : (last + 1) * width], bitorder="little"))
+        skipped = first - int(self.before[block])
+        high = block * self.BLOCK + ones[skipped : skipped + len(numbers)] - numbers
+        byte, bit = divmod(first * self.low_bits, 8)
+        bits = np.unpackbits(self.low[byte : -(-end * self.low_bits // 8)], bitorder="little")[bit:]
+        bits = bits[: len(numbers) * self.low_bits].reshape(len(numbers), self.low_bits)
         low = (bits.astype(np.uint64) << np.arange(self.low_bits, dtype=np.uint64)).sum(1, dtype=np.uint64)
         return high.astype(np.uint64) << np.uint64(self.low_bits) | low
 
@@ -163,25 +166,27 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 count, unnamed, total, width, low, ends_size, docs_size, magic = trailer
                 if magic != MAGIC:
                     raise ValueError(f"{shard['file']} is not a finished shard file")
-                ends = Monotone.from_bytes(file.read_at(ends_size, total * width)).values().astype(np.int64)
-                docs = Monotone.from_bytes(file.read_at(docs_size, total * width + ends_size)).values()
-                docs = [None] * unnamed + (docs + np.uint64(low & (1 << 64) - 1)).view(np.int64).tolist()
-                bounds, at = np.concatenate([[0], ends]), 0
+                ends = Monotone.from_bytes(file.read_at(ends_size, total * width))
+                docs = Monotone.from_bytes(file.read_at(docs_size, total * width + ends_size))
+                at = start = 0
                 while at < count:
-                    end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + RUN_BYTES // 4, "right")) - 1)
-                    data = file.read_at(int(bounds[end] - bounds[at]) * width, int(bounds[at]) * width)
+                    end = max(at + 1, bisect_right(range(count), start + RUN_BYTES // 4, at, key=ends.__getitem__))
+                    bounds = np.concatenate([[start], ends.values(at, end).astype(np.int64)])
+                    named = docs.values(max(0, at - unnamed), max(0, end - unnamed)) + np.uint64(low & (1 << 64) - 1)
+                    ids = [None] * (end - at - len(named)) + named.view(np.int64).tolist()
+                    data = file.read_at(int(bounds[-1] - start) * width, start * width)
                     data = np.frombuffer(data, f"<u{width}").astype("<u4")
-                    own = (bounds[at : end + 1] - bounds[at]).astype(np.int32)
+                    own = (bounds - start).astype(np.int32)
                     yield pa.record_batch(
                         [
-                            pa.array(docs[at:end], pa.int64()),
-                            pa.array(bounds[at:end] + shard["before"]),
-                            pa.array(np.diff(bounds[at : end + 1])),
+                            pa.array(ids, pa.int64()),
+                            pa.array(bounds[:-1] + shard["before"]),
+                            pa.array(np.diff(bounds)),
                             pa.Array.from_buffers(pa.binary(), end - at, [None, pa.py_buffer(own * 4), pa.py_buffer(data)]),
                         ],
                         ["doc_id", "start", "n_tokens", "ids"],
                     )
-                    at = end
+                    at, start = end, int(bounds[-1])
 
     shards = spark.read.parquet(f"{path}/shards")
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per file

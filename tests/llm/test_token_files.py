@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from solestat.llm import token_files
 from solestat.llm.token_files import Monotone, read_tokens, write_tokens
 from solestat.llm.tokens import Encoder, default_tokenizer
 from solestat.session import fresh_dir
@@ -30,12 +31,15 @@ def test_monotone_sequences_round_trip_in_little_space(top, count):
     values = np.sort(np.random.default_rng(count).integers(0, top, count, np.uint64, endpoint=True))
     packed = Monotone.of(values).to_bytes()
     found = Monotone.from_bytes(packed)
-    assert found.values().tolist() == values.tolist()
+    assert found.values(0, count).tolist() == values.tolist()
+    assert found.values(count // 3, count // 2).tolist() == values[count // 3 : count // 2].tolist()
     assert [found[i] for i in range(0, count, 97)] == values[::97].tolist()
     assert len(packed) * 8 <= count * (3.2 + np.log2(1 + top / max(1, count))) + 1500
 
 
-def test_files_hold_every_document_in_order(spark):
+@pytest.mark.parametrize("run_bytes", [token_files.RUN_BYTES, 400])
+def test_files_hold_every_document_in_order(spark, monkeypatch, run_bytes):
+    monkeypatch.setattr(token_files, "RUN_BYTES", run_bytes)
     rows = corpus() + [(7000, "twice", *[None] * 6), (7000, "twice", *[None] * 6), (None, "no id", *[None] * 6)]
     path = fresh_dir(spark, "test-tokens")
     write_tokens(spark.createDataFrame(rows, SCHEMA).repartition(4), path, default_tokenizer(), end_id=2)

@@ -25,7 +25,7 @@ from solestat.functions.graph import connected_components
 from solestat.session import stored
 
 #: Cells for each unit of the square root of the number of vectors.
-CELLS = 0.5
+CELLS = 0.1
 
 #: At most so many vectors on each side of one comparison, on average.
 BLOCK = 8192

@@ -66,6 +66,7 @@ def test_the_best_are_those_of_all_scores(spark, monkeypatch, block, queries):
 
 @pytest.mark.parametrize("deviations,cells_each", [(4, 12), (float("inf"), 40)])
 def test_links_just_at_the_threshold_are_found_in_few_cells(spark, monkeypatch, deviations, cells_each):
+    monkeypatch.setattr(vector_dedup, "CELLS", 0.5)
     draw = np.random.default_rng(5)
     units = draw.normal(size=(1500, 64))
     units /= np.linalg.norm(units, axis=1, keepdims=True)

@@ -54,7 +54,8 @@ def near_keys(keys: DataFrame) -> DataFrame:
     long = shared_parts(keys, [(*pair, *shift) for pair in pairs for shift in shifts]).withColumnRenamed("name_key", "key_b")
     lengths = F.length("key_a"), F.length("key_b")
     ordered = (lengths[0] < lengths[1]) | ((lengths[0] == lengths[1]) & (F.col("key_a") < F.col("key_b")))
-    found = short.join(long, "mark").where(ordered).withColumn("distance", F.levenshtein("key_a", "key_b", EDITS))
+    # a key has up to a hundred marks, which Spark doesn't foresee: it would take them for few enough to broadcast
+    found = short.hint("merge").join(long, "mark").where(ordered).withColumn("distance", F.levenshtein("key_a", "key_b", EDITS))
     return found.where("distance >= 0").select("key_a", "key_b", "distance").distinct()
 
 
@@ -66,7 +67,8 @@ def duplicate_candidates(accounts: DataFrame) -> DataFrame:
     """
     named = accounts.select("customer_id", "account_name", name_key(F.col("account_name")).alias("name_key"))
     named = stored(named.where("name_key != ''"), "account-names")
-    keys = named.select("name_key").distinct()
+    tasks = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # small now, but not with all their marks
+    keys = named.select("name_key").repartition(tasks, "name_key").distinct()
     same = keys.selectExpr("name_key as key_a", "name_key as key_b", "0 as distance")
     left, right = (named.select(*[F.col(c).alias(f"{c}_{side}") for c in named.columns]) for side in "ab")
     found = (

@@ -9,7 +9,7 @@ from itertools import combinations
 
 import pytest
 
-from solestat.operators.account_matching import duplicate_candidates
+from solestat.operators.account_matching import duplicate_candidates, near_keys
 from solestat.plans.accounts import duplicate_account_candidates
 
 
@@ -57,3 +57,9 @@ def test_accounts_of_the_tables(spark, tables, folder):
     rows = spark.read.parquet(f"{tables}/{folder}/customer_accounts.parquet").select("customer_id", "account_name").collect()
     found = duplicate_account_candidates(spark, f"{tables}/{folder}").collect()
     assert {tuple(row) for row in found} == expected([tuple(row) for row in rows])
+
+
+def test_marks_of_names_are_shuffled_and_not_broadcast(spark):
+    keys = spark.range(100).selectExpr("concat('name ', id) as name_key")
+    plan = near_keys(keys)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [mark" in plan and "Broadcast" not in plan, plan

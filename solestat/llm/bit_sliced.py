@@ -12,6 +12,7 @@ the smallest ids take them.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from solestat.session import stored
 #: Vectors and queries that meet in one task.
 BLOCK, QUERIES = 16384, 512
 
+#: So many lots of queries are held together while they meet a block.
+LOTS = 16
+
 
 def packed(values: np.ndarray) -> pa.Array:
     return pa.array([np.ascontiguousarray(values).tobytes()], pa.binary())
@@ -152,9 +156,9 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
     asked = asked.withColumn("lot", part(asked, QUERIES, F.xxhash64("vec_id"))).groupBy("lot")
     asked = stored(asked.applyInArrow(gather, "lot bigint, queries binary, values binary"), "queries")
 
-    def search(rows: pa.Table) -> pa.Table:
-        found = [[], [], []]
-        for row in rows.to_pylist():
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch))):
+            found = [[], [], []]
             slices = np.frombuffer(row["slices"], np.uint64).reshape(row["shape"])
             block = Block(np.frombuffer(row["ids"], np.int64), row["base"], slices)
             ids = np.frombuffer(row["queries"], np.int64)
@@ -163,13 +167,15 @@ def top_scores(vectors: DataFrame, queries: Column, k: int = 5) -> DataFrame:
                 found[0] += [query] * len(scores)
                 found[1] += vectors.tolist()
                 found[2] += scores
-        return pa.table([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
-
-    # every lot of queries meets every block of vectors of its length
-    numbers = F.array(*[F.lit(row.block) for row in blocks.select("block").collect()]).cast("array<bigint>")
-    fitting = F.filter(numbers, lambda block: F.shiftright(block, 32) == F.shiftright("lot", 32))
-    pairs = asked.withColumn("block", F.explode(fitting)).join(blocks, "block")
-    found = pairs.groupBy("block", "lot").applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+            yield pa.record_batch([pa.array(x, pa.int64()) for x in found], ["query_id", "vec_id", "score"])
+
+    # Every lot of queries meets every block of vectors of its length. A task takes about one block and some
+    # lots, so pairs are neither shuffled nor collected for a broadcast.
+    blocks = blocks.repartitionByRange(max(1, blocks.count()), "block")
+    asked = asked.repartitionByRange(-(-asked.count() // LOTS) or 1, "lot")
+    fitting = F.shiftright("block", 32) == F.shiftright("lot", 32)
+    pairs = asked.hint("shuffle_replicate_nl").join(blocks, fitting)
+    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

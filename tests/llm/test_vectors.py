@@ -107,3 +107,9 @@ def test_few_and_no_vectors(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert bit_sliced.top_scores(none, none.vec_id == 0).collect() == []
     assert vector_dedup.linked_vectors(none).collect() == []
+
+
+def test_queries_meet_all_vectors_without_a_broadcast(spark):
+    table = spark.createDataFrame(vectors(3, 40), SCHEMA)
+    plan = bit_sliced.top_scores(table, table.vec_id % 5 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan, plan

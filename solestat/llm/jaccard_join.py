@@ -58,24 +58,26 @@ def size_classes(percent: int, largest: int) -> list[tuple[int, int]]:
 def signatures(grams: np.ndarray, percent: int, classes: list[tuple[int, int]]) -> np.ndarray:
     """Hashes of the contents of ranges of one sorted set, for its own size class and the next one.
 
-    There are a quarter more ranges than differences. Of a linked pair's ranges,
-    at most ``differences`` differ, so if each set leaves out its smallest ranges but for
-    ``differences + 1``, one that they have in common is still among both.
+    There are a quarter more ranges than differences in a class. A set and the largest one of the
+    class that it can link with have at most ``own`` differences, so at most ``own`` ranges of it differ. If it leaves
+    out its smallest ranges but for ``own + 1``, the largest one in common with a partner is still there, in both sets.
     Larger ranges are rarely equal by chance, or because of a phrase that many documents use.
     """
     n, out = len(grams), []
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(grams ^ np.uint64(0x5BD1E995)))])
-    own = bisect_right(classes, (n, 1 << 60)) - 1
-    for k in (own, own + 1):
+    at_home = bisect_right(classes, (n, 1 << 60)) - 1
+    for k in (at_home, at_home + 1):
         low, differences = classes[k]
         if not n or low > n * 100 // percent or not differences:  # without differences, only equal sets link
             continue
+        largest = min(n * 100 // percent, classes[k + 1][0] - 1)
+        own = min(differences, (n + largest) * (100 - percent) // (100 + percent))
         ranges = differences * 5 // 4 + 3
         edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
         at = np.concatenate([[0], np.searchsorted(grams, edges), [n]])
         marks = mixed(sums[at[1:]] - sums[at[:-1]] + np.arange(ranges, dtype=np.uint64) + np.uint64(k << 32))
         order = np.minimum(np.diff(at), 65535).astype(np.uint64) << np.uint64(48) | marks >> np.uint64(16)
-        out.append(marks[np.argpartition(order, ranges - differences - 1)[ranges - differences - 1 :]])
+        out.append(marks[np.argpartition(order, ranges - own - 1)[ranges - own - 1 :]])
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 
 
@@ -121,18 +123,20 @@ def candidate_links(documents: DataFrame, words: int, percent: int) -> DataFrame
             marks, first, which = np.unique(np.concatenate(found), return_index=True, return_inverse=True)
             heads = owner[first]
             links = np.unique(np.stack([owner, heads[which]], 1)[owner != heads[which]], axis=0)
+            order = np.argsort(heads, kind="stable")  # rows like the one before them take less room in the shuffle
+            alone = np.arange(len(heads) + len(links)) < len(heads)
             yield pa.record_batch(
                 [
-                    pa.array(np.concatenate([marks, mixed(links[:, 0].astype(np.uint64))]).view(np.int64)),
-                    pa.array(np.concatenate([heads, links[:, 0]]).astype(np.int64)),
-                    pa.array(np.concatenate([heads, links[:, 1]]).astype(np.int64)),
+                    pa.array(np.concatenate([marks[order], mixed(links[:, 0].astype(np.uint64))]).view(np.int64)),
+                    pa.array(np.concatenate([heads[order], links[:, 0]]).astype(np.int64)),
+                    pa.array(np.concatenate([heads[order], links[:, 1]]).astype(np.int64), mask=alone),
                 ],
                 ["mark", "a", "b"],
             )
 
     known = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
     rows = known.mapInArrow(marks, "mark bigint, a bigint, b bigint")
-    return rows.selectExpr("a", "if(a = b, min(if(a = b, a, null)) over (partition by mark), b) as b").where("a != b").distinct()
+    return rows.selectExpr("a", "coalesce(b, min(if(b is null, a, null)) over (partition by mark)) as b").where("a != b").distinct()
 
 
 class Block:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from solestat.llm import jaccard_join
@@ -44,3 +45,20 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     assert sorted(tuple(r) for r in found if r.doc_id) == [(1, 2, 1), (1, 2, 1), (5, 2, 1)]
     assert len(found) == 4
     assert jaccard_join.jaccard_groups(spark.createDataFrame([], SCHEMA), 3, 90).collect() == []
+
+
+def test_linked_sets_share_a_signature_and_small_sets_of_a_class_have_fewer():
+    draw, classes = np.random.default_rng(3), jaccard_join.size_classes(80, 1 << 20)
+    counts = {}
+    for size in range(20, 400, 7):
+        grams = np.unique(draw.integers(0, 1 << 63, size, dtype=np.uint64))
+        found = jaccard_join.signatures(grams, 80, classes)
+        counts[size] = len(found)
+        for smaller in range(-(-80 * size // 100), size + 1):
+            other = np.sort(draw.choice(grams, smaller, replace=False))
+            assert len(np.intersect1d(found, jaccard_join.signatures(other, 80, classes)))
+        kept = size - size // 9  # as many replaced as a link allows
+        other = np.unique(np.concatenate([draw.choice(grams, kept, replace=False), draw.integers(0, 1 << 63, size - kept, dtype=np.uint64)]))
+        if 100 * kept >= 80 * (2 * size - kept):
+            assert len(np.intersect1d(found, jaccard_join.signatures(other, 80, classes)))
+    assert all(count <= 0.53 * size + 2 for size, count in counts.items()), counts

@@ -44,3 +44,12 @@ def test_no_documents(spark):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, ""), name)
         assert docs.count() == 0
+
+
+def test_near_copies_are_dropped_without_a_shuffle_of_all_texts(spark):
+    rows = [(i, f"{i} a text of its own {i * i}", "en", "web", 20) for i in range(20)]
+    docs = spark.createDataFrame(rows + rows[:2], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning") == 1, plan  # that of rows that share an id
+    assert sorted(map(tuple, kept.collect())) == sorted(rows)

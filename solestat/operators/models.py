@@ -163,7 +163,9 @@ def taste_clusters(purchases: DataFrame, k: int = 4, features: int = 256, seed:
         F.sequence(F.lit(0), F.lit(features - 1)),
         lambda at: F.coalesce(F.try_element_at("_counts", at), F.lit(0)) / F.col("purchases"),
     )
-    data = customers.join(counts, "customer_id", "left").withColumn("features", array_to_vector(shares))
+    data = customers.join(counts, "customer_id", "left").withColumn("_shares", array_to_vector(shares))
+    # most shares are zero, and the assembler leaves them out: k-means keeps and rereads all vectors in every round
+    data = VectorAssembler(inputCols=["_shares"], outputCol="features").transform(data).drop("_shares")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(data)
     segmented = stored(model.transform(data).drop("features", "_counts"), "taste-segments")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import duckdb
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from solestat.operators import models
@@ -56,3 +57,17 @@ def test_taste_segments_cover_every_customer(spark, tables):
     share = segments.groupBy("segment_word").agg(F.avg(F.col("circle_niche").cast("double")).alias("s"))
     best = share.orderBy(F.desc("s")).first()
     assert best.segment_word == "circle"
+
+
+def test_taste_vectors_hold_only_the_words_that_a_customer_buys(spark, monkeypatch):
+    rows = [(i, "name", None, f"word{i % 40} circle", 1.0, 1.0) for i in range(80)]
+    schema = "customer_id bigint, customer_name string, purchase_date date, shoe_description string, shoe_price double, shoe_rating double"
+    fit, seen = models.KMeans.fit, []
+
+    def watched(model, data):
+        seen.extend(row.features for row in data.select("features").collect())
+        return fit(model, data)
+
+    monkeypatch.setattr(models.KMeans, "fit", watched)
+    assert models.taste_clusters(spark.createDataFrame(rows, schema)).count() == len(seen) == 80
+    assert all(isinstance(vector, SparseVector) and vector.numNonzeros() <= 2 for vector in seen)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from solestat.operators import feed as feed_ops
 from solestat.operators import partials
 from solestat.operators.summary import design_rows
-from solestat.session import path_exists
+from solestat.session import path_exists, stored
 from solestat.sources.schema import PURCHASE_SCHEMA
 
 RECORD = (
@@ -132,7 +132,8 @@ class IncrementalSummary:
         parts, designs = (
             self.spark.read.parquet(*commit[kind]).join(touched, "customer_id", "left_semi") for kind in ("partials", "designs")
         )
-        changed = partials.finish(partials.merge(parts), designs).withColumn("_refresh", F.lit(commit["version"] + 1))
+        merged = stored(partials.merge(parts), "touched-partials")  # so that no task holds the rows for all steps at once
+        changed = partials.finish(merged, designs).withColumn("_refresh", F.lit(commit["version"] + 1))
         summary = [*commit["summary"], self._write(changed, "summary", commit["step"])]
         if len(summary) > self.compact_every:
             current = self._newest(self.spark.read.parquet(*summary)).withColumn("_refresh", F.lit(commit["version"] + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -46,3 +47,20 @@ def test_the_first_batch_may_have_any_number(spark, tables):
         job.apply_feed(feed.where(f"batch_id = {first}").withColumn("batch_id", F.lit(number).cast("bigint")))
         customers = accepted(feed.where(f"batch_id = {first}")).select("customer_id").distinct()
         assert job.summary().count() == customers.count() > 0
+
+
+def test_partial_rows_are_merged_before_the_summary_is_computed(spark, tables, monkeypatch):
+    feed = read_feed(spark, os.path.join(tables, "sf0.001"))
+    write, plans = IncrementalSummary._write, []
+
+    def watched(job, rows, kind, step):
+        if kind == "summary":
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(job, rows, kind, step)
+
+    monkeypatch.setattr(IncrementalSummary, "_write", watched)
+    job = IncrementalSummary(spark, tempfile.mkdtemp(prefix="solestat-incremental-"))
+    job.start()
+    job.apply_feed(feed, batches_per_step=10_000)
+    assert len(plans) == 2
+    assert not re.search(r"key=\[customer_id#\d+L?, customer_name#", plans[1]), plans[1]

@@ -31,15 +31,13 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
         encoder, end = worker_encoder(tokenizer, kept_words), np.uint32(end_id).tobytes()
         for batch in batches:
             rows: list[tuple] = []
-            for some in range(0, len(batch), 1000):
-                part = batch.slice(some, 1000)
-                for doc, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).fill_null("").to_pylist())):
-                    ids += end
-                    total, at = len(ids) // 4, 0
-                    for piece in range(-(-total // capacity)):
-                        to = at + (total - at - 1) % capacity + 1
-                        rows.append((doc, piece, at, to - at, zlib.crc32(ids[4 * at : 4 * to])))
-                        at = to
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids += end
+                total, at = len(ids) // 4, 0
+                for piece in range(-(-total // capacity)):
+                    to = at + (total - at - 1) % capacity + 1
+                    rows.append((doc, piece, at, to - at, zlib.crc32(ids[4 * at : 4 * to])))
+                    at = to
             columns = zip(*rows) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch(

@@ -48,8 +48,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return series(BASE), series(pow(BASE, -1, 1 << 64))
 
 
-def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(index of the first text, bytes, bounds of the texts in them) for runs of whole texts; null texts are empty."""
+def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(index of the first text, bytes, bounds of the texts in them) for runs of whole texts of about ``size`` bytes; null texts are empty."""
     texts = texts.fill_null("")
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     _, offsets, data = texts.buffers()
@@ -57,7 +57,7 @@ def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     at = 0
     while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + PIECE_BYTES, "right")) - 1)
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         yield at, data[bounds[at] : bounds[end]], bounds[at : end + 1] - bounds[at]
         at = end
 

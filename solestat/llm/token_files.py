@@ -124,11 +124,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer: str, end_id: int) -
                 store.create_dir(folder)
                 out = store.open_output_stream(own)
             ids.append(batch.column(0))
-            for some in range(0, len(batch), 1000):
-                for text in encoder.encode(batch.column(1).slice(some, 1000).fill_null("").to_pylist()):
-                    tokens = np.frombuffer(text + end, "<u4")
-                    lengths.append(len(tokens))
-                    out.write(tokens.astype(kind).tobytes())
+            for text in encoder.encode_column(batch.column(1)):
+                tokens = np.frombuffer(text + end, "<u4")
+                lengths.append(len(tokens))
+                out.write(tokens.astype(kind).tobytes())
         if out is None:
             return
         known = pa.chunked_array(ids).drop_null().to_numpy().astype(np.int64)

@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from solestat.llm.text_hash import pieces
+
 SPACES = [chr(i) for i in range(0x3001) if chr(i).isspace()]
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: How a byte-level vocabulary spells the bytes that don't print: as the characters from U+0100 on, in order.
 BYTE_NAMES = dict(zip([*range(33), *range(127, 161), 173], map(chr, range(256, 324))))
 
-#: Words whose ids a Python process keeps; they take about 400 bytes each.
+#: Words whose ids a Python process keeps at most; they take about 200 bytes each.
 KEPT_WORDS = 600_000
 
+#: Texts of a column are split into words in runs of about so many bytes; the words take some ten times as much.
+RUN_BYTES = 1 << 20
+
 
 def default_tokenizer() -> str:
     """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
@@ -35,9 +43,10 @@ class Encoder:
     A byte-level BPE never joins a space or line break with the character
     before it, unless that is white space too. Texts without runs of white
     space are therefore cut before each, and the ids of the pieces, mostly
-    words, are kept for the next text that has them; beyond ``kept_words``
-    only the short and frequent ones. Other texts, and all texts for
-    tokenizers of other kinds, are encoded whole.
+    words, are kept for the next text that has them. Beyond ``kept_words``,
+    only short ones stay, and of these the half that came first, as frequent
+    words do. Other texts, and all texts for tokenizers of other kinds, are
+    encoded whole.
     """
 
     def __init__(self, file: str, kept_words: int = KEPT_WORDS):
@@ -99,9 +108,16 @@ class Encoder:
                 cut.append([text])
             else:
                 cut.append(text.replace("\n", " \n").split(" "))
-        if len(self.words) > self.kept_words:
-            self.words = {word: ids for word, ids in self.words.items() if len(word) < 8}
-        firsts = self.whole([pieces.pop(0) for pieces in cut])
+        firsts = self.whole([parts.pop(0) for parts in cut])
         self.learn(set().union(*cut).difference(self.words))
         ids = self.words.__getitem__
-        return [first + b"".join(map(ids, pieces)) for first, pieces in zip(firsts, cut)]
+        found = [first + b"".join(map(ids, parts)) for first, parts in zip(firsts, cut)]
+        if len(self.words) > self.kept_words:
+            short = (item for item in self.words.items() if len(item[0]) < 8)
+            self.words, self.marks = dict(islice(short, self.kept_words // 2)), {}
+        return found
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, null ones being empty."""
+        for at, _, bounds in pieces(texts, RUN_BYTES):
+            yield from self.encode(texts.slice(at, len(bounds) - 1).fill_null("").to_pylist())

@@ -5,11 +5,12 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from solestat.llm import token_files
+from solestat.llm import token_files, tokens
 from solestat.llm.token_files import Monotone, read_tokens, write_tokens
 from solestat.llm.tokens import Encoder, default_tokenizer
 from solestat.session import fresh_dir
@@ -25,6 +26,24 @@ def test_ids_by_word_are_those_of_the_whole_text(texts):
     assert ENCODER.encode(texts) == ENCODER.whole(texts)
 
 
+def test_kept_words_stay_bounded_however_many_texts_come():
+    encoder = Encoder(default_tokenizer(), kept_words=50)
+    for i in range(30):
+        texts = [" ".join(["the", *(f"w{i}x{j}" for j in range(20))]), "the " + "?!" * i]
+        assert encoder.encode(texts) == encoder.whole(texts)
+        assert len(encoder.words) <= 50 and len(encoder.marks) <= 50
+
+
+def test_a_column_is_encoded_in_runs_of_few_texts(monkeypatch):
+    asked, encode = [], ENCODER.encode
+    monkeypatch.setattr(ENCODER, "encode", lambda texts: asked.append(len(texts)) or encode(texts))
+    monkeypatch.setattr(tokens, "RUN_BYTES", 100)
+    texts = ["not in the slice", None, *(f"text {i} of some twenty bytes" for i in range(40)), "", "long " * 99]
+    found = list(ENCODER.encode_column(pa.array(texts).slice(1)))
+    assert found == ENCODER.whole([text or "" for text in texts[1:]])
+    assert len(asked) > 10 and max(asked) <= 5
+
+
 @pytest.mark.parametrize("top", [0, 1, 1000, 10**12, 2**63])
 @pytest.mark.parametrize("count", [0, 1, 700, 5000])
 def test_monotone_sequences_round_trip_in_little_space(top, count):
